@@ -1,0 +1,17 @@
+"""Join helpers with an explicit size check before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def bounded_broadcast(small: DataFrame, max_rows: int) -> DataFrame:
+    """Mark `small` for broadcast only when it has at most `max_rows` rows.
+
+    The row count is measured (one cheap job over a dimension-sized input).
+    Above the bound the frame is returned unchanged, so the join falls back to
+    a shuffle join, where adaptive execution splits skewed keys.
+    """
+    n = small.limit(max_rows + 1).count()
+    return F.broadcast(small) if n <= max_rows else small
