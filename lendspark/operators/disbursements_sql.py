@@ -105,9 +105,6 @@ GROUP BY business_date, period, CAST(agency_id AS INTEGER)
 RESUME_BACKFILL_AFTER_STOP_SQL = f"WITH {HISTORY_DETAIL_CTE}" + WRITTEN_DAYS_SQL.format(
     amount=AMOUNT_SUM, where=f"business_date BETWEEN {BACKFILL_FIRST} AND {BACKFILL_LAST}")
 
-STREAM_DAILY_DISBURSEMENTS_SQL = f"WITH {HISTORY_DETAIL_CTE}" + WRITTEN_DAYS_SQL.format(
-    amount=AMOUNT_SUM, where="TRUE")
-
 INTRADAY_DISBURSEMENTS_ASOF_SQL = f"""
 WITH {DAY_DETAIL_CTE},
 cutoffs AS (

@@ -152,9 +152,3 @@ FROM (SELECT *, CAST(row_number() OVER (PARTITION BY account_id
       FROM keyed)
 WHERE rank <= 3
 """
-
-STREAM_LOAN_LANDING_SQL = """
-SELECT account_id, granted_at, note_id, amount, product_code, loaded_at, remarks,
-       CAST(granted_at AS DATE) AS business_date
-FROM loans
-"""
