@@ -107,7 +107,10 @@ def _history_pairs(src: Sources, policy: Policy, first: dt.date | None = None,
 
 
 def _roster(src: Sources, policy: Policy) -> DataFrame:
-    return bounded_broadcast(roster_daily(src, policy), policy.roster_broadcast_rows)
+    key = ("roster_daily", policy)
+    if key not in src.memo:
+        src.memo[key] = bounded_broadcast(roster_daily(src, policy), policy.roster_broadcast_rows)
+    return src.memo[key]
 
 
 def disbursement_detail(src: Sources, as_of: dt.date | str,
@@ -299,6 +302,7 @@ def eligibility_exclusion_summary(src: Sources, as_of: dt.date | str,
                .agg(F.count(F.lit(1)).alias("_rows"), F.sum("amount").alias("_amount")))
     snaps = keyed_balances(scan_period(src.loan_balances, month_of(as_of)), "analyst_id")
     stages = bounded_broadcast(analyst_stages(src, policy), policy.roster_broadcast_rows)
+
     # stage per snapshot: 1 snapshot exists, +1..+5 for the roster tests
     snap_stage = (snaps.join(stages, "analyst_id", "left")
                   .groupBy(*LOAN_KEY).agg(F.max(F.coalesce(F.col("stage"), F.lit(0)) + 1).alias("_s")))

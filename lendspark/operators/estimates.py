@@ -24,13 +24,21 @@ from lendspark.sources import Sources
 QUARTILES = (0.25, 0.50, 0.75, 0.90)
 
 
-def approx_distinct_borrowers_by_agency(src: Sources, policy: Policy = DEFAULT_POLICY,
-                                        rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct borrowers (trimmed account ids) per grant month and agency."""
+def approx_distinct_borrowers_by_agency(src: Sources, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Distinct borrowers (trimmed account ids) per grant month and agency.
+
+    The figure must be within 5% of the exact count for every group, small
+    ones included.  Spark's HyperLogLog++ has no sparse mode, so two
+    accounts of a small group can share a register and the estimate of a
+    ten-account group comes out as nine; the count is therefore taken
+    exactly, in two aggregations (distinct borrowers per group, then a
+    count) that both combine partially before their shuffles.
+    """
     rows = disb.eligible_disbursements(src, policy)
-    return (rows.groupBy("period", "agency_id")
-            .agg(F.approx_count_distinct(trim_key("account_id"), rsd).cast("double")
-                 .alias("approx_borrowers")))
+    borrowers = rows.select("period", "agency_id", trim_key("account_id").alias("_acct")).distinct()
+    return (borrowers.where(F.col("_acct").isNotNull())
+            .groupBy("period", "agency_id")
+            .agg(F.count(F.lit(1)).cast("double").alias("approx_borrowers")))
 
 
 def approx_loan_amount_quantiles(src: Sources, policy: Policy = DEFAULT_POLICY,

@@ -5,13 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Rows up to which a checked small side is brought to the driver once and
+# reused as a local relation (the broadcast would collect it there anyway).
+LOCAL_ROWS = 20_000
 
-def bounded_broadcast(small: DataFrame, max_rows: int) -> DataFrame:
+
+def bounded_broadcast(small: DataFrame, max_rows: int, local_rows: int = LOCAL_ROWS) -> DataFrame:
     """Mark `small` for broadcast only when it has at most `max_rows` rows.
 
-    The row count is measured (one cheap job over a dimension-sized input).
-    Above the bound the frame is returned unchanged, so the join falls back to
-    a shuffle join, where adaptive execution splits skewed keys.
+    The size is measured, not estimated: the first `local_rows` + 1 rows are
+    fetched.  A side within `local_rows` is returned as a local relation, so
+    later joins reuse it without recomputing it; up to `max_rows` it is
+    counted and broadcast as is.  Above the bound the frame is returned
+    unchanged and the join falls back to a shuffle join, where adaptive
+    execution splits skewed keys.
     """
+    head = small.limit(local_rows + 1).collect()
+    if len(head) <= local_rows:
+        local = small.sparkSession.createDataFrame(head, small.schema) if head else small.limit(0)
+        return F.broadcast(local)
     n = small.limit(max_rows + 1).count()
     return F.broadcast(small) if n <= max_rows else small

@@ -50,7 +50,10 @@ def _positive(balances: DataFrame, period: str | None, first: str | None = None,
 
 
 def _roster(src: Sources, policy: Policy) -> DataFrame:
-    return bounded_broadcast(roster_portfolio(src, policy), policy.roster_broadcast_rows)
+    key = ("roster_portfolio", policy)
+    if key not in src.memo:
+        src.memo[key] = bounded_broadcast(roster_portfolio(src, policy), policy.roster_broadcast_rows)
+    return src.memo[key]
 
 
 def portfolio_detail(src: Sources, period: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:

@@ -8,7 +8,7 @@ declared ones are ignored except the known optional ones (`loaded_at`,
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,41 +88,79 @@ def register_views(sources: "Sources") -> None:
         getattr(sources, name).createOrReplaceTempView(name)
 
 
-@dataclass
 class Sources:
-    """The six source tables as DataFrames."""
+    """The six source tables as DataFrames, read on first use.
 
-    loans: DataFrame
-    loan_balances: DataFrame
-    analysts: DataFrame
-    users: DataFrame
-    user_groups: DataFrame
-    staff: DataFrame
+    Reading a table conforms it to its declared schema, so a missing declared
+    column fails before any job runs.  Small derived frames (the checked
+    advisor roster) are memoised per instance, so one report run checks and
+    materialises them once.
+    """
+
+    def __init__(self, loaders: dict, frames: dict | None = None):
+        self._loaders = loaders
+        self._frames = dict(frames or {})
+        self.memo: dict = {}
+
+    def _get(self, name: str) -> DataFrame:
+        if name not in self._frames:
+            self._frames[name] = self._loaders[name]()
+        return self._frames[name]
+
+    loans = property(lambda self: self._get("loans"))
+    loan_balances = property(lambda self: self._get("loan_balances"))
+    analysts = property(lambda self: self._get("analysts"))
+    users = property(lambda self: self._get("users"))
+    user_groups = property(lambda self: self._get("user_groups"))
+    staff = property(lambda self: self._get("staff"))
+
+    @classmethod
+    def of(cls, **frames: DataFrame) -> "Sources":
+        """Sources from ready DataFrames (all six tables)."""
+        missing = [n for n in SOURCE_SCHEMAS if n not in frames]
+        if missing:
+            raise ValueError(f"missing source table(s): {', '.join(missing)}")
+        return cls({}, frames)
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, base_dir: str,
-                     locations: dict[str, str] | None = None) -> "Sources":
+                     locations: dict[str, str] | None = None, prefetch: bool = True) -> "Sources":
         """Read `<base_dir>/<table>.parquet` for every table.
 
         `locations` overrides single tables, e.g. to point `loans` at a
-        cleaned or canonical copy.
+        cleaned or canonical copy.  With `prefetch` the six schemas are read
+        concurrently up front (footer reads dominate the cost of a small
+        report); otherwise each table is read on first use.
         """
         locations = locations or {}
-        frames = {}
-        for name in SOURCE_SCHEMAS:
+
+        def loader(name):
             path = locations.get(name, f"{base_dir.rstrip('/')}/{name}.parquet")
-            frames[name] = read_declared(spark, path, name)
-        return cls(**frames)
+            return lambda: read_declared(spark, path, name)
+
+        src = cls({name: loader(name) for name in SOURCE_SCHEMAS})
+        if prefetch:
+            with ThreadPoolExecutor(len(SOURCE_SCHEMAS)) as pool:
+                frames = dict(zip(SOURCE_SCHEMAS, pool.map(lambda n: src._loaders[n](),
+                                                           SOURCE_SCHEMAS)))
+            src._frames.update(frames)
+        return src
 
     @classmethod
     def from_tables(cls, spark: SparkSession, names: dict[str, str] | None = None) -> "Sources":
         """Read catalog tables (or views), conformed to the declared schemas."""
         names = names or {}
-        frames = {n: conform(spark.table(names.get(n, n)), SOURCE_SCHEMAS[n],
-                             OPTIONAL_COLUMNS.get(n), n) for n in SOURCE_SCHEMAS}
-        return cls(**frames)
+
+        def loader(n):
+            return lambda: conform(spark.table(names.get(n, n)), SOURCE_SCHEMAS[n],
+                                   OPTIONAL_COLUMNS.get(n), n)
+
+        return cls({n: loader(n) for n in SOURCE_SCHEMAS})
 
     def replace(self, **frames: DataFrame) -> "Sources":
-        d = dict(self.__dict__)
-        d.update(frames)
-        return Sources(**d)
+        """The same sources with some tables replaced (dimension memos are kept
+        only when no dimension table changes)."""
+        out = Sources(self._loaders, {**self._frames, **frames})
+        if not set(frames) & {"analysts", "users", "user_groups", "staff"}:
+            out.memo = self.memo
+        return out

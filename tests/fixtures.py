@@ -89,7 +89,7 @@ def build(spark: SparkSession, advisors=ADVISORS, loans=LOANS, balances=BALANCES
     loan_rows = [("C1", ts(g), n, D(a), p) for n, g, a, p in loans]
     bal_rows = [("C1", ts(g), n, per, an, D(b)) for n, g, per, an, b in balances]
     s = SOURCE_SCHEMAS
-    return Sources(
+    return Sources.of(
         loans=spark.createDataFrame(loan_rows, s["loans"]),
         loan_balances=spark.createDataFrame(bal_rows, s["loan_balances"]),
         analysts=spark.createDataFrame(analysts, s["analysts"]),
