@@ -102,6 +102,9 @@ def _history_pairs(src: Sources, policy: Policy, first: dt.date | None = None,
         balances = balances.where(F.col("period").between(month_of(first), month_of(last)))
     loans = eligible_products(loans, policy)
     l = keyed_loans(loans, "amount", *extra).withColumn("period", period_key("granted_at"))
+    # only a loan's grant-month snapshot can match: drop the other months
+    # (about five in six rows) before the shuffle
+    balances = balances.where(F.col("period") == period_key("granted_at"))
     b = keyed_balances(balances, "period", "analyst_id")
     return l.join(b, LOAN_KEY + ["period"])
 

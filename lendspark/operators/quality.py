@@ -57,7 +57,8 @@ def loans_without_balance(loans: DataFrame, balances: DataFrame) -> DataFrame:
     """Loan keys with no snapshot of their grant month."""
     l = (keyed_loans(loans).withColumn("period", period_key("granted_at"))
          .groupBy(*LOAN_KEY, "period").agg(F.count(F.lit(1)).alias("loan_rows")))
-    b = keyed_balances(balances, "period").distinct()
+    b = (keyed_balances(balances.where(F.col("period") == period_key("granted_at")), "period")
+         .distinct())
     return (l.join(b, LOAN_KEY + ["period"], "left_anti")
             .select("account_id", "granted_at", "note_id", "period", "loan_rows"))
 

@@ -84,8 +84,10 @@ def merge_batch(spark: SparkSession, batch: DataFrame, target: str, spec: MergeS
     new = spec.prepare(batch).select(*spec.schema.fieldNames())
     rows = new
     if path_exists(spark, target):
-        touched = new.select(spec.partition).distinct()
-        old = read_canonical(spark, target, spec).join(touched, spec.partition, "left_semi")
+        # the months a delivery touches: a handful of values, used as a static
+        # partition filter so only those partitions of the table are read
+        touched = [r[0] for r in new.select(spec.partition).distinct().collect()]
+        old = read_canonical(spark, target, spec).where(F.col(spec.partition).isin(touched))
         rows = old.unionByName(new)
     winners = canonical.latest_per_key(rows, spec.key, spec.preference(), spec.values)
     (winners.select(*spec.schema.fieldNames())

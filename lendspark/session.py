@@ -11,6 +11,12 @@ from pyspark.sql import SparkSession
 # the data (about 128-256 MB per partition after the map-side aggregation);
 # adaptive execution coalesces small partitions and splits skewed ones.
 RECOMMENDED_CONF = {
+    # Broadcast only what is measured: no static broadcast from file-size
+    # estimates; adaptive execution broadcasts a side whose materialised
+    # shuffle output is small, and the jobs add explicit checked hints.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128MB",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
