@@ -79,20 +79,27 @@ def loan_balance_match(src: Sources, period: str) -> DataFrame:
                     "period", "analyst_id", "balance"))
 
 
-def _day_pairs(src: Sources, as_of: dt.date, policy: Policy, *extra: str) -> DataFrame:
-    """Eligible loans granted on `as_of` paired with their snapshot of as_of's month."""
+def _day_sides(src: Sources, as_of: dt.date, policy: Policy,
+               *extra: str) -> tuple[DataFrame, DataFrame]:
+    """Eligible loans granted on `as_of` and the snapshots of as_of's month, keyed."""
     loans = eligible_products(src.loans.where(day_bounds("granted_at", as_of)), policy)
     l = keyed_loans(loans, "amount", *extra)
     b = keyed_balances(scan_period(src.loan_balances, month_of(as_of)), "analyst_id")
+    return l, b
+
+
+def _day_pairs(src: Sources, as_of: dt.date, policy: Policy, *extra: str) -> DataFrame:
+    """Row-level pairs of an eligible loan of `as_of` and its snapshot of as_of's month."""
+    l, b = _day_sides(src, as_of, policy, *extra)
     return l.join(b, LOAN_KEY)
 
 
-def _history_pairs(src: Sources, policy: Policy, first: dt.date | None = None,
-                   last: dt.date | None = None, *extra: str) -> DataFrame:
-    """Eligible loans paired with the snapshot of their own grant month.
+def _history_sides(src: Sources, policy: Policy, first: dt.date | None = None,
+                   last: dt.date | None = None, *extra: str) -> tuple[DataFrame, DataFrame]:
+    """Eligible loans and the snapshots of their grant month, keyed for the join.
 
     With `first`/`last` only loans granted in that inclusive day range count;
-    the range reaches the loans scan and the matching months the snapshot scan.
+    the range reaches the loans scan, and through the join key the snapshot scan.
     """
     loans = src.loans
     balances = src.loan_balances
@@ -106,9 +113,33 @@ def _history_pairs(src: Sources, policy: Policy, first: dt.date | None = None,
     # (about five in six rows) before the shuffle
     balances = balances.where(F.col("period") == period_key("granted_at"))
     b = keyed_balances(balances, "period", "analyst_id")
+    return l, b
+
+
+def _history_pairs(src: Sources, policy: Policy, first: dt.date | None = None,
+                   last: dt.date | None = None, *extra: str) -> DataFrame:
+    """Row-level pairs of an eligible loan and its grant-month snapshot."""
+    l, b = _history_sides(src, policy, first, last, *extra)
     return l.join(b, LOAN_KEY + ["period"])
 
 
+def keyed_totals(loans: DataFrame, balances: DataFrame, join_keys: list[str],
+                 loan_groups: list[str] = ()) -> DataFrame:
+    """Per (loan groups, analyst id): the count and amount of loan/snapshot pairs.
+
+    Each side is first reduced to one row per join key (loans: rows and
+    amount; snapshots: rows per analyst), so a key repeated on both sides
+    contributes rows_l * rows_s pairs and amount_l * rows_s without the pairs
+    ever being produced, and a hot key collapses map-side before the shuffle.
+    """
+    l = (loans.groupBy(*join_keys, *loan_groups)
+         .agg(F.count(F.lit(1)).alias("_nl"), F.sum("amount").alias("_sl")))
+    b = balances.groupBy(*join_keys, "analyst_id").agg(F.count(F.lit(1)).alias("_nb"))
+    return l.join(b, join_keys).select(
+        *join_keys, *loan_groups, "analyst_id",
+        (F.col("_nl") * F.col("_nb")).alias("_n"), (F.col("_sl") * F.col("_nb")).alias("_s"))
+
+
 def _roster(src: Sources, policy: Policy) -> DataFrame:
     key = ("roster_daily", policy)
     if key not in src.memo:
@@ -140,6 +171,19 @@ def eligible_disbursements(src: Sources, policy: Policy = DEFAULT_POLICY,
                     "granted_at", "amount", *extra)
 
 
+def eligible_loan_keys(src: Sources, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Distinct (loan key, grant month, analyst, agency, advisor) of eligible production.
+
+    Both sides are reduced to distinct keys before the join, so repeated rows
+    never multiply; for reports that need presence, not multiplicity.
+    """
+    l, b = _history_sides(src, policy)
+    keys = LOAN_KEY + ["period"]
+    j = l.select(*keys).distinct().join(b.select(*keys, "analyst_id").distinct(), keys)
+    return j.join(_roster(src, policy), "analyst_id").select(
+        *keys, "analyst_id", "agency_id", "advisor_id")
+
+
 def _totals(per_analyst: DataFrame, src: Sources, policy: Policy, keys: list[str]) -> DataFrame:
     joined = per_analyst.join(_roster(src, policy), "analyst_id")
     return (joined.groupBy(*keys)
@@ -156,12 +200,13 @@ def production_totals(src: Sources, keys: list[str], policy: Policy = DEFAULT_PO
     """
     first = as_date(first) if first is not None else None
     last = as_date(last) if last is not None else None
-    pairs = _history_pairs(src, policy, first, last)
+    l, b = _history_sides(src, policy, first, last)
+    pairs = keyed_totals(l, b, LOAN_KEY + ["period"])
     time_keys = [k for k in keys if k in ("business_date", "period")]
     if "business_date" in time_keys:
         pairs = pairs.withColumn("business_date", business_date("granted_at"))
     per_analyst = (pairs.groupBy(*time_keys, "analyst_id")
-                   .agg(F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_s")))
+                   .agg(F.sum("_n").alias("_n"), F.sum("_s").alias("_s")))
     return _totals(per_analyst, src, policy, keys)
 
 
@@ -172,9 +217,9 @@ def daily_disbursements(src: Sources, as_of: dt.date | str,
     The agency is reported as an integer; a non-numeric code fails the query.
     """
     as_of = as_date(as_of)
-    pairs = _day_pairs(src, as_of, policy)
-    per_analyst = (pairs.groupBy("analyst_id")
-                   .agg(F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_s")))
+    l, b = _day_sides(src, as_of, policy)
+    per_analyst = (keyed_totals(l, b, LOAN_KEY).groupBy("analyst_id")
+                   .agg(F.sum("_n").alias("_n"), F.sum("_s").alias("_s")))
     joined = per_analyst.join(_roster(src, policy), "analyst_id")
     out = (joined.groupBy(strict_agency_number("agency_id").alias("agency_id"))
            .agg(F.sum("_n").cast("bigint").alias("loan_count"), money_sum("_s").alias("loan_amount")))
@@ -225,13 +270,14 @@ def intraday_disbursements_asof(src: Sources, as_of: dt.date | str,
     spread totals are summed: the running totals never decrease.
     """
     as_of = as_date(as_of)
-    pairs = _day_pairs(src, as_of, policy, "loaded_at")
+    l, b = _day_sides(src, as_of, policy, "loaded_at")
     start = F.lit(f"{as_of.isoformat()} 00:00:00").cast("timestamp_ntz")
     delay = F.timestamp_diff("MICROSECOND", start, F.col("loaded_at"))
     first_cutoff = F.greatest(F.lit(1), F.ceil(delay / F.lit(_HOUR_US)).cast("int"))
-    per_analyst = (pairs.where(F.col("loaded_at") <= start + F.expr("INTERVAL 24 HOURS"))
-                   .groupBy(first_cutoff.alias("_k"), "analyst_id")
-                   .agg(F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_s")))
+    l = (l.where(F.col("loaded_at") <= start + F.expr("INTERVAL 24 HOURS"))
+         .withColumn("_k", first_cutoff))
+    per_analyst = (keyed_totals(l, b, LOAN_KEY, ["_k"]).groupBy("_k", "analyst_id")
+                   .agg(F.sum("_n").alias("_n"), F.sum("_s").alias("_s")))
     joined = per_analyst.join(_roster(src, policy), "analyst_id")
     spread = joined.select(
         F.explode(F.sequence(F.col("_k"), F.lit(HOURS_PER_DAY))).alias("_cutoff"),

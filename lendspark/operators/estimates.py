@@ -14,7 +14,6 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendspark.functions import trim_key
 from lendspark.operators import disbursements as disb
 from lendspark.operators import portfolio as pf
 from lendspark.policy import DEFAULT_POLICY, Policy
@@ -34,8 +33,8 @@ def approx_distinct_borrowers_by_agency(src: Sources, policy: Policy = DEFAULT_P
     exactly, in two aggregations (distinct borrowers per group, then a
     count) that both combine partially before their shuffles.
     """
-    rows = disb.eligible_disbursements(src, policy)
-    borrowers = rows.select("period", "agency_id", trim_key("account_id").alias("_acct")).distinct()
+    keys = disb.eligible_loan_keys(src, policy)
+    borrowers = keys.select("period", "agency_id", F.col("account_id").alias("_acct")).distinct()
     return (borrowers.where(F.col("_acct").isNotNull())
             .groupBy("period", "agency_id")
             .agg(F.count(F.lit(1)).cast("double").alias("approx_borrowers")))

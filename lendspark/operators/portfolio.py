@@ -213,8 +213,13 @@ def portfolio_exclusion_summary(src: Sources, period: str,
 
 def portfolio_by_product(src: Sources) -> DataFrame:
     """Positive portfolio per period and normalised product, every snapshot joined to its loan."""
-    b = keyed_balances(src.loan_balances.where(F.col("balance") > 0), "period", "balance")
-    l = keyed_loans(src.loans, norm("product_code").alias("product_code"))
+    b = (keyed_balances(src.loan_balances.where(F.col("balance") > 0), "period", "balance")
+         .groupBy(*LOAN_KEY, "period")
+         .agg(F.count(F.lit(1)).alias("_nb"), F.sum("balance").alias("_sb")))
+    l = (keyed_loans(src.loans, norm("product_code").alias("product_code"))
+         .groupBy(*LOAN_KEY, "product_code").agg(F.count(F.lit(1)).alias("_nl")))
+    # each side reduced per key first: pairs are counted, never produced
     j = b.join(l, LOAN_KEY)
     return (j.groupBy("period", "product_code")
-            .agg(F.count(F.lit(1)).alias("row_count"), money_sum("balance").alias("balance_total")))
+            .agg(F.sum(F.col("_nb") * F.col("_nl")).cast("bigint").alias("row_count"),
+                 money_sum(F.col("_sb") * F.col("_nl")).alias("balance_total")))
