@@ -129,9 +129,8 @@ def resume_backfill_after_stop(spark: SparkSession, source_dir: str,
     progress = f"{run}/progress"
     src = load(spark, source_dir)
     for n in stops:
-        loads.resume_daily_backfill(spark, src, target, progress, first, last, policy,
-                                    f"{run}/audit", max_days=n)
-    loads.resume_daily_backfill(spark, src, target, progress, first, last, policy, f"{run}/audit")
+        loads.resume_daily_backfill(spark, src, target, progress, first, last, policy, max_days=n)
+    loads.resume_daily_backfill(spark, src, target, progress, first, last, policy)
     return read_table(spark, target, DAILY_FACT)
 
 

@@ -48,7 +48,8 @@ class MergeSpec:
     """How a delivery is keyed, partitioned and ranked."""
 
     def __init__(self, schema: T.StructType, key: list[str], partition: str,
-                 preference, values: list[str], prepare):
+                 preference, values: list[str], prepare, partition_of):
+        self.partition_of = partition_of
         self.schema = schema
         self.key = key
         self.partition = partition
@@ -67,10 +68,11 @@ def _prepare_snapshots(df: DataFrame) -> DataFrame:
 
 
 LOANS_SPEC = MergeSpec(CANONICAL_LOANS, LOAN_KEY + ["grant_month"], "grant_month",
-                       canonical.loan_preference, canonical.LOAN_VALUES, _prepare_loans)
+                       canonical.loan_preference, canonical.LOAN_VALUES, _prepare_loans,
+                       lambda: period_key("granted_at"))
 SNAPSHOTS_SPEC = MergeSpec(CANONICAL_SNAPSHOTS, LOAN_KEY + ["period"], "period",
                            canonical.snapshot_preference, ["analyst_id", "balance", "loaded_at"],
-                           _prepare_snapshots)
+                           _prepare_snapshots, lambda: F.col("period"))
 
 
 def read_canonical(spark: SparkSession, target: str, spec: MergeSpec) -> DataFrame:
@@ -79,19 +81,24 @@ def read_canonical(spark: SparkSession, target: str, spec: MergeSpec) -> DataFra
     return spark.read.schema(spec.schema).parquet(target).select(*spec.schema.fieldNames())
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, target: str, spec: MergeSpec) -> None:
-    """Upsert one delivery batch into the canonical table at `target`."""
+def merge_batch(spark: SparkSession, batch: DataFrame, target: str, spec: MergeSpec,
+                touched: list[str] | None = None, exists: bool | None = None) -> None:
+    """Upsert one delivery batch into the canonical table at `target`.
+
+    `touched` (the partition values the batch holds) and `exists` may be
+    passed when already known; otherwise they are looked up.
+    """
     new = spec.prepare(batch).select(*spec.schema.fieldNames())
     rows = new
-    if path_exists(spark, target):
+    if exists if exists is not None else path_exists(spark, target):
         # the months a delivery touches: a handful of values, used as a static
         # partition filter so only those partitions of the table are read
-        touched = [r[0] for r in new.select(spec.partition).distinct().collect()]
+        if touched is None:
+            touched = [r[0] for r in new.select(spec.partition).distinct().collect()]
         old = read_canonical(spark, target, spec).where(F.col(spec.partition).isin(touched))
         rows = old.unionByName(new)
     winners = canonical.latest_per_key(rows, spec.key, spec.preference(), spec.values)
     (winners.select(*spec.schema.fieldNames())
-     .repartition(spec.partition)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(spec.partition).parquet(target))
 
@@ -105,22 +112,25 @@ def write_canonical(spark: SparkSession, rows: DataFrame, target: str, spec: Mer
      .partitionBy(spec.partition).parquet(target))
 
 
-def delivery_days(deliveries: DataFrame, ts: str = "loaded_at") -> list[dt.date]:
-    """Calendar days of delivery, in order (one small aggregate)."""
-    return [r[0] for r in deliveries.select(business_date(ts).alias("d")).distinct()
-            .orderBy("d").collect()]
-
-
 def merge_by_delivery_day(spark: SparkSession, deliveries: DataFrame, target: str,
                           spec: MergeSpec, ts: str = "loaded_at") -> int:
-    """Replay `deliveries` as daily batches (by calendar date of `ts`) in date order."""
-    days = delivery_days(deliveries, ts)
-    for d in days:
-        batch = deliveries.where(F.col(ts) >= F.lit(f"{d.isoformat()} 00:00:00").cast("timestamp_ntz"))
-        batch = batch.where(F.col(ts) < F.lit(f"{(d + dt.timedelta(days=1)).isoformat()} 00:00:00")
-                            .cast("timestamp_ntz"))
-        merge_batch(spark, batch, target, spec)
-    return len(days)
+    """Replay `deliveries` as daily batches (by calendar date of `ts`) in date order.
+
+    One small job lists every delivery day with the partitions it touches;
+    each day is then one merge job that reads only those partitions.
+    """
+    part = deliveries.select(business_date(ts).alias("_day"), spec.partition_of().alias("_part"))
+    plan: dict[dt.date, list[str]] = {}
+    for d, p in part.distinct().collect():
+        plan.setdefault(d, []).append(p)
+    exists = path_exists(spark, target)
+    for d in sorted(k for k in plan if k is not None):
+        lo = F.lit(f"{d.isoformat()} 00:00:00").cast("timestamp_ntz")
+        hi = F.lit(f"{(d + dt.timedelta(days=1)).isoformat()} 00:00:00").cast("timestamp_ntz")
+        batch = deliveries.where((F.col(ts) >= lo) & (F.col(ts) < hi))
+        merge_batch(spark, batch, target, spec, touched=plan[d], exists=exists)
+        exists = True
+    return len(plan)
 
 
 def canonical_loans_view(df: DataFrame) -> DataFrame:
