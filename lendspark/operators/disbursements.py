@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendspark.functions import (
@@ -376,3 +376,18 @@ def late_loan_arrivals(src: Sources) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("late_rows"),
                  F.max("loaded_at").alias("latest_loaded_at"),
                  F.max(F.datediff(business_date("loaded_at"), g)).cast("int").alias("max_delay_days")))
+
+
+def month_to_date_disbursements(src: Sources, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Per grant day and agency: the day's eligible production and the month-to-date totals.
+
+    The running sums are taken over the daily totals (at most one row per
+    day and agency), so each window partition holds one month of one agency.
+    """
+    daily = production_totals(src, ["business_date", "period", "agency_id"], policy)
+    w = (Window.partitionBy("period", "agency_id").orderBy("business_date")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return daily.select(
+        "business_date", "period", "agency_id", "loan_count", "loan_amount",
+        F.sum("loan_count").over(w).cast("bigint").alias("mtd_loan_count"),
+        F.sum("loan_amount").over(w).cast("decimal(28,2)").alias("mtd_loan_amount"))

@@ -180,3 +180,15 @@ FROM loans
 WHERE CAST(loaded_at AS DATE) > CAST(granted_at AS DATE)
 GROUP BY 1
 """
+
+MONTH_TO_DATE_DISBURSEMENTS_SQL = f"""
+WITH {HISTORY_DETAIL_CTE},
+daily AS (SELECT business_date, period, agency_id, count(*) AS loan_count, {AMOUNT_SUM} AS loan_amount
+          FROM history GROUP BY business_date, period, agency_id)
+SELECT business_date, period, agency_id, loan_count, loan_amount,
+       sum(loan_count) OVER w AS mtd_loan_count,
+       (sum(loan_amount) OVER w)::DECIMAL(28,2) AS mtd_loan_amount
+FROM daily
+WINDOW w AS (PARTITION BY period, agency_id ORDER BY business_date
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""

@@ -223,3 +223,32 @@ def portfolio_by_product(src: Sources) -> DataFrame:
     return (j.groupBy("period", "product_code")
             .agg(F.sum(F.col("_nb") * F.col("_nl")).cast("bigint").alias("row_count"),
                  money_sum(F.col("_sb") * F.col("_nl")).alias("balance_total")))
+
+
+def portfolio_runoff_by_cohort(src: Sources, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Opening portfolio of each grant-month cohort, per agency and later period.
+
+    Positive snapshots are summed per (cohort, period, analyst) before the
+    roster join, as for the agency portfolio; the cohorts of a period add up
+    to that period's agency portfolio.
+    """
+    b = src.loan_balances.where(F.col("balance") > 0)
+    per_analyst = (b.groupBy(period_key("granted_at").alias("cohort"), "period", "analyst_id")
+                   .agg(F.sum("balance").alias("_b")))
+    joined = per_analyst.join(_roster(src, policy), "analyst_id")
+    out = joined.groupBy("cohort", "period", "agency_id").agg(
+        F.sum("_b").cast(MONEY_SUM).alias("opening_balance"))
+    months = F.months_between(F.to_date("period", "yyyyMM"), F.to_date("cohort", "yyyyMM")).cast("int")
+    return out.select("cohort", "period", "agency_id", months.alias("months_since_grant"),
+                      "opening_balance")
+
+
+def advisor_portfolio_share(advisor_history: DataFrame, agency_history: DataFrame) -> DataFrame:
+    """Each advisor's share of the agency's opening portfolio, per period."""
+    a = agency_history.select(F.col("period").alias("_p"), F.col("agency_id").alias("_a"),
+                              F.col("opening_balance").alias("agency_balance"))
+    j = advisor_history.join(a, (advisor_history["period"] == a["_p"])
+                             & advisor_history["agency_id"].eqNullSafe(a["_a"]))
+    share = (F.col("opening_balance").cast("double") / F.col("agency_balance").cast("double"))
+    return j.select("period", "agency_id", "advisor_id", "opening_balance", "agency_balance",
+                    share.alias("share"))

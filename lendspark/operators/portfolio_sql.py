@@ -166,3 +166,23 @@ FROM loan_balances b JOIN loans l ON {LOAN_KEY_MATCH}
 WHERE b.balance > 0
 GROUP BY 1, 2
 """
+
+PORTFOLIO_RUNOFF_BY_COHORT_SQL = f"""
+WITH {PORTFOLIO_ROWS_CTE}
+SELECT strftime(granted_at, '%Y%m') AS cohort, period, agency_id,
+       CAST(datediff('month', strptime(strftime(granted_at, '%Y%m'), '%Y%m'),
+                     strptime(period, '%Y%m')) AS INTEGER) AS months_since_grant,
+       {BALANCE_SUM} AS opening_balance
+FROM portfolio_rows GROUP BY 1, 2, 3, 4
+"""
+
+ADVISOR_PORTFOLIO_SHARE_SQL = f"""
+WITH {PORTFOLIO_ROWS_CTE},
+adv AS (SELECT period, advisor_id, agency_id, {BALANCE_SUM} AS opening_balance
+        FROM portfolio_rows GROUP BY period, advisor_id, agency_id),
+ag AS (SELECT period, agency_id, {BALANCE_SUM} AS agency_balance
+       FROM portfolio_rows GROUP BY period, agency_id)
+SELECT adv.period, adv.agency_id, adv.advisor_id, adv.opening_balance, ag.agency_balance,
+       CAST(adv.opening_balance AS DOUBLE) / CAST(ag.agency_balance AS DOUBLE) AS share
+FROM adv JOIN ag ON adv.period = ag.period AND adv.agency_id IS NOT DISTINCT FROM ag.agency_id
+"""

@@ -255,3 +255,19 @@ def forecast_daily_disbursements(spark, source_dir, history_end=None,
 
 def suggest_monthly_targets(spark, source_dir, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     return estimates.suggest_monthly_targets(load(spark, source_dir), policy)
+
+
+# --- further production and portfolio views -----------------------------------
+
+def month_to_date_disbursements(spark, source_dir, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    return disb.month_to_date_disbursements(load(spark, source_dir), policy)
+
+
+def portfolio_runoff_by_cohort(spark, source_dir, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    return pf.portfolio_runoff_by_cohort(load(spark, source_dir), policy)
+
+
+def advisor_portfolio_share(spark, source_dir, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    src = load(spark, source_dir)
+    return pf.advisor_portfolio_share(pf.advisor_portfolio_history(src, policy),
+                                      pf.agency_portfolio_history(src, policy))

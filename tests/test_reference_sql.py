@@ -74,6 +74,11 @@ CASES = {
     "backfill_portfolio_periods": (jobs.backfill_portfolio_periods,
                                    psql.BACKFILL_PORTFOLIO_PERIODS_SQL),
     "export_portfolio_jdbc": (jobs.export_portfolio_jdbc, psql.AGENCY_PORTFOLIO_SQL),
+    "month_to_date_disbursements": (reports.month_to_date_disbursements,
+                                    dsql.MONTH_TO_DATE_DISBURSEMENTS_SQL),
+    "portfolio_runoff_by_cohort": (reports.portfolio_runoff_by_cohort,
+                                   psql.PORTFOLIO_RUNOFF_BY_COHORT_SQL),
+    "advisor_portfolio_share": (reports.advisor_portfolio_share, psql.ADVISOR_PORTFOLIO_SHARE_SQL),
 }
 
 # The dirty copy of the tables (NULLs, repeats, repeated keys) for the reports
