@@ -102,3 +102,15 @@ def latest_loans_per_account(loans: DataFrame, n: int = 3) -> DataFrame:
     return (keys.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
             .select("account_id", F.col("rank").cast("int"), "granted_at", "note_id", "amount",
                     "product_code"))
+
+
+def keep_latest(df: DataFrame, n: int, order_by: list[Column], per: tuple[str, ...] = ()) -> DataFrame:
+    """The first `n` rows by `order_by` (give a unique tie-breaker), overall or per key.
+
+    Overall this is a per-task top-n merged once; per key, row_number() <= n
+    is limited per task before the shuffle.
+    """
+    if not per:
+        return df.orderBy(*order_by).limit(n)
+    w = Window.partitionBy(*per).orderBy(*order_by)
+    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= n).drop("_rank")

@@ -139,3 +139,30 @@ def test_resume_equals_one_pass_backfill(spark):
     assert resumed == rows(read_table(spark, f"{run}/one", DAILY_FACT), *DAILY_COLS)
     days = [r.business_date for r in spark.read.parquet(f"{run}/progress").collect()]
     assert sorted(days) == [dt.date(2026, 7, d) for d in range(6, 11)]
+
+
+def test_conform_types_fails_on_null_required(spark):
+    from lendspark.plans.sinks import append_rows, conform_types
+    run = run_folder(spark, "t_conform")
+    df = spark.createDataFrame([("2026-07-08", "202607", "6", 1, "1.50")],
+                               "business_date string, period string, agency_id string, "
+                               "loan_count int, loan_amount string")
+    out = conform_types(df, DAILY_FACT, required=("agency_id",))
+    assert out.schema == DAILY_FACT and out.first().agency_id == 6
+    append_rows(out, f"{run}/t", list(DAILY_FACT.fieldNames()))
+    append_rows(out, f"{run}/t", list(DAILY_FACT.fieldNames()))
+    assert spark.read.parquet(f"{run}/t").count() == 2
+    bad = spark.createDataFrame([("2026-07-08", "202607", None, 1, "1.50")], df.schema)
+    with pytest.raises(Exception):
+        conform_types(bad, DAILY_FACT, required=("agency_id",)).collect()
+
+
+def test_keep_latest_overall_and_per_key(spark):
+    from lendspark.operators.canonical import keep_latest
+    # made-up events: three users, a few timestamps each
+    df = spark.createDataFrame([(u, t, f"{u}{t}") for u in "abc" for t in range(5) if t <= ord(u) - 96],
+                               "user string, ts int, id string")
+    top = keep_latest(df, 2, [F.col("ts").desc(), F.col("id").desc()])
+    assert [r.id for r in top.collect()] == ["c3", "c2"]
+    per = keep_latest(df, 2, [F.col("ts").desc(), F.col("id")], per=("user",))
+    assert sorted(r.id for r in per.collect()) == ["a0", "a1", "b1", "b2", "c2", "c3"]
