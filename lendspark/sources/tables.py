@@ -68,9 +68,36 @@ def conform(df: DataFrame, declared: T.StructType, optional: T.StructType | None
     return df.select(*cols)
 
 
+# Stored schema of single source files, keyed by path and checked against the
+# file's length and modification time, so a driver that reads the same
+# unchanged file again (a refresh loop, a resumable backfill, a stream)
+# skips the footer read.  Folders are always inferred afresh.
+_FILE_SCHEMAS: dict[str, tuple[tuple[int, int], T.StructType]] = {}
+
+
+def _file_stamp(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        st = fs.getFileStatus(p)
+    except Exception:
+        return None
+    if st.isDirectory():
+        return None
+    return int(st.getLen()), int(st.getModificationTime())
+
+
 def read_declared(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one source table and conform it to its declared schema."""
-    raw = spark.read.format(fmt).load(path)
+    stamp = _file_stamp(spark, path) if fmt == "parquet" else None
+    cached = _FILE_SCHEMAS.get(path)
+    if stamp is not None and cached is not None and cached[0] == stamp:
+        raw = spark.read.format(fmt).schema(cached[1]).load(path)
+    else:
+        raw = spark.read.format(fmt).load(path)
+        if stamp is not None:
+            _FILE_SCHEMAS[path] = (stamp, raw.schema)
     return conform(raw, SOURCE_SCHEMAS[name], OPTIONAL_COLUMNS.get(name), name)
 
 
