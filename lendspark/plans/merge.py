@@ -142,7 +142,3 @@ def canonical_loans_view(df: DataFrame) -> DataFrame:
 def canonical_snapshots_view(df: DataFrame) -> DataFrame:
     return df.select("account_id", "granted_at", "note_id", "period", "analyst_id", "balance",
                      "loaded_at")
-
-
-__all__ = ["LOANS_SPEC", "SNAPSHOTS_SPEC", "merge_batch", "merge_by_delivery_day",
-           "read_canonical", "write_canonical"]
