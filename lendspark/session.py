@@ -62,3 +62,26 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/lendspark/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def sizing_conf(input_bytes: int, executors: int, cores_per_executor: int,
+                target_partition_bytes: int = 256 * 1024 ** 2) -> dict[str, str]:
+    """Partition settings for a run over `input_bytes` of Parquet on a given cluster.
+
+    Scan splits of `target_partition_bytes`; the initial shuffle partition
+    count covers the larger of the input volume at that size and three waves
+    of the cluster's task slots, so a skew-free shuffle of the whole input
+    still fits a task comfortably.  Adaptive execution then coalesces the
+    small shuffles (the aggregated facts) down to a few partitions and splits
+    skewed ones.
+    """
+    slots = max(1, executors * cores_per_executor)
+    by_size = -(-input_bytes // target_partition_bytes)
+    partitions = max(by_size, 3 * slots)
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_partition_bytes),
+    }

@@ -47,3 +47,11 @@ def test_scans_read_only_needed_columns(spark):
     p = plan(pf.agency_portfolio(_src(spark), PERIOD))
     scan = [line for line in p.splitlines() if "ReadSchema" in line and "balance" in line][0]
     assert "remarks" not in scan and "loaded_at" not in scan and "account_id" not in scan
+
+
+def test_sizing_for_a_large_cluster():
+    from lendspark.session import sizing_conf
+    conf = sizing_conf(100 * 1024 ** 4, executors=1000, cores_per_executor=8)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 409600
+    small = sizing_conf(10 * 1024 ** 2, executors=2, cores_per_executor=4)
+    assert int(small["spark.sql.shuffle.partitions"]) == 24
