@@ -64,19 +64,21 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/lendspark/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def sizing_conf(input_bytes: int, executors: int, cores_per_executor: int,
+def sizing_conf(shuffle_bytes: int, executors: int, cores_per_executor: int,
                 target_partition_bytes: int = 256 * 1024 ** 2) -> dict[str, str]:
-    """Partition settings for a run over `input_bytes` of Parquet on a given cluster.
+    """Partition settings for a run whose largest shuffle moves `shuffle_bytes`.
 
-    Scan splits of `target_partition_bytes`; the initial shuffle partition
-    count covers the larger of the input volume at that size and three waves
-    of the cluster's task slots, so a skew-free shuffle of the whole input
-    still fits a task comfortably.  Adaptive execution then coalesces the
-    small shuffles (the aggregated facts) down to a few partitions and splits
-    skewed ones.
+    For the whole-history reports the largest shuffle is the loan/snapshot
+    join after projection and the grant-month filter (roughly the loan key
+    columns of all loans plus one snapshot month per loan); the aggregated
+    facts are orders of magnitude smaller.  Scan splits are
+    `target_partition_bytes`; the initial shuffle partition count covers the
+    largest shuffle at that size, and at least three waves of the cluster's
+    task slots.  Adaptive execution coalesces the small shuffles and splits
+    skewed partitions above the same size.
     """
     slots = max(1, executors * cores_per_executor)
-    by_size = -(-input_bytes // target_partition_bytes)
+    by_size = -(-shuffle_bytes // target_partition_bytes)
     partitions = max(by_size, 3 * slots)
     return {
         "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),

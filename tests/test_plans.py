@@ -51,7 +51,7 @@ def test_scans_read_only_needed_columns(spark):
 
 def test_sizing_for_a_large_cluster():
     from lendspark.session import sizing_conf
-    conf = sizing_conf(100 * 1024 ** 4, executors=1000, cores_per_executor=8)
-    assert int(conf["spark.sql.shuffle.partitions"]) == 409600
+    conf = sizing_conf(20 * 1024 ** 4, executors=1000, cores_per_executor=8)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 81920
     small = sizing_conf(10 * 1024 ** 2, executors=2, cores_per_executor=4)
     assert int(small["spark.sql.shuffle.partitions"]) == 24
