@@ -8,6 +8,8 @@ comparison), which Spark aggregates partially map-side before the shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -68,22 +70,31 @@ def _newest_first() -> list[Column]:
 def latest_loans(loans: DataFrame, n: int = 100) -> DataFrame:
     """The `n` newest distinct loans rows, ranked 1..n.
 
-    The order is total over all columns, so the first k rows of the sorted
-    table always contain the first distinct rows of the sorted distinct table.
-    k starts at 2n and doubles until the first k rows hold n distinct rows (or
-    the whole table); each try is a per-task top-k, never a full shuffle.
+    Rows are read only from a window of the newest grant times: starting one
+    day back from the newest grant, the window doubles until it holds at
+    least n distinct rows (or the whole table).  Every row outside the window
+    is older than n distinct rows inside it, so the answer lies inside.  The
+    distinct counts collapse repeated copies map-side, so neither a huge
+    group of copies nor the table itself ever reaches one task or the driver.
     """
     cols = ["account_id", "granted_at", "note_id", "amount", "product_code", "loaded_at", "remarks"]
     rows = loans.select(*cols)
-    k = max(2 * n, 1)
-    while True:
-        top = rows.orderBy(*_newest_first()).limit(k)
-        got = top.distinct().count()
-        if got >= n or top.count() < k:
-            break
-        k *= 2
+    bounds = rows.agg(F.max("granted_at").alias("hi"), F.min("granted_at").alias("lo")).first()
+    if bounds.hi is None:
+        window = rows
+    else:
+        span = dt.timedelta(days=1)
+        while True:
+            start = bounds.hi - span
+            window = rows.where(F.col("granted_at") >= F.lit(start.isoformat(sep=" ")).cast("timestamp_ntz"))
+            if start <= bounds.lo or window.distinct().count() >= n:
+                break
+            span *= 2
+        if start <= bounds.lo:
+            window = rows
     w = Window.orderBy(*_newest_first())
-    ranked = top.distinct().orderBy(*_newest_first()).limit(n).withColumn("rank", F.row_number().over(w))
+    ranked = (window.distinct().orderBy(*_newest_first()).limit(n)
+              .withColumn("rank", F.row_number().over(w)))
     return ranked.select(F.col("rank").cast("int"), "account_id", "granted_at", "note_id", "amount",
                          "product_code", "loaded_at")
 
