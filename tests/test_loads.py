@@ -166,3 +166,17 @@ def test_keep_latest_overall_and_per_key(spark):
     assert [r.id for r in top.collect()] == ["c3", "c2"]
     per = keep_latest(df, 2, [F.col("ts").desc(), F.col("id")], per=("user",))
     assert sorted(r.id for r in per.collect()) == ["a0", "a1", "b1", "b2", "c2", "c3"]
+
+
+def test_other_days_survive_under_a_static_overwrite_session(spark):
+    run = run_folder(spark, "t_static")
+    target = f"{run}/daily"
+    _seed_other_day(spark, target)
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    try:
+        loads.sync_daily_disbursements(spark, build(spark), target, AS_OF, POLICY)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    days = {r.business_date for r in read_table(spark, target, DAILY_FACT).collect()}
+    assert days == {dt.date(2026, 7, 1), AS_OF}
