@@ -1,6 +1,11 @@
-"""Command line: `python -m lendspark.cli refresh ...` runs the three loads in order.
+"""Command line for the loads.
 
-Exits with status 1 when a step fails (later steps are not run).
+    python -m lendspark.cli refresh --source DIR --as-of DAY --daily T --agency T --advisor T
+    python -m lendspark.cli backfill-daily --source DIR --first DAY --last DAY --daily T
+    python -m lendspark.cli backfill-portfolio --source DIR --first P --last P --agency T --advisor T
+    python -m lendspark.cli resume-daily --source DIR --first DAY --last DAY --daily T --progress F
+
+Every command exits with status 1 when a load fails.
 """
 
 from __future__ import annotations
@@ -13,26 +18,54 @@ from lendspark.session import build_session
 from lendspark.sources import Sources
 
 
-def main(argv: list[str] | None = None) -> int:
+def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="lendspark")
     sub = p.add_subparsers(dest="command", required=True)
-    r = sub.add_parser("refresh", help="daily load, then agency and advisor monthly loads")
-    r.add_argument("--source", required=True, help="folder with <table>.parquet per source")
-    r.add_argument("--as-of", required=True)
-    r.add_argument("--period", default=None)
-    r.add_argument("--daily", required=True)
-    r.add_argument("--agency", required=True)
-    r.add_argument("--advisor", required=True)
-    r.add_argument("--audit", default=None)
-    args = p.parse_args(argv)
+
+    def command(name, help_text, *args):
+        c = sub.add_parser(name, help=help_text)
+        c.add_argument("--source", required=True, help="folder with <table>.parquet per source")
+        c.add_argument("--audit", default=None, help="audit table folder")
+        for a in args:
+            c.add_argument(f"--{a}", required=a != "period")
+        return c
+
+    command("refresh", "daily load, then agency and advisor monthly loads",
+            "as-of", "period", "daily", "agency", "advisor")
+    command("backfill-daily", "replace every day of a range in the daily table",
+            "first", "last", "daily")
+    command("backfill-portfolio", "replace every period of a range in both portfolio tables",
+            "first", "last", "agency", "advisor")
+    command("resume-daily", "load a day range one day at a time, resumably",
+            "first", "last", "daily", "progress")
+    return p
+
+
+def main(argv: list[str] | None = None) -> int:
+    args = _parser().parse_args(argv)
     spark = build_session()
     src = Sources.from_parquet(spark, args.source)
-    steps = loads.refresh_all_facts(
-        spark, src, {"daily": args.daily, "agency": args.agency, "advisor": args.advisor},
-        args.as_of, args.period, audit_path=args.audit)
-    for step, status, rows in steps:
-        print(f"{step}\t{status}\t{rows}")
-    return 1 if any(status == "failed" for _, status, _ in steps) else 0
+    if args.command == "refresh":
+        steps = loads.refresh_all_facts(
+            spark, src, {"daily": args.daily, "agency": args.agency, "advisor": args.advisor},
+            args.as_of, args.period, audit_path=args.audit)
+        for step, status, rows in steps:
+            print(f"{step}\t{status}\t{rows}")
+        return 1 if any(status == "failed" for _, status, _ in steps) else 0
+    if args.command == "backfill-daily":
+        _, r = loads.backfill_daily_disbursements(spark, src, args.daily, args.first, args.last,
+                                                  audit_path=args.audit)
+        results = [r]
+    elif args.command == "backfill-portfolio":
+        _, results = loads.backfill_portfolio_periods(spark, src, args.agency, args.advisor,
+                                                      args.first, args.last, audit_path=args.audit)
+    else:
+        loads.resume_daily_backfill(spark, src, args.daily, args.progress, args.first, args.last,
+                                    audit_path=args.audit)
+        results = []
+    for r in results:
+        print(f"{r.target}\t{r.slice_value}\t{r.status}\t{r.row_count}\t{r.amount_total}")
+    return 1 if any(r.failed for r in results) else 0
 
 
 if __name__ == "__main__":

@@ -75,3 +75,17 @@ def test_cli_exit_status(spark):
             "--advisor", f"{run}/v"]
     assert cli.main(args + ["--source", good]) == 0
     assert cli.main(args + ["--source", bad]) == 1
+
+
+def test_cli_backfills(spark):
+    run = run_folder(spark, "t_cli_backfill")
+    _write_sources(spark, build(spark), f"{run}/src")
+    base = ["--source", f"{run}/src"]
+    assert cli.main(["backfill-daily", *base, "--first", "2026-07-01", "--last", "2026-07-10",
+                     "--daily", f"{run}/d"]) == 0
+    assert cli.main(["backfill-portfolio", *base, "--first", "202607", "--last", "202608",
+                     "--agency", f"{run}/a", "--advisor", f"{run}/v"]) == 0
+    assert cli.main(["resume-daily", *base, "--first", "2026-07-07", "--last", "2026-07-08",
+                     "--daily", f"{run}/r", "--progress", f"{run}/p"]) == 0
+    assert spark.read.parquet(f"{run}/a").count() == 6
+    assert spark.read.parquet(f"{run}/r").count() == spark.read.parquet(f"{run}/d").count()
