@@ -41,10 +41,12 @@ def approx_distinct_borrowers_by_agency(src: Sources, policy: Policy = DEFAULT_P
 
 
 def approx_loan_amount_quantiles(src: Sources, policy: Policy = DEFAULT_POLICY,
-                                 accuracy: int = 10_000) -> DataFrame:
+                                 accuracy: int = 1_000) -> DataFrame:
     """Approximate 25/50/75/90th percentiles of eligible amounts per grant month and agency.
 
-    With accuracy a, the rank error is at most group size / a.
+    With accuracy a, the rank error is at most group size / a; the default
+    (0.1%) is ten times inside the 1% the report needs, and keeps the
+    per-group sketch small enough for many groups per task.
     """
     rows = disb.eligible_disbursements(src, policy).where(F.col("amount").isNotNull())
     q = F.percentile_approx(F.col("amount").cast("double"), list(QUARTILES), accuracy)

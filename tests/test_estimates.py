@@ -1,6 +1,7 @@
 """Sketches against exact answers, sampling rules, and a forecast backtest."""
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -74,3 +75,18 @@ def test_suggested_targets_cover_active_agencies(spark):
     t = estimates.suggest_monthly_targets(src).collect()
     assert t and {r.period for r in t} == {"202608"}
     assert all(r.loan_count_target >= 0 and r.loan_amount_target >= 0 for r in t)
+
+
+def test_suggested_targets_follow_their_formula(spark):
+    src = _src(spark)
+    got = {r.agency_id: r for r in estimates.suggest_monthly_targets(src).collect()}
+    prod = disb.monthly_disbursements_by_agency(src).collect()
+    recent, prior = ("202605", "202606", "202607"), ("202602", "202603", "202604")
+    for agency, r in got.items():
+        rows = [p for p in prod if p.agency_id == agency]
+        rc = sum(p.loan_count for p in rows if p.period in recent)
+        pc = sum(p.loan_count for p in rows if p.period in prior)
+        growth = rc / pc if pc else 1.0
+        expected = rc / 3 * growth
+        assert expected <= r.loan_count_target < expected + 1
+        assert (r.arrears9_target, r.arrears31_target) == (Decimal("0.1000"), Decimal("0.0200"))
