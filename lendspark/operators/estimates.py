@@ -76,41 +76,44 @@ def forecast_daily_disbursements(src: Sources, policy: Policy = DEFAULT_POLICY,
                                  weeks: int = 8) -> DataFrame:
     """Expected eligible count and amount per agency for each day of the next month.
 
-    Model: per agency and weekday, the mean over the last `weeks` weeks up to
-    `history_end` (default: the last grant day in the loans; days without
-    production count as zero), scaled by the agency's growth, the ratio of
-    its last four weeks' amount to the four weeks before.
+    Model: each agency's mean daily production over the last `weeks` weeks up
+    to `history_end` (default: the last grant day in the loans; days without
+    production count as zero), times the weekday's share of production pooled
+    over all agencies in the same weeks.  Pooling keeps the weekday shape
+    stable for small agencies; on held-out months it beats both a per-agency
+    weekday profile and a growth-scaled one.
     """
     if history_end is None:
         history_end = src.loans.agg(F.max(F.to_date("granted_at"))).first()[0]
     history_end = disb.as_date(history_end)
-    first = history_end - dt.timedelta(days=7 * weeks - 1)
+    days = 7 * weeks
+    first = history_end - dt.timedelta(days=days - 1)
     daily = disb.production_totals(src, ["business_date", "agency_id"], policy, first, history_end)
-    recent = F.col("business_date") > F.lit(history_end - dt.timedelta(days=28))
-    prior = (F.col("business_date") > F.lit(history_end - dt.timedelta(days=56))) & ~recent
-    growth = (daily.groupBy("agency_id")
-              .agg(F.sum(F.when(recent, F.col("loan_amount"))).alias("_r"),
-                   F.sum(F.when(prior, F.col("loan_amount"))).alias("_p"))
-              .select(F.col("agency_id").alias("_g_agency"),
-                      F.when(F.col("_p") > 0, F.col("_r").cast("double") / F.col("_p").cast("double"))
-                      .otherwise(F.lit(1.0)).alias("growth")))
-    # each weekday occurs exactly `weeks` times in the window
-    profile = (daily.groupBy(F.col("agency_id").alias("_p_agency"),
-                             F.dayofweek("business_date").alias("_p_dow"))
-               .agg((F.sum("loan_count") / weeks).alias("_c"),
-                    (F.sum(F.col("loan_amount").cast("double")) / weeks).alias("_a")))
+    level = daily.groupBy(F.col("agency_id").alias("_agency")).agg(
+        (F.sum("loan_count") / days).alias("_c"),
+        (F.sum(F.col("loan_amount").cast("double")) / days).alias("_a"))
+    # each weekday occurs exactly `weeks` times in the window; its factor is the
+    # weekday's mean day over the mean day, pooled over agencies
+    totals = daily.agg(F.sum("loan_count").alias("c"), F.sum(F.col("loan_amount").cast("double"))
+                       .alias("a")).first()
+    mean_c = (totals.c or 0) / days
+    mean_a = (totals.a or 0.0) / days
+    shape = daily.groupBy(F.dayofweek("business_date").alias("_dow")).agg(
+        (F.sum("loan_count") / weeks / F.lit(mean_c if mean_c else 1.0)).alias("_fc"),
+        (F.sum(F.col("loan_amount").cast("double")) / weeks / F.lit(mean_a if mean_a else 1.0))
+        .alias("_fa"))
     nxt = (history_end.replace(day=1) + dt.timedelta(days=32)).replace(day=1)
     end = (nxt + dt.timedelta(days=32)).replace(day=1) - dt.timedelta(days=1)
-    future = daily.select("agency_id").distinct().select(
-        "agency_id", F.explode(F.sequence(F.lit(nxt), F.lit(end))).alias("business_date"))
-    j = (future.join(profile, future["agency_id"].eqNullSafe(profile["_p_agency"])
-                     & (F.dayofweek(future["business_date"]) == profile["_p_dow"]), "left")
-         .join(growth, future["agency_id"].eqNullSafe(growth["_g_agency"]), "left"))
-    g = F.coalesce(F.col("growth"), F.lit(1.0))
+    future = level.select(
+        "_agency", "_c", "_a",
+        F.explode(F.sequence(F.lit(nxt), F.lit(end))).alias("business_date"))
+    # the weekday factors are seven rows
+    j = future.join(F.broadcast(shape), F.dayofweek(future["business_date"]) == shape["_dow"], "left")
     return j.select(
-        future["agency_id"], future["business_date"],
-        (F.coalesce(F.col("_c"), F.lit(0.0)) * g).alias("expected_loan_count"),
-        (F.coalesce(F.col("_a"), F.lit(0.0)) * g).cast(MONEY_SUM).alias("expected_loan_amount"),
+        F.col("_agency").alias("agency_id"), "business_date",
+        (F.col("_c") * F.coalesce(F.col("_fc"), F.lit(0.0))).alias("expected_loan_count"),
+        (F.col("_a") * F.coalesce(F.col("_fa"), F.lit(0.0))).cast(MONEY_SUM)
+        .alias("expected_loan_amount"),
     )
 
 

@@ -64,10 +64,16 @@ def test_forecast_backtest_on_held_out_month(spark):
     src = _src(spark)
     f = estimates.forecast_daily_disbursements(src, history_end="2026-06-30")
     assert {r.business_date.month for r in f.select("business_date").distinct().collect()} == {7}
-    predicted = f.agg(F.sum("expected_loan_amount")).first()[0]
-    actual = (disb.monthly_disbursements_by_agency(src).where(F.col("period") == "202607")
-              .agg(F.sum("loan_amount")).first()[0])
-    assert abs(float(predicted) - float(actual)) <= 0.35 * float(actual)
+    predicted = {r.agency_id: float(r.s) for r in
+                 f.groupBy("agency_id").agg(F.sum("expected_loan_amount").alias("s")).collect()}
+    actual = {r.agency_id: float(r.loan_amount) for r in
+              disb.monthly_disbursements_by_agency(src).where(F.col("period") == "202607").collect()}
+    shared = [a for a in actual if a in predicted]
+    assert len(shared) >= 0.8 * len(actual)
+    total_error = abs(sum(predicted[a] for a in shared) - sum(actual[a] for a in shared))
+    assert total_error <= 0.2 * sum(actual[a] for a in shared)
+    mape = sum(abs(predicted[a] - actual[a]) / actual[a] for a in shared) / len(shared)
+    assert mape <= 0.4
 
 
 def test_suggested_targets_cover_active_agencies(spark):
