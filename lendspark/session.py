@@ -23,6 +23,8 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
+    # partition values such as period=202607 stay strings
+    "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
 }
 
 

@@ -55,3 +55,18 @@ def test_sizing_for_a_large_cluster():
     assert int(conf["spark.sql.shuffle.partitions"]) == 81920
     small = sizing_conf(10 * 1024 ** 2, executors=2, cores_per_executor=4)
     assert int(small["spark.sql.shuffle.partitions"]) == 24
+
+
+def test_partitioned_snapshots_prune_and_agree(spark):
+    from lendspark.plans.layout import sources_with_partitioned_snapshots, write_snapshots_by_period
+    from lendspark.session import run_folder
+    d = oracle.data_dir("sf0.001")
+    out = write_snapshots_by_period(spark, f"{d}/loan_balances.parquet",
+                                    f"{run_folder(spark, 't_layout')}/loan_balances")
+    src = sources_with_partitioned_snapshots(spark, d, out)
+    df = pf.agency_portfolio(src, PERIOD)
+    p = plan(df)
+    assert "PartitionFilters: [isnotnull(period" in p and "(period" in p and "202607" in p
+    assert oracle.rows_of_spark(df) == oracle.rows_of_spark(pf.agency_portfolio(_src(spark), PERIOD))
+    hist = pf.agency_portfolio_history(src)
+    assert oracle.rows_of_spark(hist) == oracle.rows_of_spark(pf.agency_portfolio_history(_src(spark)))
