@@ -115,6 +115,12 @@ def register_views(sources: "Sources") -> None:
         getattr(sources, name).createOrReplaceTempView(name)
 
 
+# Sources over unchanged single files, reused within a session so that their
+# memoised roster is measured once (keyed by session and paths, checked
+# against each file's length and modification time).
+_REUSABLE: dict = {}
+
+
 class Sources:
     """The six source tables as DataFrames, read on first use.
 
@@ -157,15 +163,25 @@ class Sources:
         `locations` overrides single tables, e.g. to point `loans` at a
         cleaned or canonical copy.  With `prefetch` the six schemas are read
         concurrently up front (footer reads dominate the cost of a small
-        report); otherwise each table is read on first use.
+        report); otherwise each table is read on first use.  When every table
+        is a single file, unchanged since the last call in this session, the
+        same Sources (with its memoised roster) is returned.
         """
         locations = locations or {}
+        paths = {name: locations.get(name, f"{base_dir.rstrip('/')}/{name}.parquet")
+                 for name in SOURCE_SCHEMAS}
+        stamps = tuple(_file_stamp(spark, paths[n]) for n in SOURCE_SCHEMAS)
+        key = (id(spark), tuple(paths[n] for n in SOURCE_SCHEMAS))
+        reusable = all(st is not None for st in stamps)
+        if reusable and key in _REUSABLE and _REUSABLE[key][0] == stamps:
+            return _REUSABLE[key][1]
 
         def loader(name):
-            path = locations.get(name, f"{base_dir.rstrip('/')}/{name}.parquet")
-            return lambda: read_declared(spark, path, name)
+            return lambda: read_declared(spark, paths[name], name)
 
         src = cls({name: loader(name) for name in SOURCE_SCHEMAS})
+        if reusable:
+            _REUSABLE[key] = (stamps, src)
         if prefetch:
             with ThreadPoolExecutor(len(SOURCE_SCHEMAS)) as pool:
                 frames = dict(zip(SOURCE_SCHEMAS, pool.map(lambda n: src._loaders[n](),
