@@ -19,7 +19,7 @@ LOAN_KEY_MATCH = """rtrim(b.account_id) = rtrim(l.account_id)
     AND b.granted_at = l.granted_at"""
 
 # One-day detail: loans of as_of matched to the as_of month's snapshot and roster.
-DAY_DETAIL_CTE = ROSTER_DAILY_CTE + f""",
+DAY_DETAIL_BODY = f"""
 detail AS (
   SELECT {AS_OF} AS business_date, {AS_OF_PERIOD} AS period, r.agency_id, r.advisor_id,
          r.analyst_id, rtrim(l.account_id) AS account_id, rtrim(l.note_id) AS note_id,
@@ -30,6 +30,8 @@ detail AS (
   WHERE CAST(l.granted_at AS DATE) = {AS_OF} AND {PRODUCT_OK}
 )"""
 
+DAY_DETAIL_CTE = ROSTER_DAILY_CTE + "," + DAY_DETAIL_BODY
+
 # History detail: every loan matched to the snapshot of its own grant month.
 HISTORY_DETAIL_CTE = ROSTER_DAILY_CTE + f""",
 history AS (
@@ -192,3 +194,10 @@ FROM daily
 WINDOW w AS (PARTITION BY period, agency_id ORDER BY business_date
              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
+
+# Exact distinct borrowers (right-trimmed account ids) per grant month and agency.
+APPROX_DISTINCT_BORROWERS_BY_AGENCY_SQL = f"""
+WITH {HISTORY_DETAIL_CTE}
+SELECT period, agency_id, CAST(count(DISTINCT account_id) AS DOUBLE) AS approx_borrowers
+FROM history GROUP BY period, agency_id
+"""

@@ -3,7 +3,7 @@
 Default period 202607; backfilled periods 202601 to 202607.
 """
 
-from lendspark.operators.disbursements_sql import ANALYST_STAGE_CTE, LOAN_KEY_MATCH
+from lendspark.operators.disbursements_sql import ANALYST_STAGE_CTE, DAY_DETAIL_BODY, LOAN_KEY_MATCH
 from lendspark.operators.roster_sql import ROSTER_PORTFOLIO_CTE
 
 PERIOD = "'202607'"
@@ -186,3 +186,30 @@ SELECT adv.period, adv.agency_id, adv.advisor_id, adv.opening_balance, ag.agency
        CAST(adv.opening_balance AS DOUBLE) / CAST(ag.agency_balance AS DOUBLE) AS share
 FROM adv JOIN ag ON adv.period = ag.period AND adv.agency_id IS NOT DISTINCT FROM ag.agency_id
 """
+
+# Steps of the full refresh for as_of 2026-07-08 and its period: the daily load
+# fails on a NULL or non-numeric agency and stops the later steps; an empty
+# result is skipped.
+REFRESH_ALL_FACTS_SQL = f"""
+WITH {PORTFOLIO_ROWS_CTE},{DAY_DETAIL_BODY},
+daily AS (SELECT count(*) AS n,
+                 count(*) FILTER (WHERE agency_id IS NULL
+                                  OR NOT regexp_full_match(agency_id, '[0-9]+')) AS bad
+          FROM (SELECT DISTINCT agency_id FROM detail)),
+agency AS (SELECT count(*) AS n FROM (SELECT DISTINCT agency_id FROM portfolio_rows
+                                      WHERE period = {PERIOD})),
+advisor AS (SELECT count(*) AS n FROM (SELECT DISTINCT advisor_id, agency_id FROM portfolio_rows
+                                       WHERE period = {PERIOD})),
+s AS (
+  SELECT 1 AS k, 'daily' AS step,
+         CASE WHEN bad > 0 THEN 'failed' WHEN n = 0 THEN 'skipped' ELSE 'loaded' END AS status,
+         n FROM daily
+  UNION ALL
+  SELECT 2, 'agency', CASE WHEN (SELECT bad FROM daily) > 0 THEN 'not_run'
+                           WHEN n = 0 THEN 'skipped' ELSE 'loaded' END, n FROM agency
+  UNION ALL
+  SELECT 3, 'advisor', CASE WHEN (SELECT bad FROM daily) > 0 THEN 'not_run'
+                            WHEN n = 0 THEN 'skipped' ELSE 'loaded' END, n FROM advisor
+)
+SELECT step, status, CASE WHEN status = 'loaded' THEN n ELSE 0 END AS rows_written FROM s
+"""

@@ -79,6 +79,9 @@ CASES = {
     "portfolio_runoff_by_cohort": (reports.portfolio_runoff_by_cohort,
                                    psql.PORTFOLIO_RUNOFF_BY_COHORT_SQL),
     "advisor_portfolio_share": (reports.advisor_portfolio_share, psql.ADVISOR_PORTFOLIO_SHARE_SQL),
+    "approx_distinct_borrowers_by_agency": (reports.approx_distinct_borrowers_by_agency,
+                                            dsql.APPROX_DISTINCT_BORROWERS_BY_AGENCY_SQL),
+    "refresh_all_facts": (jobs.refresh_all_facts, psql.REFRESH_ALL_FACTS_SQL),
 }
 
 # The dirty copy of the tables (NULLs, repeats, repeated keys) for the reports
