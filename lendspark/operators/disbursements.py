@@ -7,12 +7,14 @@ analyst id to the daily roster.  The one-day report matches the snapshot of
 the as-of month; the history reports match each loan to the snapshot of its
 own grant month, which is the same thing day by day.
 
-Aggregates are computed in two steps: the loan/snapshot pairs are first
-summed per (time key, analyst id), which shrinks the fact side to the size of
-the roster before anything meets the roster, then the per-analyst totals are
-joined to the roster and summed per agency or advisor.  Because the roster
-join multiplies rows, summing the per-analyst totals over roster matches
-gives exactly the totals of the row-level join.
+Aggregates are computed in three steps: each side of the loan/snapshot join
+is reduced per loan key (loans: rows and amount; snapshots: rows per
+analyst), so repeated keys are counted by multiplication rather than by
+producing their pairs; the matches are summed per (time key, analyst id),
+which shrinks the fact side to the size of the roster; only then are the
+per-analyst totals joined to the roster and summed per agency or advisor.
+Because the roster join multiplies rows, summing the per-analyst totals over
+roster matches gives exactly the totals of the row-level join.
 """
 
 from __future__ import annotations
