@@ -8,8 +8,6 @@ empty target; pass explicit targets to load real reporting tables.
 
 from __future__ import annotations
 
-
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +33,8 @@ from lendspark.schemas import (
 )
 from lendspark.session import run_folder
 from lendspark.sources import scan_period
+from lendspark.sources.jdbc import JdbcTarget, ensure_table, replace_slice
+from lendspark.sources.jdbc import read_table as read_jdbc
 from lendspark.sources.tables import read_declared
 
 
@@ -142,8 +142,6 @@ def export_portfolio_jdbc(spark: SparkSession, source_dir: str, period: str = DE
     Without `url` an embedded Derby database is created in a fresh run
     folder (local mode only, the database lives inside this process).
     """
-    from lendspark.sources.jdbc import JdbcTarget, read_table as read_jdbc, replace_slice
-
     if url is None:
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError("give the JDBC url of the reporting database")
@@ -153,8 +151,6 @@ def export_portfolio_jdbc(spark: SparkSession, source_dir: str, period: str = DE
         ("period", "VARCHAR(6)"), ("agency_id", "VARCHAR(32)"),
         ("opening_balance", "DECIMAL(28,2)"), ("arrears9_target", "DECIMAL(5,4)"),
         ("arrears31_target", "DECIMAL(5,4)")])
-    from lendspark.sources.jdbc import ensure_table
-
     ensure_table(spark, target)
     rows = pf.agency_portfolio(load(spark, source_dir), period, policy).select(
         *AGENCY_PORTFOLIO_FACT.fieldNames())

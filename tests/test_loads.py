@@ -180,3 +180,40 @@ def test_other_days_survive_under_a_static_overwrite_session(spark):
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     days = {r.business_date for r in read_table(spark, target, DAILY_FACT).collect()}
     assert days == {dt.date(2026, 7, 1), AS_OF}
+
+
+def test_jdbc_slice_replacement_is_transactional(spark):
+    from lendspark.sources.jdbc import JdbcTarget, ensure_table, replace_slice
+    from lendspark.sources.jdbc import read_table as read_jdbc
+    run = run_folder(spark, "t_jdbc")
+    target = JdbcTarget(f"jdbc:derby:{run}/db;create=true", "agency_portfolio",
+                        "org.apache.derby.iapi.jdbc.AutoloadedDriver",
+                        columns=[("period", "VARCHAR(6)"), ("agency_id", "VARCHAR(4)"),
+                                 ("opening_balance", "DECIMAL(28,2)"),
+                                 ("arrears9_target", "DECIMAL(5,4)"),
+                                 ("arrears31_target", "DECIMAL(5,4)")])
+    ensure_table(spark, target)
+    schema = AGENCY_PORTFOLIO_FACT
+
+    def frame(rows):
+        return spark.createDataFrame(rows, schema)
+
+    t = (Decimal("0.1000"), Decimal("0.0200"))
+    replace_slice(spark, frame([("202606", "01", Decimal("5.00"), *t)]), target, "period", "202606")
+    month = frame([("202607", "01", Decimal("1.10"), *t), ("202607", "02", Decimal("2.20"), *t)])
+    assert replace_slice(spark, month, target, "period", "202607") == 2
+    assert replace_slice(spark, month, target, "period", "202607") == 2
+
+    def table():
+        return sorted((r.period, r.agency_id, r.opening_balance) for r in read_jdbc(spark, target).collect())
+
+    before = table()
+    assert before == [("202606", "01", Decimal("5.00")), ("202607", "01", Decimal("1.10")),
+                      ("202607", "02", Decimal("2.20"))]
+    assert replace_slice(spark, frame([]), target, "period", "202607") == 0
+    assert table() == before
+    # an agency code longer than the column fails the load; the table keeps its rows
+    too_long = frame([("202607", "TOOLONG", Decimal("9.99"), *t)])
+    with pytest.raises(Exception):
+        replace_slice(spark, too_long, target, "period", "202607")
+    assert table() == before
