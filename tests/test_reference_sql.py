@@ -90,7 +90,11 @@ ODD = ["daily_disbursements", "agency_portfolio", "advisor_portfolio", "disburse
        "portfolio_exclusion_summary", "eligibility_exclusion_summary", "conflicting_balance_keys",
        "duplicate_loan_rows", "duplicate_staff_records", "dedup_loans", "latest_balance_per_loan",
        "monthly_disbursements_by_agency", "login_normalization_collisions",
-       "orphan_balance_analysts", "quarantine_invalid_loans", "quarantine_invalid_balances"]
+       "orphan_balance_analysts", "quarantine_invalid_loans", "quarantine_invalid_balances",
+       "sync_daily_disbursements", "sync_agency_portfolio", "sync_advisor_portfolio",
+       "backfill_daily_disbursements", "export_portfolio_jdbc", "refresh_all_facts",
+       "approx_distinct_borrowers_by_agency", "month_to_date_disbursements",
+       "latest_loans", "latest_loans_per_account", "balances_without_loan", "loans_without_balance"]
 
 
 def _check(spark, name, source_dir):
