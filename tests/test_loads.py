@@ -198,6 +198,8 @@ def test_jdbc_slice_replacement_is_transactional(spark):
     def frame(rows):
         return spark.createDataFrame(rows, schema)
 
+    # made-up portfolio rows for two periods
+
     t = (Decimal("0.1000"), Decimal("0.0200"))
     replace_slice(spark, frame([("202606", "01", Decimal("5.00"), *t)]), target, "period", "202606")
     month = frame([("202607", "01", Decimal("1.10"), *t), ("202607", "02", Decimal("2.20"), *t)])
