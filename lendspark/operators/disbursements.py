@@ -142,6 +142,11 @@ def keyed_totals(loans: DataFrame, balances: DataFrame, join_keys: list[str],
         (F.col("_nl") * F.col("_nb")).alias("_n"), (F.col("_sl") * F.col("_nb")).alias("_s"))
 
 
+def roster_for(src: Sources, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The daily roster of `src`, size-checked for broadcast and memoised."""
+    return _roster(src, policy)
+
+
 def _roster(src: Sources, policy: Policy) -> DataFrame:
     key = ("roster_daily", policy)
     if key not in src.memo:

@@ -1,9 +1,10 @@
-"""Approximate statistics, review samples, forecasts and target proposals.
+"""Borrower counts, amount percentiles, review samples, forecasts and target proposals.
 
-All of these run on the eligible-production rows (each loan matched to the
+All of these run on the eligible production (each loan matched to the
 snapshot of its grant month and to the daily roster) or on the monthly
-facts, with Spark's own sketches (HyperLogLog++, Greenwald-Khanna) and
-window functions; nothing leaves the executors except scalar bounds.
+facts.  Repeated loan keys are handled by weights computed per key, never by
+producing their pairs; nothing leaves the executors except scalar bounds and
+small per-group states.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendspark.operators import disbursements as disb
+from lendspark.operators.joins import LOCAL_ROWS, bounded_broadcast
 from lendspark.operators import portfolio as pf
 from lendspark.policy import DEFAULT_POLICY, Policy
 from lendspark.schemas import MONEY_SUM
@@ -40,19 +42,88 @@ def approx_distinct_borrowers_by_agency(src: Sources, policy: Policy = DEFAULT_P
             .agg(F.count(F.lit(1)).cast("double").alias("approx_borrowers")))
 
 
-def approx_loan_amount_quantiles(src: Sources, policy: Policy = DEFAULT_POLICY,
-                                 accuracy: int = 1_000) -> DataFrame:
-    """Approximate 25/50/75/90th percentiles of eligible amounts per grant month and agency.
+def weighted_quantiles(values: DataFrame, group_cols: list[str], value_col: str, weight_col: str,
+                       probabilities=QUARTILES, bins: int = 4096, max_passes: int = 8,
+                       max_state_rows: int = 2_000_000) -> DataFrame:
+    """Per group and probability p, the smallest value whose cumulative weight reaches p * total.
 
-    With accuracy a, the rank error is at most group size / a; the default
-    (0.1%) is ten times inside the 1% the report needs, and keeps the
-    per-group sketch small enough for many groups per task.
+    `values` holds one row per (group, value) with a positive weight.  The
+    answer is narrowed by histogram passes: each pass joins the values to a
+    small per-group state (the current value range and the weight below it),
+    sums weights into `bins` equal-width bins map-side, and keeps the bin
+    where the cumulative weight crosses the target.  Ranges shrink by about
+    `bins` per pass until each holds a single value, so the result is exact;
+    no group is ever sorted or gathered in one task.
     """
-    rows = disb.eligible_disbursements(src, policy).where(F.col("amount").isNotNull())
-    q = F.percentile_approx(F.col("amount").cast("double"), list(QUARTILES), accuracy)
-    out = rows.groupBy("period", "agency_id").agg(q.alias("_q"))
-    return out.select("period", "agency_id",
-                      *[F.col("_q")[i].alias(f"p{int(p * 100)}") for i, p in enumerate(QUARTILES)])
+    g = list(group_cols)
+    v = (values.select(*g, F.col(value_col).cast("double").alias("_v"),
+                       F.col(weight_col).cast("long").alias("_w"))
+         .where(F.col("_v").isNotNull() & (F.col("_w") > 0))
+         .checkpoint(eager=True))
+    probs = F.array(*[F.struct(F.lit(i).alias("_qi"), F.lit(float(p)).alias("_p"))
+                      for i, p in enumerate(probabilities)])
+    state = (v.groupBy(*g).agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"),
+                               F.sum("_w").alias("_total"))
+             .select(*g, "_lo", "_hi", "_total", F.explode(probs).alias("_q"))
+             .select(*g, "_lo", "_hi", F.col("_q._qi").alias("_qi"),
+                     (F.col("_q._p") * F.col("_total")).alias("_target"),
+                     F.lit(0).cast("long").alias("_below")))
+    keys = g + ["_qi", "_target", "_below", "_lo", "_hi"]
+    spark = values.sparkSession
+    for _ in range(max_passes):
+        # the state has one row per group and probability: fetch it once (a
+        # checked bound), which both cuts its lineage and tells whether any
+        # range is still open; a larger state stays distributed
+        head = state.limit(LOCAL_ROWS + 1).collect()
+        if len(head) <= LOCAL_ROWS:
+            if all(r["_lo"] >= r["_hi"] for r in head):
+                state = spark.createDataFrame(head, state.schema) if head else state
+                break
+            state = F.broadcast(spark.createDataFrame(head, state.schema))
+        else:
+            state = bounded_broadcast(state, max_state_rows)
+        open_ranges = state.where(F.col("_lo") < F.col("_hi"))
+        j = v.join(open_ranges, g).where(F.col("_v").between(F.col("_lo"), F.col("_hi")))
+        width = F.col("_hi") - F.col("_lo")
+        b = F.least(F.lit(bins - 1), F.floor((F.col("_v") - F.col("_lo")) / width * bins).cast("int"))
+        h = (j.groupBy(*keys, b.alias("_bin"))
+             .agg(F.sum("_w").alias("_bw"), F.min("_v").alias("_blo"), F.max("_v").alias("_bhi")))
+        w = (Window.partitionBy(*g, "_qi").orderBy("_bin")
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        h = h.withColumn("_cum", F.col("_below") + F.sum("_bw").over(w))
+        first = Window.partitionBy(*g, "_qi").orderBy("_bin")
+        crossed = (h.where(F.col("_cum") >= F.col("_target"))
+                   .withColumn("_rank", F.row_number().over(first)).where(F.col("_rank") == 1))
+        narrowed = crossed.select(*g, "_qi", "_target", (F.col("_cum") - F.col("_bw")).alias("_below"),
+                                  F.col("_blo").alias("_lo"), F.col("_bhi").alias("_hi"))
+        done = state.where(F.col("_lo") >= F.col("_hi")).select(*g, "_qi", "_target", "_below",
+                                                               "_lo", "_hi")
+        state = done.unionByName(narrowed)
+    return state.groupBy(*g).agg(*[F.max(F.when(F.col("_qi") == i, F.col("_lo"))).alias(f"_q{i}")
+                                   for i in range(len(probabilities))])
+
+
+def approx_loan_amount_quantiles(src: Sources, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """25/50/75/90th percentiles of eligible amounts per grant month and agency.
+
+    Every repeat counts as a value, so an amount's weight is its loan rows
+    times the matching snapshot rows; the weights are computed per loan key
+    (never by producing the pairs) and the percentiles are exact weighted
+    ranks, well inside the 1% the report allows.
+    """
+    l, b = disb._history_sides(src, policy)
+    keys = disb.LOAN_KEY + ["period"]
+    lw = (l.where(F.col("amount").isNotNull()).groupBy(*keys, "amount")
+          .agg(F.count(F.lit(1)).alias("_nl")))
+    bw = b.groupBy(*keys, "analyst_id").agg(F.count(F.lit(1)).alias("_nb"))
+    per_analyst = (lw.join(bw, keys)
+                   .groupBy("period", "analyst_id", "amount")
+                   .agg(F.sum(F.col("_nl") * F.col("_nb")).alias("_w")))
+    weighted = (per_analyst.join(disb.roster_for(src, policy), "analyst_id")
+                .groupBy("period", "agency_id", "amount").agg(F.sum("_w").alias("_w")))
+    q = weighted_quantiles(weighted, ["period", "agency_id"], "amount", "_w", QUARTILES)
+    return q.select("period", "agency_id",
+                    *[F.col(f"_q{i}").alias(f"p{int(p * 100)}") for i, p in enumerate(QUARTILES)])
 
 
 def sample_loans_for_review(src: Sources, as_of, n: int = 5, seed: int | None = None,

@@ -96,3 +96,45 @@ def test_suggested_targets_follow_their_formula(spark):
         expected = rc / 3 * growth
         assert expected <= r.loan_count_target < expected + 1
         assert (r.arrears9_target, r.arrears31_target) == (Decimal("0.1000"), Decimal("0.0200"))
+
+
+def _brute_quantile(pairs, p):
+    """Smallest value whose cumulative weight reaches p * total."""
+    total = sum(w for _, w in pairs)
+    cum = 0
+    for v, w in sorted(pairs):
+        cum += w
+        if cum >= p * total:
+            return v
+
+
+def test_weighted_quantiles_equal_brute_force(spark):
+    import random
+    rnd = random.Random(11)
+    # made-up groups: spread values, ties, one heavy value, a single-value group
+    rows = []
+    for g in range(4):
+        for _ in range(300):
+            rows.append((f"G{g}", round(rnd.uniform(-50, 5000), 2), rnd.randint(1, 3)))
+    rows += [("G1", 42.0, 5000), ("G2", 7.5, 1), ("G2", 7.5, 2), ("HEAVY", 1.0, 10 ** 9),
+             ("HEAVY", 2.0, 1), ("ONE", 3.0, 4)]
+    df = spark.createDataFrame(rows, "g string, v double, w long").groupBy("g", "v").agg(
+        F.sum("w").alias("w"))
+    got = {r.g: r for r in estimates.weighted_quantiles(df, ["g"], "v", "w").collect()}
+    merged = {}
+    for g, v, w in rows:
+        merged.setdefault(g, {}).setdefault(v, 0)
+        merged[g][v] += w
+    for g, values in merged.items():
+        pairs = list(values.items())
+        for i, p in enumerate(estimates.QUARTILES):
+            assert got[g][f"_q{i}"] == _brute_quantile(pairs, p), (g, p)
+
+
+def test_quantiles_with_a_hot_repeated_key(spark):
+    from tests.test_skew import _hot_sources
+    from tests.fixtures import POLICY
+    src = _hot_sources(spark)
+    q = {r.agency_id: r for r in estimates.approx_loan_amount_quantiles(src, POLICY).collect()}
+    # agency 10 holds 2000 x 2000 pairs of amount 1.00 and two fixture loans
+    assert q["10"].p25 == q["10"].p90 == 1.0
