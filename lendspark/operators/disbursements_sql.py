@@ -201,3 +201,22 @@ WITH {HISTORY_DETAIL_CTE}
 SELECT period, agency_id, CAST(count(DISTINCT account_id) AS DOUBLE) AS approx_borrowers
 FROM history GROUP BY period, agency_id
 """
+
+# Exact percentiles of eligible amounts, every repeat counted: the smallest
+# amount whose cumulative count reaches p times the group's count.
+APPROX_LOAN_AMOUNT_QUANTILES_SQL = f"""
+WITH {HISTORY_DETAIL_CTE},
+c AS (SELECT period, agency_id, CAST(amount AS DOUBLE) AS a, count(*) AS w
+      FROM history WHERE amount IS NOT NULL GROUP BY ALL),
+cum AS (SELECT period, agency_id, a,
+               sum(w) OVER (PARTITION BY period, agency_id ORDER BY a
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cw,
+               sum(w) OVER (PARTITION BY period, agency_id) AS tot
+        FROM c)
+SELECT period, agency_id,
+       min(a) FILTER (WHERE cw >= 0.25 * tot) AS p25,
+       min(a) FILTER (WHERE cw >= 0.5 * tot) AS p50,
+       min(a) FILTER (WHERE cw >= 0.75 * tot) AS p75,
+       min(a) FILTER (WHERE cw >= 0.9 * tot) AS p90
+FROM cum GROUP BY period, agency_id
+"""

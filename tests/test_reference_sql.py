@@ -82,6 +82,8 @@ CASES = {
     "approx_distinct_borrowers_by_agency": (reports.approx_distinct_borrowers_by_agency,
                                             dsql.APPROX_DISTINCT_BORROWERS_BY_AGENCY_SQL),
     "refresh_all_facts": (jobs.refresh_all_facts, psql.REFRESH_ALL_FACTS_SQL),
+    "approx_loan_amount_quantiles": (reports.approx_loan_amount_quantiles,
+                                     dsql.APPROX_LOAN_AMOUNT_QUANTILES_SQL),
 }
 
 # The dirty copy of the tables (NULLs, repeats, repeated keys) for the reports
@@ -94,7 +96,8 @@ ODD = ["daily_disbursements", "agency_portfolio", "advisor_portfolio", "disburse
        "sync_daily_disbursements", "sync_agency_portfolio", "sync_advisor_portfolio",
        "backfill_daily_disbursements", "export_portfolio_jdbc", "refresh_all_facts",
        "approx_distinct_borrowers_by_agency", "month_to_date_disbursements",
-       "latest_loans", "latest_loans_per_account", "balances_without_loan", "loans_without_balance"]
+       "latest_loans", "latest_loans_per_account", "balances_without_loan", "loans_without_balance",
+       "approx_loan_amount_quantiles"]
 
 
 def _check(spark, name, source_dir):
