@@ -152,3 +152,39 @@ FROM (SELECT *, CAST(row_number() OVER (PARTITION BY account_id
       FROM keyed)
 WHERE rank <= 3
 """
+
+# Declared source columns (table, column, type) in the type names Spark reports.
+_DECLARED = """
+  ('loans', 'account_id', 'string'), ('loans', 'granted_at', 'timestamp_ntz'),
+  ('loans', 'note_id', 'string'), ('loans', 'amount', 'decimal(18,2)'),
+  ('loans', 'product_code', 'string'),
+  ('loan_balances', 'account_id', 'string'), ('loan_balances', 'granted_at', 'timestamp_ntz'),
+  ('loan_balances', 'note_id', 'string'), ('loan_balances', 'period', 'string'),
+  ('loan_balances', 'analyst_id', 'bigint'), ('loan_balances', 'balance', 'decimal(18,2)'),
+  ('analysts', 'analyst_id', 'bigint'), ('analysts', 'user_id', 'string'),
+  ('analysts', 'agency_code', 'string'), ('analysts', 'status', 'string'),
+  ('users', 'user_id', 'string'), ('users', 'group_id', 'int'), ('users', 'national_id', 'string'),
+  ('user_groups', 'group_id', 'int'), ('user_groups', 'group_name', 'string'),
+  ('staff', 'national_id', 'string')
+"""
+
+VALIDATE_SOURCE_SCHEMAS_SQL = f"""
+WITH declared(table_name, column_name, expected_type) AS (VALUES {_DECLARED}),
+found AS (
+  SELECT table_name, column_name,
+         CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
+                        WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int'
+                        ELSE lower(data_type) END AS found_type
+  FROM information_schema.columns
+  WHERE table_name IN ('loans', 'loan_balances', 'analysts', 'users', 'user_groups', 'staff')
+)
+SELECT coalesce(d.table_name, f.table_name) AS table_name,
+       coalesce(d.column_name, f.column_name) AS column_name,
+       d.expected_type, f.found_type,
+       CASE WHEN f.column_name IS NULL THEN 'missing'
+            WHEN d.column_name IS NULL THEN 'extra'
+            WHEN d.expected_type = f.found_type THEN 'ok'
+            ELSE 'type_mismatch' END AS status
+FROM declared d FULL JOIN found f
+  ON d.table_name = f.table_name AND lower(d.column_name) = lower(f.column_name)
+"""

@@ -84,6 +84,7 @@ CASES = {
     "refresh_all_facts": (jobs.refresh_all_facts, psql.REFRESH_ALL_FACTS_SQL),
     "approx_loan_amount_quantiles": (reports.approx_loan_amount_quantiles,
                                      dsql.APPROX_LOAN_AMOUNT_QUANTILES_SQL),
+    "validate_source_schemas": (reports.validate_source_schemas, qsql.VALIDATE_SOURCE_SCHEMAS_SQL),
 }
 
 # The dirty copy of the tables (NULLs, repeats, repeated keys) for the reports
