@@ -4,6 +4,7 @@ import datetime as dt
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lendspark.operators import canonical
@@ -77,3 +78,23 @@ def test_upserting_in_any_batches_equals_dedup(spark, deliveries, n_batches):
     merge.merge_batch(spark, df, target, merge.LOANS_SPEC)
     got = merge.canonical_loans_view(merge.read_canonical(spark, target, merge.LOANS_SPEC))
     assert oracle.rows_of_spark(got) == oracle.rows_of_spark(canonical.dedup_loans(df))
+
+
+def test_month_to_date_ends_at_the_monthly_total(spark):
+    src = _src(spark)
+    mtd = disb.month_to_date_disbursements(src)
+    w = Window.partitionBy("period", "agency_id").orderBy(F.col("business_date").desc())
+    last = (mtd.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
+            .select("period", "agency_id", F.col("mtd_loan_count").alias("loan_count"),
+                    F.col("mtd_loan_amount").alias("loan_amount")))
+    assert oracle.rows_of_spark(last) == oracle.rows_of_spark(disb.monthly_disbursements_by_agency(src))
+
+
+def test_cohorts_add_up_to_the_agency_portfolio(spark):
+    src = _src(spark)
+    runoff = pf.portfolio_runoff_by_cohort(src)
+    assert runoff.where(F.col("months_since_grant") < 0).count() == 0
+    by_period = runoff.groupBy("period", "agency_id").agg(
+        F.sum("opening_balance").cast("decimal(28,2)").alias("opening_balance"))
+    hist = pf.agency_portfolio_history(src).select("period", "agency_id", "opening_balance")
+    assert oracle.rows_of_spark(by_period) == oracle.rows_of_spark(hist)
