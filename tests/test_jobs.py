@@ -89,3 +89,32 @@ def test_cli_backfills(spark):
                      "--daily", f"{run}/r", "--progress", f"{run}/p"]) == 0
     assert spark.read.parquet(f"{run}/a").count() == 6
     assert spark.read.parquet(f"{run}/r").count() == spark.read.parquet(f"{run}/d").count()
+
+
+def test_sources_from_catalog_views(spark):
+    from decimal import Decimal as D
+    from lendspark.operators import portfolio as pf
+    from lendspark.sources import Sources, register_views
+    from tests.fixtures import PERIOD, POLICY
+    fixture = build(spark)
+    register_views(fixture)
+    src = Sources.from_tables(spark)
+    got = sorted((r.agency_id, r.opening_balance) for r in pf.agency_portfolio(src, PERIOD, POLICY).collect())
+    assert got[0] == ("01", D("400.00")) and len(got) == 5
+
+
+def test_scan_query_reads_a_database_query(spark):
+    from decimal import Decimal as D
+    from lendspark.sources.jdbc import JdbcTarget, ensure_table, replace_slice, scan_query
+    run = run_folder(spark, "t_scan_query")
+    target = JdbcTarget(f"jdbc:derby:{run}/db;create=true", "facts",
+                        "org.apache.derby.iapi.jdbc.AutoloadedDriver",
+                        columns=[("period", "VARCHAR(6)"), ("amount", "DECIMAL(28,2)")])
+    ensure_table(spark, target)
+    # made-up figures for two periods
+    rows = spark.createDataFrame([("202607", D("1.50")), ("202607", D("2.25"))],
+                                 "period string, amount decimal(28,2)")
+    replace_slice(spark, rows, target, "period", "202607")
+    out = scan_query(spark, target, 'SELECT "period", SUM("amount") AS "total" FROM "facts" '
+                                    'GROUP BY "period"').collect()
+    assert [(r.period, r.total) for r in out] == [("202607", D("3.75"))]
