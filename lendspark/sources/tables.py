@@ -171,7 +171,7 @@ class Sources:
         paths = {name: locations.get(name, f"{base_dir.rstrip('/')}/{name}.parquet")
                  for name in SOURCE_SCHEMAS}
         stamps = tuple(_file_stamp(spark, paths[n]) for n in SOURCE_SCHEMAS)
-        key = (id(spark), tuple(paths[n] for n in SOURCE_SCHEMAS))
+        key = (id(spark), spark.sparkContext.applicationId, tuple(paths[n] for n in SOURCE_SCHEMAS))
         reusable = all(st is not None for st in stamps)
         if reusable and key in _REUSABLE and _REUSABLE[key][0] == stamps:
             return _REUSABLE[key][1]
