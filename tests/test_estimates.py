@@ -138,3 +138,27 @@ def test_quantiles_with_a_hot_repeated_key(spark):
     q = {r.agency_id: r for r in estimates.approx_loan_amount_quantiles(src, POLICY).collect()}
     # agency 10 holds 2000 x 2000 pairs of amount 1.00 and two fixture loans
     assert q["10"].p25 == q["10"].p90 == 1.0
+
+
+def test_sample_is_uniform_over_candidates(spark):
+    src = _src(spark)
+    as_of = dt.date(2026, 7, 8)
+    cand = (disb.disbursement_detail(src, as_of)
+            .select("agency_id", "account_id", "granted_at", "note_id").distinct().collect())
+    by_agency = {}
+    for r in cand:
+        by_agency.setdefault(r.agency_id, []).append((r.account_id, r.note_id))
+    agency, keys = max(by_agency.items(), key=lambda kv: len(kv[1]))
+    assert len(keys) >= 3
+    picks = {k: 0 for k in keys}
+    runs = 24
+    draws = None
+    for seed in range(runs):
+        one = (estimates.sample_loans_for_review(src, as_of, n=1, seed=seed)
+               .where(F.col("agency_id") == agency))
+        draws = one if draws is None else draws.unionByName(one)
+    for r in draws.collect():
+        picks[(r.account_id, r.note_id)] += 1
+    expected = runs / len(keys)
+    assert sum(picks.values()) == runs
+    assert all(0.2 * expected <= c <= 3 * expected for c in picks.values()), picks
