@@ -118,3 +118,16 @@ def test_scan_query_reads_a_database_query(spark):
     out = scan_query(spark, target, 'SELECT "period", SUM("amount") AS "total" FROM "facts" '
                                     'GROUP BY "period"').collect()
     assert [(r.period, r.total) for r in out] == [("202607", D("3.75"))]
+
+
+def test_missing_declared_column_fails_before_any_write(spark):
+    import pytest
+    from lendspark.plans.sinks import path_exists
+    from lendspark.sources import SchemaError
+    run = run_folder(spark, "t_missing_col")
+    src = build(spark)
+    # made-up extract whose loans lost their amount column
+    _write_sources(spark, src.replace(loans=src.loans.drop("amount")), f"{run}/src")
+    with pytest.raises(SchemaError, match="amount"):
+        jobs.sync_daily_disbursements(spark, f"{run}/src", target=f"{run}/daily")
+    assert not path_exists(spark, f"{run}/daily")
