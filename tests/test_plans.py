@@ -70,3 +70,11 @@ def test_partitioned_snapshots_prune_and_agree(spark):
     assert oracle.rows_of_spark(df) == oracle.rows_of_spark(pf.agency_portfolio(_src(spark), PERIOD))
     hist = pf.agency_portfolio_history(src)
     assert oracle.rows_of_spark(hist) == oracle.rows_of_spark(pf.agency_portfolio_history(_src(spark)))
+
+
+def test_history_join_drops_other_snapshot_months_before_the_shuffle(spark):
+    p = plan(disb.monthly_disbursements_by_agency(_src(spark)))
+    filters = [line for line in p.splitlines() if line.startswith("Condition") and "date_format" in line
+               and "period#" in line and "= date_format" in line]
+    assert filters, "snapshot rows of other months must be filtered before the join"
+    assert "PythonUDF" not in p and "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
