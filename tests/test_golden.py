@@ -3,13 +3,9 @@
 from decimal import Decimal
 
 import pytest
-from pyspark.errors import PythonException
-from pyspark.sql.utils import AnalysisException
-
 from lendspark.operators import disbursements as disb
 from lendspark.operators import portfolio as pf
 from lendspark.operators import roster
-from tests import fixtures as fx
 from tests.fixtures import ADVISORS, AS_OF, PERIOD, POLICY, build, rows
 
 
@@ -127,8 +123,10 @@ def test_exclusion_summaries(spark):
                     "no_staff": 1, "kept": 7}
 
 
-def test_unknown_column_names(spark):
-    src = build(spark)
-    with pytest.raises((AnalysisException, PythonException, Exception)):
-        src.loans.select("no_such_column").collect()
-    assert fx.PERIOD == "202607"
+def test_map_columns_renames_simultaneously_in_mapping_order(spark):
+    from lendspark.plans.loads import MappingError, map_columns
+    df = spark.createDataFrame([(1, 2, 3)], "a int, b int, c int")
+    swapped = map_columns(df, {"b": "a", "a": "b"})
+    assert swapped.columns == ["a", "b"] and tuple(swapped.first()) == (2, 1)
+    with pytest.raises(MappingError, match="z"):
+        map_columns(df, {"a": "a", "z": "y"})
