@@ -131,3 +131,12 @@ def test_missing_declared_column_fails_before_any_write(spark):
     with pytest.raises(SchemaError, match="amount"):
         jobs.sync_daily_disbursements(spark, f"{run}/src", target=f"{run}/daily")
     assert not path_exists(spark, f"{run}/daily")
+
+
+def test_conform_casts_to_declared_types_and_order(spark):
+    from lendspark.sources.tables import conform
+    # made-up assignments stored with an int id, upper-case names and an extra column
+    raw = spark.createDataFrame([(7, "X1", "98", "A", "x")],
+                                "ANALYST_ID int, USER_ID string, AGENCY_CODE string, STATUS string, note string")
+    out = conform(raw, SOURCE_SCHEMAS["analysts"])
+    assert out.schema == SOURCE_SCHEMAS["analysts"] and tuple(out.first()) == (7, "X1", "98", "A")
