@@ -42,9 +42,11 @@ def read_arrivals(spark: SparkSession, folder: str, schema: T.StructType,
     return r.parquet(folder)
 
 
-def _start(stream: DataFrame, fn, checkpoint: str, available_now: bool) -> StreamingQuery:
+def _start(stream: DataFrame, fn, checkpoint: str, available_now: bool,
+           interval: str = "1 minute") -> StreamingQuery:
+    """Run `fn` per micro-batch: once over everything available, or every `interval`."""
     w = stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval)
     return w.start()
 
 
@@ -66,7 +68,8 @@ def _replace(df: DataFrame, target: str, slice_col: str) -> None:
 
 
 def loan_landing_stream(spark: SparkSession, arrivals: str, landing: str, checkpoint: str,
-                        max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
+                        max_files: int | None = None, available_now: bool = True,
+                        interval: str = "1 minute") -> StreamingQuery:
     """Land arriving loans partitioned by grant day, each row exactly once.
 
     Uses Spark's file sink, whose commit log makes every micro-batch land
@@ -76,7 +79,7 @@ def loan_landing_stream(spark: SparkSession, arrivals: str, landing: str, checkp
     out = stream.withColumn("business_date", business_date("granted_at"))
     w = (out.writeStream.format("parquet").option("checkpointLocation", checkpoint)
          .partitionBy("business_date"))
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval)
     return w.start(landing)
 
 
@@ -87,8 +90,8 @@ def read_landed_loans(spark: SparkSession, landing: str) -> DataFrame:
 
 def daily_disbursements_stream(spark: SparkSession, src: Sources, arrivals: str, landing: str,
                                target: str, checkpoint: str, policy: Policy = DEFAULT_POLICY,
-                               max_files: int | None = None,
-                               available_now: bool = True) -> StreamingQuery:
+                               max_files: int | None = None, available_now: bool = True,
+                               interval: str = "1 minute") -> StreamingQuery:
     """Keep the daily table current from arriving loans (snapshots and roster from `src`)."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -112,11 +115,12 @@ def daily_disbursements_stream(spark: SparkSession, src: Sources, arrivals: str,
         _replace(good, target, "business_date")
 
     return _start(read_arrivals(spark, arrivals, LOANS_FULL, max_files), process, checkpoint,
-                  available_now)
+                  available_now, interval)
 
 
 def dedup_loans_stream(spark: SparkSession, arrivals: str, target: str, checkpoint: str,
-                       max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
+                       max_files: int | None = None, available_now: bool = True,
+                       interval: str = "1 minute") -> StreamingQuery:
     """Keep the canonical loans table (latest delivery per key) current from arriving loans.
 
     Each micro-batch is upserted into the canonical table; the upsert is
@@ -127,13 +131,13 @@ def dedup_loans_stream(spark: SparkSession, arrivals: str, target: str, checkpoi
         merge.merge_batch(spark, batch, target, merge.LOANS_SPEC)
 
     return _start(read_arrivals(spark, arrivals, LOANS_FULL, max_files), process, checkpoint,
-                  available_now)
+                  available_now, interval)
 
 
 def portfolio_refresh_stream(spark: SparkSession, src: Sources, arrivals: str, landing: str,
                              target: str, checkpoint: str, policy: Policy = DEFAULT_POLICY,
-                             max_files: int | None = None,
-                             available_now: bool = True) -> StreamingQuery:
+                             max_files: int | None = None, available_now: bool = True,
+                             interval: str = "1 minute") -> StreamingQuery:
     """Keep the agency portfolio current from arriving snapshots (roster from `src`)."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -151,4 +155,4 @@ def portfolio_refresh_stream(spark: SparkSession, src: Sources, arrivals: str, l
         _replace(rows.select(*AGENCY_PORTFOLIO_FACT.fieldNames()), target, "period")
 
     return _start(read_arrivals(spark, arrivals, BALANCES_FULL, max_files), process, checkpoint,
-                  available_now)
+                  available_now, interval)
