@@ -9,7 +9,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from lendspark.llm import byte_bpe, decontaminate, exact_dedup, language_filters, token_files
+from lendspark.llm import byte_bpe, decontaminate, exact_dedup, language_filters, personal_data, token_files
 from lendspark.session import run_folder
 
 
@@ -68,3 +68,10 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every passage of the benchmark found in a document, small edits included."""
     return decontaminate.find_passages(_table(spark, source_dir, "documents"),
                                        _table(spark, source_dir, "benchmark"))
+
+
+def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Personal data of every document: counts, a digest of the spans of fixed form, and all spans."""
+    found = personal_data.find_personal_data(_table(spark, source_dir, "documents"))
+    return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("base", 256).alias("base_sha256"),
+                        "spans", "base")
