@@ -85,10 +85,10 @@ def _identifiers(text: Column) -> Column:
         inner = F.regexp_replace(m["found"], r"^[^\p{L}\p{N}]++", "")
         word = F.regexp_extract(inner, r"^.*[\p{L}\p{N}]", 0)
         start = m["end"] - F.length(inner)
-        return F.struct(start.alias("start"), (start + F.length(word)).alias("end"), word.alias("word"),
+        return F.struct(m["start"].alias("at"), start.alias("start"), (start + F.length(word)).alias("end"), word.alias("word"),
                         F.lower(F.regexp_extract(m["gap"], r"(?<!\S)(\S++)\s++\z", 1)).alias("before"))
 
-    none = F.array().cast("array<struct<start:int,end:int,word:string,before:string>>")
+    none = F.array().cast("array<struct<at:int,start:int,end:int,word:string,before:string>>")
     return F.when(text.rlike("[0-9@]"), F.transform(matches(text, _IDENTIFIER), trimmed)).otherwise(none)
 
 
@@ -98,13 +98,13 @@ def _discover(texts: DataFrame, found: DataFrame, rounds: int, least_support: in
         "doc_id", "i.*", F.get(F.filter("base", lambda b: (b["start"] < F.col("i.end")) & (b["end"] > F.col("i.start"))),
                                F.lit(0)).alias("known")).where("before <> '' and word <> ''")
     # within a longer span only its first word tells what comes before an identifier
-    seen = seen.where("known is null or known.start >= start")
+    seen = seen.where("known is null or known.start >= at")
     seen = seen.withColumn("word", F.coalesce("known.found", "word"))
     edges = seen.groupBy("before", "word", F.col("known.kind_no").alias("seed")).agg(F.count("*").alias("times"))
-    seeded = edges.where("seed is not null").groupBy("before").agg(F.countDistinct("word").alias("support"))
-    seeded = seeded.where(F.col("support") >= least_support).select("before")
+    leading = edges.groupBy("before").agg(F.countDistinct("word").alias("support"))
+    leading = leading.where(F.col("support") >= least_support).select("before")
     words = texts.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("before"))
-    totals = words.join(seeded, "before").groupBy("before").agg(F.count("*").alias("total"))
+    totals = words.join(leading, "before").groupBy("before").agg(F.count("*").alias("total"))
     graph = stage(edges.join(totals, "before"), "identifier-graph")
 
     sure = graph.where("seed is not null").select("word", F.col("seed").alias("kind_no"), F.lit(1.0).alias("sure"))

@@ -9,7 +9,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from lendspark.llm import byte_bpe, decontaminate, exact_dedup, language_filters, personal_data, token_files
+from lendspark.llm import byte_bpe, decontaminate, exact_dedup, language_filters, personal_data, similar_texts, token_files
 from lendspark.session import run_folder
 
 
@@ -75,3 +75,8 @@ def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     found = personal_data.find_personal_data(_table(spark, source_dir, "documents"))
     return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("base", 256).alias("base_sha256"),
                         "spans", "base")
+
+
+def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents whose word triples agree to nine tenths."""
+    return similar_texts.similar_groups(_table(spark, source_dir, "documents"), width=3, percent=90)
