@@ -89,9 +89,14 @@ def _sketch(docs: DataFrame, width: int) -> np.ndarray:
 def _prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Per text: set size, a digest of the set, its prefix and how common the prefix is.
 
-    The prefix has one shingle more than a single common one needs.
+    The prefix has one shingle more than a single common one needs.  Counts in
+    the sketch hold strangers of the same slot, so only what lies clearly above
+    a usual slot says that a shingle is common.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(_sketch(docs, width))
+    sketch = _sketch(docs, width)
+    usual = float(np.median(sketch))
+    usual += 3 * usual ** 0.5
+    shared = docs.sparkSession.sparkContext.broadcast(sketch)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,7 +109,7 @@ def _prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
                     digests.append(np.array([np.bitwise_xor.reduce(mix(s)), np.add.reduce(mix(s + np.uint64(1)))],
                                             np.uint64).tobytes() if len(s) else None)
                     prefixes.append(s[chosen].view(np.int64))
-                    common.append(float(np.log1p(counts[chosen]).mean()) if len(s) else 0.0)
+                    common.append(float(np.log1p(np.maximum(counts[chosen] - usual, 0)).mean()) if len(s) else 0.0)
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
                      pa.array(prefixes, pa.list_(pa.int64())), pa.array(common, pa.float64())],
@@ -202,11 +207,13 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     nodes = sets.join(classes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     keys = _keys(nodes, _boundary(sets), percent)
 
-    central = (keys.groupBy("key").agg(F.count("*").alias("length"), F.max(F.struct(
+    shared = stage(keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+                   .where("low < high").select("key"), "shared-keys")
+    met = stage(keys.join(few(shared), "key"), "met-keys")
+    central = met.groupBy("key").agg(F.max(F.struct(
         "common", (-F.col("node")).alias("order"), "size", "seen")).alias("central"))
-        .where("length > 1").select("key", "central"))
-    lists = stage(keys.join(central, "key").select(
-        "key", "node", "size", "seen", "common", (-F.col("central.order")).alias("other_node"),
+    lists = stage(met.join(central, "key").select(
+        "key", "node", "size", "seen", (-F.col("central.order")).alias("other_node"),
         F.col("central.common").alias("other_common"), F.col("central.size").alias("other_size"),
         F.col("central.seen").alias("other_seen")), "lists")
 
