@@ -9,7 +9,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from lendspark.llm import byte_bpe, decontaminate, exact_dedup, language_filters, personal_data, similar_texts, token_files
+from lendspark.llm import byte_bpe, decontaminate, exact_dedup, language_filters, ngram_model, personal_data, similar_texts, token_files
 from lendspark.session import run_folder
 
 
@@ -80,3 +80,8 @@ def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents whose word triples agree to nine tenths."""
     return similar_texts.similar_groups(_table(spark, source_dir, "documents"), width=3, percent=90)
+
+
+def document_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """log10 probability of every document under a model of those outside the held-out fold."""
+    return ngram_model.score_documents(_table(spark, source_dir, "documents"), _held_out(7))
