@@ -13,15 +13,12 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from lendspark.llm import byte_bpe, decontaminate, exact_dedup, language_filters, similar_texts
 from lendspark.llm.shared import stage, without
 
-# with a score near even chance a text is in no learned language
-LEAST_LANGUAGE_SCORE = 0.3
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those in none of the labelled languages."""
+    """Drop documents without letters and those without an n-gram of a labelled language."""
     found = language_filters.predict(docs, language_filters.train(docs))
     return without(docs, found.where((F.col("lang_pred") == language_filters.UNKNOWN) |
-                                     (F.col("score") < LEAST_LANGUAGE_SCORE)))
+                                     (F.col("score") == 0)))
 
 
 def keep_one_of_identical(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
