@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 150_000
 
 # a space that ends the text or stands before more white space
 _GLUED = re.compile(r" (?=\s|\Z)")
@@ -111,7 +111,9 @@ class PieceEncoder:
         self.tokenizer.encode_special_tokens = True
         self.lengths = TokenBytes(tokenizer_json).lengths
         self.cached = cached
+        # pieces after a space: those of late, and those used before them
         self.spaced: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _learn(self, pieces: list[str], together: int = 2000) -> None:
         for start in range(0, len(pieces), together):
@@ -130,8 +132,11 @@ class PieceEncoder:
                 parts[k] = self._glued(parts[k])
         firsts = self.tokenizer.encode_batch_fast([p[0] for p in parts], add_special_tokens=False)
         if len(self.spaced) > self.cached:
-            self.spaced = {}
-        self._learn(list(set(chain.from_iterable(p[1:] for p in parts)).difference(self.spaced)))
+            self.older, self.spaced = self.spaced, {}
+        new = set(chain.from_iterable(p[1:] for p in parts)).difference(self.spaced)
+        again = new.intersection(self.older)
+        self.spaced.update((piece, self.older[piece]) for piece in again)
+        self._learn(list(new - again))
         known = self.spaced.__getitem__
         return [array("I", first.ids).tobytes() + b"".join(map(known, p[1:])) for first, p in zip(firsts, parts)]
 

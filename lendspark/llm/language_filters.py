@@ -97,12 +97,13 @@ def train(labelled: DataFrame, size: int = 4, rows_per_language: int = 20_000, l
     usual = (grams.join(F.broadcast(totals), "lang_no").where(F.col("hits") >= least_rate * F.col("total"))
              .select("lang_no", "gram").toPandas())
 
-    masks = np.zeros(1 << bits, np.uint64)
+    masks = np.zeros(1 << bits, np.min_scalar_type((1 << len(languages)) - 1))
+    one = masks.dtype.type(1)
     for k in range(len(languages)):
         own = usual["gram"].to_numpy()[usual["lang_no"].to_numpy() == k].view(np.uint64)
         for slots in _slots(own, hashes, bits):
-            masks[np.unique(slots)] |= np.uint64(1 << k)
-    fill = np.array([np.count_nonzero(masks >> np.uint64(k) & np.uint64(1)) for k in range(len(languages))])
+            masks[np.unique(slots)] |= one << k
+    fill = np.array([np.count_nonzero(masks >> k & one) for k in range(len(languages))])
     return LanguageFilters(languages, masks, (fill / (1 << bits)) ** hashes,
                            languages.index(max(languages, key=counts.get)), size, hashes)
 
@@ -110,11 +111,12 @@ def train(labelled: DataFrame, size: int = 4, rows_per_language: int = 20_000, l
 def _decide(texts: list[str | None], model: LanguageFilters) -> tuple[list[str], list[float]]:
     grams, starts = _grams([t or "" for t in texts], model.size)
     bits = len(model.masks).bit_length() - 1
-    found = np.full(len(grams), ~np.uint64(0))
+    one = model.masks.dtype.type(1)
+    found = np.full(len(grams), ~(one ^ one))
     for slots in _slots(grams, model.hashes, bits):
         found &= model.masks[slots]
     sums = np.concatenate([np.zeros((len(model.languages), 1), np.int64), np.array(
-        [np.cumsum(found >> np.uint64(k) & np.uint64(1), dtype=np.int64) for k in range(len(model.languages))])], 1)
+        [np.cumsum(found >> k & one, dtype=np.int64) for k in range(len(model.languages))])], 1)
     hits = np.diff(sums[:, starts])
     lengths = np.diff(starts)
     rates = model.false_rates[:, None]
