@@ -193,8 +193,8 @@ def _map(path: str, layout: dict[str, tuple[str, int, int]]) -> dict[str, np.nda
     return {name: data[at:at + n * np.dtype(kind).itemsize].view(kind) for name, (kind, at, n) in layout.items()}
 
 
-def score_documents(docs: DataFrame, held_out: Column, frequent_words: int = 1_000_000, trie_words: int = 1024,
-                    trie_grams: int = 1_000_000) -> DataFrame:
+def score_documents(docs: DataFrame, held_out: Column, frequent_words: int = 250_000, trie_words: int = 1024,
+                    trie_grams: int = 250_000) -> DataFrame:
     """Train on the rows that are not held out and score all rows.
 
     Columns: doc_id, held_out, n_tokens (words and one end), n_known (tokens
