@@ -1,20 +1,22 @@
 """Command line for the loads.
 
-    python -m lendspark.cli refresh --source DIR --as-of DAY --daily T --agency T --advisor T
+    python -m lendspark.cli refresh --source DIR [--as-of DAY] --daily T --agency T --advisor T
     python -m lendspark.cli backfill-daily --source DIR --first DAY --last DAY --daily T
     python -m lendspark.cli backfill-portfolio --source DIR --first P --last P --agency T --advisor T
     python -m lendspark.cli resume-daily --source DIR --first DAY --last DAY --daily T --progress F
 
-Every command exits with status 1 when a load fails.
+`refresh` loads today unless told a day.  Every command exits with status 1
+when a load fails.
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import sys
 
 from lendspark.plans import loads
-from lendspark.session import build_session
+from lendspark.session import build_session, checkpoint_root
 from lendspark.sources import Sources
 
 
@@ -27,7 +29,7 @@ def _parser() -> argparse.ArgumentParser:
         c.add_argument("--source", required=True, help="folder with <table>.parquet per source")
         c.add_argument("--audit", default=None, help="audit table folder")
         for a in args:
-            c.add_argument(f"--{a}", required=a != "period")
+            c.add_argument(f"--{a}", required=a not in ("period", "as-of"))
         return c
 
     command("refresh", "daily load, then agency and advisor monthly loads",
@@ -44,27 +46,26 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = build_session()
+    checkpoint_root(spark)
     src = Sources.from_parquet(spark, args.source)
     if args.command == "refresh":
         steps = loads.refresh_all_facts(
             spark, src, {"daily": args.daily, "agency": args.agency, "advisor": args.advisor},
-            args.as_of, args.period, audit_path=args.audit)
+            args.as_of or dt.date.today(), args.period, audit_path=args.audit)
         for step, status, rows in steps:
             print(f"{step}\t{status}\t{rows}")
         return 1 if any(status == "failed" for _, status, _ in steps) else 0
     if args.command == "backfill-daily":
-        _, r = loads.backfill_daily_disbursements(spark, src, args.daily, args.first, args.last,
+        _, results = loads.backfill_daily_disbursements(spark, src, args.daily, args.first, args.last,
                                                   audit_path=args.audit)
-        results = [r]
     elif args.command == "backfill-portfolio":
         _, results = loads.backfill_portfolio_periods(spark, src, args.agency, args.advisor,
                                                       args.first, args.last, audit_path=args.audit)
     else:
-        loads.resume_daily_backfill(spark, src, args.daily, args.progress, args.first, args.last,
-                                    audit_path=args.audit)
-        results = []
+        results = loads.resume_daily_backfill(spark, src, args.daily, args.progress, args.first, args.last,
+                                              audit_path=args.audit)
     for r in results:
-        print(f"{r.target}\t{r.slice_value}\t{r.status}\t{r.row_count}\t{r.amount_total}")
+        print(f"{r.target}\t{r.slice_value}\t{r.status}\t{r.row_count}\t{r.amount_total}\t{r.error or ''}")
     return 1 if any(r.failed for r in results) else 0
 
 

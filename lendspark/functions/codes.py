@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lendspark.policy import DEFAULT_AGENCY_RULES
 from lendspark.schemas import MONEY_SUM
 
-_DIGITS = r"^[0-9]+$"
+_DIGITS = r"^[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:

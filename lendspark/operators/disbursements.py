@@ -34,7 +34,6 @@ from lendspark.functions import (
     strict_agency_number,
     trim_key,
 )
-from lendspark.operators.joins import bounded_broadcast
 from lendspark.operators.roster import roster_daily
 from lendspark.policy import DEFAULT_POLICY, Policy
 from lendspark.sources import Sources, scan_period
@@ -148,10 +147,7 @@ def roster_for(src: Sources, policy: Policy = DEFAULT_POLICY) -> DataFrame:
 
 
 def _roster(src: Sources, policy: Policy) -> DataFrame:
-    key = ("roster_daily", policy)
-    if key not in src.memo:
-        src.memo[key] = bounded_broadcast(roster_daily(src, policy), policy.roster_broadcast_rows)
-    return src.memo[key]
+    return roster_daily(src, policy)
 
 
 def disbursement_detail(src: Sources, as_of: dt.date | str,
@@ -357,7 +353,7 @@ def eligibility_exclusion_summary(src: Sources, as_of: dt.date | str,
     per_key = (day.groupBy(*LOAN_KEY, product_ok.alias("_product_ok"))
                .agg(F.count(F.lit(1)).alias("_rows"), F.sum("amount").alias("_amount")))
     snaps = keyed_balances(scan_period(src.loan_balances, month_of(as_of)), "analyst_id")
-    stages = bounded_broadcast(analyst_stages(src, policy), policy.roster_broadcast_rows)
+    stages = analyst_stages(src, policy)
 
     # stage per snapshot: 1 snapshot exists, +1..+5 for the roster tests
     snap_stage = (snaps.join(stages, "analyst_id", "left")

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendspark.operators import disbursements as disb
-from lendspark.operators.joins import LOCAL_ROWS, bounded_broadcast
 from lendspark.operators import portfolio as pf
 from lendspark.policy import DEFAULT_POLICY, Policy
 from lendspark.schemas import MONEY_SUM
@@ -43,8 +42,7 @@ def approx_distinct_borrowers_by_agency(src: Sources, policy: Policy = DEFAULT_P
 
 
 def weighted_quantiles(values: DataFrame, group_cols: list[str], value_col: str, weight_col: str,
-                       probabilities=QUARTILES, bins: int = 4096, max_passes: int = 8,
-                       max_state_rows: int = 2_000_000) -> DataFrame:
+                       probabilities=QUARTILES, bins: int = 4096) -> DataFrame:
     """Per group and probability p, the smallest value whose cumulative weight reaches p * total.
 
     `values` holds one row per (group, value) with a positive weight.  The
@@ -69,19 +67,11 @@ def weighted_quantiles(values: DataFrame, group_cols: list[str], value_col: str,
                      (F.col("_q._p") * F.col("_total")).alias("_target"),
                      F.lit(0).cast("long").alias("_below")))
     keys = g + ["_qi", "_target", "_below", "_lo", "_hi"]
-    spark = values.sparkSession
-    for _ in range(max_passes):
-        # the state has one row per group and probability: fetch it once (a
-        # checked bound), which both cuts its lineage and tells whether any
-        # range is still open; a larger state stays distributed
-        head = state.limit(LOCAL_ROWS + 1).collect()
-        if len(head) <= LOCAL_ROWS:
-            if all(r["_lo"] >= r["_hi"] for r in head):
-                state = spark.createDataFrame(head, state.schema) if head else state
-                break
-            state = F.broadcast(spark.createDataFrame(head, state.schema))
-        else:
-            state = bounded_broadcast(state, max_state_rows)
+    while True:
+        # one row per group and probability, written so that no pass repeats the earlier ones
+        state = state.checkpoint(eager=True)
+        if state.where(F.col("_lo") < F.col("_hi")).isEmpty():
+            break
         open_ranges = state.where(F.col("_lo") < F.col("_hi"))
         j = v.join(open_ranges, g).where(F.col("_v").between(F.col("_lo"), F.col("_hi")))
         width = F.col("_hi") - F.col("_lo")

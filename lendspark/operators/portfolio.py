@@ -21,7 +21,6 @@ from lendspark.operators.disbursements import (
     keyed_loans,
     _reason,
 )
-from lendspark.operators.joins import bounded_broadcast
 from lendspark.operators.roster import roster_portfolio
 from lendspark.policy import DEFAULT_POLICY, Policy
 from lendspark.schemas import MONEY_SUM, RATIO
@@ -50,10 +49,7 @@ def _positive(balances: DataFrame, period: str | None, first: str | None = None,
 
 
 def _roster(src: Sources, policy: Policy) -> DataFrame:
-    key = ("roster_portfolio", policy)
-    if key not in src.memo:
-        src.memo[key] = bounded_broadcast(roster_portfolio(src, policy), policy.roster_broadcast_rows)
-    return src.memo[key]
+    return roster_portfolio(src, policy)
 
 
 def portfolio_detail(src: Sources, period: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -202,8 +198,7 @@ def portfolio_exclusion_summary(src: Sources, period: str,
     positive = F.coalesce(F.col("balance") > 0, F.lit(False))
     per_analyst = (b.groupBy("analyst_id", positive.alias("_pos"))
                    .agg(F.count(F.lit(1)).alias("_rows"), F.sum("balance").alias("_bal")))
-    stages = bounded_broadcast(analyst_stages(src, policy, with_staff=True),
-                               policy.roster_broadcast_rows)
+    stages = analyst_stages(src, policy, with_staff=True)
     j = per_analyst.join(stages, "analyst_id", "left")
     stage = F.when(~F.col("_pos"), 0).otherwise(F.coalesce(F.col("stage"), F.lit(0)) + 1)
     return (j.groupBy(_reason(stage, PORTFOLIO_REASONS).alias("reason"))

@@ -102,7 +102,7 @@ def loan_rejection_reason() -> Column:
 def balance_rejection_reason() -> Column:
     """First failed snapshot check, NULL for a valid row."""
     p = F.col("period")
-    good_period = p.rlike(r"^[0-9]{6}$") & F.substring(p, 5, 2).between("01", "12")
+    good_period = p.rlike(r"^[0-9]{6}\z") & F.substring(p, 5, 2).between("01", "12")
     return _first_failure([
         ("null_key", F.col("account_id").isNull() | F.col("granted_at").isNull()
          | F.col("note_id").isNull() | p.isNull()),

@@ -5,25 +5,16 @@ own names, what the matching DataFrame report returns with its default
 parameters.  The shared pieces below are the same rules in plain SQL.
 """
 
+from lendspark.policy import DEFAULT_AGENCY_RULES
+
 # norm(x): trailing spaces removed, upper case
 LOGIN = "upper(rtrim(a.user_id))"
 HOME = "upper(rtrim(a.agency_code))"
 
-# Reporting agency from home agency and login suffix.
-RESOLVED_AGENCY = f"""
-CASE
-  WHEN {HOME} = '98' THEN
-    CASE WHEN {LOGIN} LIKE '%10' THEN '10'
-         WHEN {LOGIN} LIKE '%11' THEN '11'
-         WHEN {LOGIN} LIKE '%12' THEN '12'
-         WHEN {LOGIN} LIKE '%13' THEN '13'
-         WHEN {LOGIN} LIKE '%6' THEN '06'
-         WHEN {LOGIN} LIKE '%7' THEN '07'
-         ELSE '98' END
-  WHEN {HOME} = '01' THEN
-    CASE WHEN {LOGIN} LIKE '%9' THEN '09' ELSE '01' END
-  ELSE {HOME}
-END"""
+# Reporting agency: the first of the policy's rules that fits, else the home agency.
+RESOLVED_AGENCY = "CASE " + " ".join(
+    f"WHEN {HOME} = '{home}' AND {LOGIN} LIKE '%{suffix}' THEN '{agency}'"
+    for home, suffix, agency in DEFAULT_AGENCY_RULES) + f" ELSE {HOME} END"
 
 EXCLUDED_LOGINS = "('RECOVERYPOOL', 'LEGALDESK7', 'TRANSFERS6')"
 

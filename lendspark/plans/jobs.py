@@ -43,8 +43,8 @@ def sync_daily_disbursements(spark: SparkSession, source_dir: str, as_of=DEFAULT
                              policy: Policy = DEFAULT_POLICY) -> DataFrame:
     run = run_folder(spark, "sync_daily")
     target = target or f"{run}/daily"
-    loads.sync_daily_disbursements(spark, load(spark, source_dir), target, as_of, policy,
-                                   audit_path or f"{run}/audit")
+    loads.require_loaded(loads.sync_daily_disbursements(
+        spark, load(spark, source_dir), target, as_of, policy, audit_path or f"{run}/audit"))
     return read_table(spark, target, DAILY_FACT)
 
 
@@ -53,8 +53,8 @@ def sync_agency_portfolio(spark: SparkSession, source_dir: str, period: str = DE
                           policy: Policy = DEFAULT_POLICY) -> DataFrame:
     run = run_folder(spark, "sync_agency")
     target = target or f"{run}/agency"
-    loads.sync_agency_portfolio(spark, load(spark, source_dir), target, period, policy,
-                                audit_path or f"{run}/audit")
+    loads.require_loaded(loads.sync_agency_portfolio(
+        spark, load(spark, source_dir), target, period, policy, audit_path or f"{run}/audit"))
     return read_table(spark, target, AGENCY_PORTFOLIO_FACT)
 
 
@@ -63,8 +63,8 @@ def sync_advisor_portfolio(spark: SparkSession, source_dir: str, period: str = D
                            policy: Policy = DEFAULT_POLICY) -> DataFrame:
     run = run_folder(spark, "sync_advisor")
     target = target or f"{run}/advisor"
-    loads.sync_advisor_portfolio(spark, load(spark, source_dir), target, period, policy,
-                                 audit_path or f"{run}/audit")
+    loads.require_loaded(loads.sync_advisor_portfolio(
+        spark, load(spark, source_dir), target, period, policy, audit_path or f"{run}/audit"))
     return read_table(spark, target, ADVISOR_PORTFOLIO_FACT)
 
 
@@ -85,9 +85,9 @@ def append_load_audit(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
     run = run_folder(spark, "audit")
     audit_path = audit_path or f"{run}/audit"
     src = load(spark, source_dir)
-    loads.sync_daily_disbursements(spark, src, f"{run}/daily", as_of, policy, audit_path)
-    loads.sync_agency_portfolio(spark, src, f"{run}/agency", period, policy, audit_path)
-    loads.sync_advisor_portfolio(spark, src, f"{run}/advisor", period, policy, audit_path)
+    loads.require_loaded(loads.sync_daily_disbursements(spark, src, f"{run}/daily", as_of, policy, audit_path))
+    loads.require_loaded(loads.sync_agency_portfolio(spark, src, f"{run}/agency", period, policy, audit_path))
+    loads.require_loaded(loads.sync_advisor_portfolio(spark, src, f"{run}/advisor", period, policy, audit_path))
     return read_table(spark, audit_path, LOAD_AUDIT)
 
 

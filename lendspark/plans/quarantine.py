@@ -1,13 +1,15 @@
 """Splitting raw rows into a clean table and a quarantine table, in one pass.
 
 Each row gets the first failed check as its reason (NULL when valid) and the
-rows are written once, partitioned by outcome: `<out>/outcome=clean` holds
-the valid rows and `<out>/outcome=quarantine` the others with their reason,
+rows are written once, partitioned by outcome: `outcome=clean` holds
+the valid rows and `outcome=quarantine` the others with their reason,
 so every input row lands in exactly one of the two tables.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,12 +23,16 @@ from lendspark.operators.quality import (
 
 
 def split_rows(df: DataFrame, columns: list[str], reason: Column, out: str) -> tuple[str, str]:
-    """Write valid and rejected rows of `df` under `out`; return (clean, quarantine) paths."""
+    """Write valid and rejected rows of `df` under `out`; return (clean, quarantine) paths.
+
+    Each run has a folder of its own, so no row of an earlier run stands in
+    either part.
+    """
+    out = f"{out}/{uuid.uuid4().hex}"
     tagged = df.select(*columns, reason.alias("reason"))
     outcome = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
     (tagged.withColumn("outcome", outcome)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("outcome").parquet(out))
+     .write.partitionBy("outcome").parquet(out))
     return f"{out}/outcome=clean", f"{out}/outcome=quarantine"
 
 

@@ -43,9 +43,6 @@ class Policy:
     credit_group: str = "CREDITOS"
     arrears9_target: Decimal = Decimal("0.1000")
     arrears31_target: Decimal = Decimal("0.0200")
-    # Largest advisor roster (rows) that is broadcast to the fact tables;
-    # a larger roster is joined with a shuffle instead.
-    roster_broadcast_rows: int = 2_000_000
 
 
 DEFAULT_POLICY = Policy()

@@ -68,36 +68,9 @@ def conform(df: DataFrame, declared: T.StructType, optional: T.StructType | None
     return df.select(*cols)
 
 
-# Stored schema of single source files, keyed by path and checked against the
-# file's length and modification time, so a driver that reads the same
-# unchanged file again (a refresh loop, a resumable backfill, a stream)
-# skips the footer read.  Folders are always inferred afresh.
-_FILE_SCHEMAS: dict[str, tuple[tuple[int, int], T.StructType]] = {}
-
-
-def _file_stamp(spark: SparkSession, path: str) -> tuple[int, int] | None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    try:
-        st = fs.getFileStatus(p)
-    except Exception:
-        return None
-    if st.isDirectory():
-        return None
-    return int(st.getLen()), int(st.getModificationTime())
-
-
 def read_declared(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one source table and conform it to its declared schema."""
-    stamp = _file_stamp(spark, path) if fmt == "parquet" else None
-    cached = _FILE_SCHEMAS.get(path)
-    if stamp is not None and cached is not None and cached[0] == stamp:
-        raw = spark.read.format(fmt).schema(cached[1]).load(path)
-    else:
-        raw = spark.read.format(fmt).load(path)
-        if stamp is not None:
-            _FILE_SCHEMAS[path] = (stamp, raw.schema)
+    raw = spark.read.format(fmt).load(path)
     return conform(raw, SOURCE_SCHEMAS[name], OPTIONAL_COLUMNS.get(name), name)
 
 
@@ -115,25 +88,17 @@ def register_views(sources: "Sources") -> None:
         getattr(sources, name).createOrReplaceTempView(name)
 
 
-# Sources over unchanged single files, reused within a session so that their
-# memoised roster is measured once (keyed by session and paths, checked
-# against each file's length and modification time).
-_REUSABLE: dict = {}
-
-
 class Sources:
     """The six source tables as DataFrames, read on first use.
 
     Reading a table conforms it to its declared schema, so a missing declared
-    column fails before any job runs.  Small derived frames (the checked
-    advisor roster) are memoised per instance, so one report run checks and
-    materialises them once.
+    column fails before any job runs.  `refreshed` reads the tables anew.
     """
 
     def __init__(self, loaders: dict, frames: dict | None = None):
         self._loaders = loaders
-        self._frames = dict(frames or {})
-        self.memo: dict = {}
+        self._given = dict(frames or {})
+        self._frames = dict(self._given)
 
     def _get(self, name: str) -> DataFrame:
         if name not in self._frames:
@@ -163,25 +128,16 @@ class Sources:
         `locations` overrides single tables, e.g. to point `loans` at a
         cleaned or canonical copy.  With `prefetch` the six schemas are read
         concurrently up front (footer reads dominate the cost of a small
-        report); otherwise each table is read on first use.  When every table
-        is a single file, unchanged since the last call in this session, the
-        same Sources (with its memoised roster) is returned.
+        report); otherwise each table is read on first use.
         """
         locations = locations or {}
         paths = {name: locations.get(name, f"{base_dir.rstrip('/')}/{name}.parquet")
                  for name in SOURCE_SCHEMAS}
-        stamps = tuple(_file_stamp(spark, paths[n]) for n in SOURCE_SCHEMAS)
-        key = (id(spark), spark.sparkContext.applicationId, tuple(paths[n] for n in SOURCE_SCHEMAS))
-        reusable = all(st is not None for st in stamps)
-        if reusable and key in _REUSABLE and _REUSABLE[key][0] == stamps:
-            return _REUSABLE[key][1]
 
         def loader(name):
             return lambda: read_declared(spark, paths[name], name)
 
         src = cls({name: loader(name) for name in SOURCE_SCHEMAS})
-        if reusable:
-            _REUSABLE[key] = (stamps, src)
         if prefetch:
             with ThreadPoolExecutor(len(SOURCE_SCHEMAS)) as pool:
                 frames = dict(zip(SOURCE_SCHEMAS, pool.map(lambda n: src._loaders[n](),
@@ -201,9 +157,11 @@ class Sources:
         return cls({n: loader(n) for n in SOURCE_SCHEMAS})
 
     def replace(self, **frames: DataFrame) -> "Sources":
-        """The same sources with some tables replaced (dimension memos are kept
-        only when no dimension table changes)."""
-        out = Sources(self._loaders, {**self._frames, **frames})
-        if not set(frames) & {"analysts", "users", "user_groups", "staff"}:
-            out.memo = self.memo
+        """The same sources with some tables replaced."""
+        out = Sources(self._loaders, {**self._given, **frames})
+        out._frames = {**self._frames, **frames}
         return out
+
+    def refreshed(self) -> "Sources":
+        """The same sources with the files and rows that they have now."""
+        return Sources(self._loaders, self._given)

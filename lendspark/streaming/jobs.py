@@ -105,7 +105,7 @@ def daily_disbursements_stream(spark: SparkSession, src: Sources, arrivals: str,
             return
         landed = (spark.read.schema(LANDED_LOANS).parquet(landing)
                   .where(F.col("business_date").isin(days)))
-        rows = disb.daily_by_agency_code(src.replace(loans=landed), min(days), max(days), policy)
+        rows = disb.daily_by_agency_code(src.refreshed().replace(loans=landed), min(days), max(days), policy)
         rows = rows.where(F.col("business_date").isin(days))
         bad = F.max((F.col("agency_id").isNull() | ~is_digits("agency_id")).cast("int")).over(
             Window.partitionBy("business_date"))
@@ -151,7 +151,7 @@ def portfolio_refresh_stream(spark: SparkSession, src: Sources, arrivals: str, l
             return
         landed = (spark.read.schema(LANDED_SNAPSHOTS).parquet(landing)
                   .where(F.col("period").isin(periods)))
-        rows = pf.agency_portfolio_history(src.replace(loan_balances=landed), policy)
+        rows = pf.agency_portfolio_history(src.refreshed().replace(loan_balances=landed), policy)
         _replace(rows.select(*AGENCY_PORTFOLIO_FACT.fieldNames()), target, "period")
 
     return _start(read_arrivals(spark, arrivals, BALANCES_FULL, max_files), process, checkpoint,

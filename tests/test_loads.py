@@ -115,12 +115,13 @@ def test_backfill_fails_bad_days_alone(spark):
     from tests import fixtures as fx
     advisors = [(a[0], a[1], None if a[0] == 5 else a[2], *a[3:]) for a in ADVISORS]
     src = build(spark, advisors=advisors, loans=LOANS + extra, balances=fx.BALANCES + balances_extra)
-    returned, result = loads.backfill_daily_disbursements(spark, src, target, "2026-07-07",
+    returned, results = loads.backfill_daily_disbursements(spark, src, target, "2026-07-07",
                                                           "2026-07-10", POLICY)
     written = read_table(spark, target, DAILY_FACT)
     # 2026-07-08 and 2026-07-09 have a NULL agency and are not written; 2026-07-07 is
     assert {r.business_date for r in written.collect()} == {dt.date(2026, 7, 7)}
-    assert result.status == "loaded" and result.row_count == 1
+    assert [(r.slice_value, r.status, r.row_count) for r in results] == [
+        ("2026-07-07/2026-07-10", "loaded", 1), ("2026-07-08", "failed", 0), ("2026-07-09", "failed", 0)]
     assert returned.where(F.col("agency_id").isNull()).count() == 2
 
 
@@ -133,7 +134,7 @@ def test_resume_equals_one_pass_backfill(spark):
     loads.resume_daily_backfill(spark, src, f"{run}/daily", f"{run}/progress", first, last, POLICY,
                                 max_days=1)
     n = loads.resume_daily_backfill(spark, src, f"{run}/daily", f"{run}/progress", first, last, POLICY)
-    assert n == 2
+    assert len(n) == 2
     resumed = rows(read_table(spark, f"{run}/daily", DAILY_FACT), *DAILY_COLS)
     loads.backfill_daily_disbursements(spark, src, f"{run}/one", first, last, POLICY)
     assert resumed == rows(read_table(spark, f"{run}/one", DAILY_FACT), *DAILY_COLS)
@@ -219,3 +220,17 @@ def test_jdbc_slice_replacement_is_transactional(spark):
     with pytest.raises(Exception):
         replace_slice(spark, too_long, target, "period", "202607")
     assert table() == before
+
+
+def test_resume_retries_a_failed_day(spark):
+    run = run_folder(spark, "t_retry")
+    broken = build(spark, advisors=[(a[0], a[1], None, *a[3:]) for a in ADVISORS])
+    args = (f"{run}/daily", f"{run}/progress", "2026-07-08", "2026-07-08", POLICY)
+    assert [r.status for r in loads.resume_daily_backfill(spark, broken, *args)] == ["failed"]
+    assert [r.status for r in loads.resume_daily_backfill(spark, build(spark), *args)] == ["loaded"]
+    assert loads.resume_daily_backfill(spark, build(spark), *args) == []
+
+
+def test_a_failed_load_raises(spark):
+    with pytest.raises(loads.LoadFailed, match="2026-07-08"):
+        loads.require_loaded(loads.LoadResult("daily", "2026-07-08", "failed", error="no agency"))
