@@ -104,7 +104,8 @@ def _discover(texts: DataFrame, found: DataFrame, rounds: int, least_support: in
     leading = edges.groupBy("before").agg(F.countDistinct("word").alias("support"))
     leading = leading.where(F.col("support") >= least_support).select("before")
     words = texts.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("before"))
-    totals = words.join(leading, "before").groupBy("before").agg(F.count("*").alias("total"))
+    # counted before the join: each word then moves once per task, not once per occurrence
+    totals = words.groupBy("before").agg(F.count("*").alias("total")).join(leading, "before")
     graph = stage(edges.join(totals, "before"), "identifier-graph")
 
     sure = graph.where("seed is not null").select("word", F.col("seed").alias("kind_no"), F.lit(1.0).alias("sure"))
