@@ -105,7 +105,12 @@ def daily_disbursements_stream(spark: SparkSession, src: Sources, arrivals: str,
             return
         landed = (spark.read.schema(LANDED_LOANS).parquet(landing)
                   .where(F.col("business_date").isin(days)))
-        rows = disb.daily_by_agency_code(src.refreshed().replace(loans=landed), min(days), max(days), policy)
+        current = src.refreshed()
+        # one late loan must not bring in every month between it and the newest
+        months = sorted({f"{day:%Y%m}" for day in days})
+        snapshots = current.loan_balances.where(F.col("period").isin(months))
+        rows = disb.daily_by_agency_code(current.replace(loans=landed, loan_balances=snapshots),
+                                         min(days), max(days), policy)
         rows = rows.where(F.col("business_date").isin(days))
         bad = F.max((F.col("agency_id").isNull() | ~is_digits("agency_id")).cast("int")).over(
             Window.partitionBy("business_date"))
