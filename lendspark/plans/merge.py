@@ -104,11 +104,11 @@ def merge_batch(spark: SparkSession, batch: DataFrame, target: str, spec: MergeS
 
 
 def write_canonical(spark: SparkSession, rows: DataFrame, target: str, spec: MergeSpec) -> None:
-    """Build the canonical table from all deliveries in one pass (replacing touched partitions)."""
+    """Build the canonical table from all deliveries in one pass, in place of the whole old table."""
     new = spec.prepare(rows)
     winners = canonical.latest_per_key(new, spec.key, spec.preference(), spec.values)
     (winners.select(*spec.schema.fieldNames())
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy(spec.partition).parquet(target))
 
 

@@ -10,7 +10,7 @@ months) the batch touched, over everything landed so far, and those slices
 are replaced in the target.  Recomputing instead of keeping running sums
 picks up late and repeated rows and any change of the roster, exactly as a
 batch rerun would; a slice whose result has a NULL or non-numeric agency is
-not written.
+not written, and what an earlier batch wrote of it is taken out.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from lendspark.functions.codes import strict_agency_number
 from lendspark.operators import disbursements as disb
 from lendspark.operators import portfolio as pf
 from lendspark.plans import merge
+from lendspark.plans.sinks import path_exists
 from lendspark.policy import DEFAULT_POLICY, Policy
 from lendspark.schemas import AGENCY_PORTFOLIO_FACT, BALANCES_FULL, LOANS_FULL
 from lendspark.sources import Sources
@@ -62,9 +63,19 @@ def _touched(batch: DataFrame, col: str) -> list:
     return [r[0] for r in batch.select(col).distinct().collect() if r[0] is not None]
 
 
-def _replace(df: DataFrame, target: str, slice_col: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(slice_col).parquet(target))
+def _replace(df: DataFrame, target: str, slice_col: str, touched: list) -> None:
+    """Replace the touched slices of `target`; one without a row in `df` ends up empty."""
+    df = df.persist()
+    try:
+        filled = _touched(df, slice_col)
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(slice_col).parquet(target))
+        for value in touched:
+            folder = f"{target}/{slice_col}={value}"
+            if value not in filled and path_exists(df.sparkSession, folder):
+                df.drop(slice_col).limit(0).write.mode("overwrite").parquet(folder)
+    finally:
+        df.unpersist()
 
 
 def loan_landing_stream(spark: SparkSession, arrivals: str, landing: str, checkpoint: str,
@@ -117,7 +128,7 @@ def daily_disbursements_stream(spark: SparkSession, src: Sources, arrivals: str,
         good = (rows.withColumn("_bad", bad).where(F.col("_bad") == 0)
                 .select("business_date", "period", strict_agency_number("agency_id").alias("agency_id"),
                         "loan_count", "loan_amount"))
-        _replace(good, target, "business_date")
+        _replace(good, target, "business_date", days)
 
     return _start(read_arrivals(spark, arrivals, LOANS_FULL, max_files), process, checkpoint,
                   available_now, interval)
@@ -157,7 +168,7 @@ def portfolio_refresh_stream(spark: SparkSession, src: Sources, arrivals: str, l
         landed = (spark.read.schema(LANDED_SNAPSHOTS).parquet(landing)
                   .where(F.col("period").isin(periods)))
         rows = pf.agency_portfolio_history(src.refreshed().replace(loan_balances=landed), policy)
-        _replace(rows.select(*AGENCY_PORTFOLIO_FACT.fieldNames()), target, "period")
+        _replace(rows.select(*AGENCY_PORTFOLIO_FACT.fieldNames()), target, "period", periods)
 
     return _start(read_arrivals(spark, arrivals, BALANCES_FULL, max_files), process, checkpoint,
                   available_now, interval)

@@ -13,7 +13,7 @@ from lendspark.schemas import AGENCY_PORTFOLIO_FACT, BALANCES_FULL, DAILY_FACT,
 from lendspark.session import run_folder
 from lendspark.streaming import jobs as streams
 from tests import oracle
-from tests.fixtures import POLICY, build
+from tests.fixtures import ADVISORS, POLICY, build
 
 
 def _arrivals(src, spark):
@@ -85,3 +85,31 @@ def test_portfolio_stream_matches_history(spark):
     start().awaitTermination()
     got = read_table(spark, f"{run}/agency", AGENCY_PORTFOLIO_FACT)
     assert oracle.rows_of_spark(got) == oracle.rows_of_spark(pf.agency_portfolio_history(src, POLICY))
+
+
+def test_daily_stream_takes_out_a_day_that_turns_invalid(spark):
+    run = run_folder(spark, "t_stream_invalid")
+    # made-up assignment without an agency, whose loan arrives after the others of its day
+    advisors = [(a[0], a[1], None if a[0] == 5 else a[2], *a[3:]) for a in ADVISORS]
+    src = build(spark, advisors=advisors)
+    arrivals = _arrivals(src, spark)
+    late = (F.col("note_id") == "7")
+
+    def deliver(rows):
+        rows.coalesce(1).write.mode("append").parquet(f"{run}/arrivals")
+        streams.daily_disbursements_stream(spark, src, f"{run}/arrivals", f"{run}/landing", f"{run}/daily",
+                                           f"{run}/cp", POLICY).awaitTermination()
+        return {str(r.business_date) for r in read_table(spark, f"{run}/daily", DAILY_FACT).collect()}
+
+    assert deliver(arrivals.where(~late)) == {"2026-07-07", "2026-07-08"}
+    assert deliver(arrivals.where(late)) == {"2026-07-07"}
+
+
+def test_rebuilt_canonical_table_drops_months_that_left_the_extract(spark):
+    target = f"{run_folder(spark, 't_rebuild')}/loans"
+    loans = _arrivals(build(spark), spark)
+    # a made-up loan of an earlier month, absent from the second extract
+    earlier = loans.where("note_id = '1'").withColumn("granted_at", F.col("granted_at") - F.expr("INTERVAL 90 DAYS"))
+    merge.write_canonical(spark, loans.unionByName(earlier), target, merge.LOANS_SPEC)
+    merge.write_canonical(spark, loans.where("note_id = '2'"), target, merge.LOANS_SPEC)
+    assert [r.note_id for r in merge.read_canonical(spark, target, merge.LOANS_SPEC).collect()] == ["2"]
