@@ -164,16 +164,24 @@ def _may_match(percent: int, a: str = "", b: str = "other_") -> Column:
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs `a`, `b` of texts that are similar, by their whole sets."""
+    """The pairs `a`, `b` of texts that are similar, by their whole sets.
+
+    Most texts stand on one side of their pairs only, so each join moves the
+    sets of its side alone.
+    """
     pairs = stage(pairs, "pairs")
-    wanted = few(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    sides = (pairs.select(F.col("a").alias("doc_id"), F.lit(True).alias("is_a"), F.lit(False).alias("is_b"))
+             .unionByName(pairs.select(F.col("b").alias("doc_id"), F.lit(False).alias("is_a"),
+                                       F.lit(True).alias("is_b"))))
+    wanted = few(sides.groupBy("doc_id").agg(F.max("is_a").alias("is_a"), F.max("is_b").alias("is_b")))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in text_slices(batch, "text"):
                 sets = [s.view(np.int64) for s in shingle_sets(data, offsets, width)]
-                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))],
-                                                 ["doc_id", "shingles"])
+                yield pa.RecordBatch.from_arrays(
+                    [*(rows.column(c) for c in ("doc_id", "is_a", "is_b")), pa.array(sets, pa.list_(pa.int64()))],
+                    ["doc_id", "is_a", "is_b", "shingles"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -187,9 +195,10 @@ def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
                 yield part.select(["a", "b"]).filter(pa.array(similar))
 
     sets = stage(docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id")
-                 .mapInArrow(build, "doc_id bigint, shingles array<bigint>"), "shingle-sets")
-    return stage(pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
-                 .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
+                 .mapInArrow(build, "doc_id bigint, is_a boolean, is_b boolean, shingles array<bigint>"),
+                 "shingle-sets")
+    return stage(pairs.join(sets.where("is_a").select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
+                 .join(sets.where("is_b").select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
                  .select("a", "b", "x", "y").mapInArrow(compare, "a bigint, b bigint"), "similar-pairs")
 
 
@@ -207,8 +216,8 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     nodes = sets.join(classes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     keys = _keys(nodes, _boundary(sets), percent)
 
-    shared = stage(keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-                   .where("low < high").select("key"), "shared-keys")
+    # a set has each of its keys once
+    shared = stage(keys.groupBy("key").agg(F.count("*").alias("sets")).where("sets > 1").select("key"), "shared-keys")
     met = stage(keys.join(few(shared), "key"), "met-keys")
     central = met.groupBy("key").agg(F.max(F.struct(
         "common", (-F.col("node")).alias("order"), "size", "seen")).alias("central"))
