@@ -394,3 +394,24 @@ def month_to_date_disbursements(src: Sources, policy: Policy = DEFAULT_POLICY) -
         "business_date", "period", "agency_id", "loan_count", "loan_amount",
         F.sum("loan_count").over(w).cast("bigint").alias("mtd_loan_count"),
         F.sum("loan_amount").over(w).cast("decimal(28,2)").alias("mtd_loan_amount"))
+
+
+def agency_advisor_productivity(src: Sources, period: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Advisors per agency, how many of them granted loans in `period`, and the production of each."""
+    first = dt.date(int(period[:4]), int(period[4:]), 1)
+    last = (first + dt.timedelta(days=32)).replace(day=1) - dt.timedelta(days=1)
+    staffed = (_roster(src, policy).select("agency_id", "advisor_id").distinct()
+               .groupBy("agency_id").agg(F.count(F.lit(1)).alias("advisor_count")))
+    produced = (production_totals(src, ["advisor_id", "agency_id"], policy, first, last)
+                .groupBy(F.col("agency_id").alias("_agency"))
+                .agg(F.count(F.lit(1)).alias("_producing"), F.sum("loan_count").alias("_count"),
+                     F.sum("loan_amount").alias("_amount")))
+    j = staffed.join(produced, F.col("agency_id").eqNullSafe(F.col("_agency")), "left")
+    return j.select(
+        F.lit(period).alias("period"), "agency_id", "advisor_count",
+        F.coalesce("_producing", F.lit(0)).cast("bigint").alias("producing_advisors"),
+        F.coalesce("_count", F.lit(0)).cast("bigint").alias("loan_count"),
+        F.coalesce("_amount", F.lit(0)).cast("decimal(28,2)").alias("loan_amount"),
+    ).withColumns({
+        "loans_per_advisor": F.col("loan_count") / F.col("advisor_count"),
+        "amount_per_advisor": F.col("loan_amount").cast("double") / F.col("advisor_count")})

@@ -220,3 +220,15 @@ SELECT period, agency_id,
        min(a) FILTER (WHERE cw >= 0.9 * tot) AS p90
 FROM cum GROUP BY period, agency_id
 """
+
+AGENCY_ADVISOR_PRODUCTIVITY_SQL = f"""
+WITH {HISTORY_DETAIL_CTE},
+staffed AS (SELECT agency_id, count(DISTINCT advisor_id) AS advisor_count FROM roster_daily GROUP BY agency_id),
+produced AS (SELECT agency_id, count(DISTINCT advisor_id) AS producing, count(*) AS n, {AMOUNT_SUM} AS a
+             FROM history WHERE period = {AS_OF_PERIOD} GROUP BY agency_id)
+SELECT {AS_OF_PERIOD} AS period, s.agency_id, advisor_count, coalesce(producing, 0) AS producing_advisors,
+       coalesce(n, 0) AS loan_count, coalesce(a, 0)::DECIMAL(28,2) AS loan_amount,
+       coalesce(n, 0)::DOUBLE / advisor_count AS loans_per_advisor,
+       coalesce(a, 0)::DOUBLE / advisor_count AS amount_per_advisor
+FROM staffed s LEFT JOIN produced p ON p.agency_id IS NOT DISTINCT FROM s.agency_id
+"""

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from lendspark.operators import (
+    arrears,
     canonical,
     disbursements as disb,
     estimates,
@@ -20,7 +21,9 @@ from lendspark.operators import (
     roster,
 )
 from lendspark.policy import DEFAULT_POLICY, Policy
+from lendspark.schemas import LOAN_ARREARS
 from lendspark.sources import Sources
+from lendspark.sources.tables import conform
 
 DEFAULT_AS_OF = dt.date(2026, 7, 8)
 DEFAULT_PERIOD = "202607"
@@ -271,3 +274,23 @@ def advisor_portfolio_share(spark, source_dir, policy: Policy = DEFAULT_POLICY)
     src = load(spark, source_dir)
     return pf.advisor_portfolio_share(pf.advisor_portfolio_history(src, policy),
                                       pf.agency_portfolio_history(src, policy))
+
+
+def agency_advisor_productivity(spark, source_dir, period: str = DEFAULT_PERIOD,
+                                policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    return disb.agency_advisor_productivity(load(spark, source_dir), period, policy)
+
+
+# --- arrears --------------------------------------------------------------------
+
+def _arrears(spark, source_dir) -> DataFrame:
+    return conform(spark.read.parquet(f"{source_dir.rstrip('/')}/loan_arrears.parquet"), LOAN_ARREARS,
+                   name="loan_arrears")
+
+
+def agency_arrears_rates(spark, source_dir, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    return arrears.agency_arrears_rates(load(spark, source_dir), _arrears(spark, source_dir), policy)
+
+
+def arrears_roll_rates(spark, source_dir, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    return arrears.arrears_roll_rates(load(spark, source_dir), _arrears(spark, source_dir), policy)

@@ -44,6 +44,15 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
     ]),
 }
 
+LOAN_ARREARS = T.StructType([
+    T.StructField("account_id", T.StringType()),
+    T.StructField("granted_at", T.TimestampNTZType()),
+    T.StructField("note_id", T.StringType()),
+    T.StructField("period", T.StringType()),
+    T.StructField("days_past_due", T.IntegerType()),
+    T.StructField("loaded_at", T.TimestampNTZType()),
+])
+
 # Columns read when present but not required by the reports.
 OPTIONAL_COLUMNS: dict[str, T.StructType] = {
     "loans": T.StructType([

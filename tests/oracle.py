@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("loans", "loan_balances", "analysts", "users", "user_groups", "staff")
+TABLES = ("loans", "loan_balances", "analysts", "users", "user_groups", "staff", "loan_arrears")
 
 
 def data_dir(scale: str) -> str:

@@ -2,6 +2,7 @@
 
 import pytest
 
+from lendspark.operators import arrears_sql as asql
 from lendspark.operators import disbursements_sql as dsql
 from lendspark.operators import portfolio_sql as psql
 from lendspark.operators import quality_sql as qsql
@@ -84,6 +85,10 @@ CASES = {
     "refresh_all_facts": (jobs.refresh_all_facts, psql.REFRESH_ALL_FACTS_SQL),
     "approx_loan_amount_quantiles": (reports.approx_loan_amount_quantiles,
                                      dsql.APPROX_LOAN_AMOUNT_QUANTILES_SQL),
+    "agency_arrears_rates": (reports.agency_arrears_rates, asql.AGENCY_ARREARS_RATES_SQL),
+    "arrears_roll_rates": (reports.arrears_roll_rates, asql.ARREARS_ROLL_RATES_SQL),
+    "agency_advisor_productivity": (reports.agency_advisor_productivity,
+                                    dsql.AGENCY_ADVISOR_PRODUCTIVITY_SQL),
     "validate_source_schemas": (reports.validate_source_schemas, qsql.VALIDATE_SOURCE_SCHEMAS_SQL),
 }
 
@@ -98,7 +103,8 @@ ODD = ["daily_disbursements", "agency_portfolio", "advisor_portfolio", "disburse
        "backfill_daily_disbursements", "export_portfolio_jdbc", "refresh_all_facts",
        "approx_distinct_borrowers_by_agency", "month_to_date_disbursements",
        "latest_loans", "latest_loans_per_account", "balances_without_loan", "loans_without_balance",
-       "approx_loan_amount_quantiles"]
+       "approx_loan_amount_quantiles", "agency_arrears_rates", "arrears_roll_rates",
+       "agency_advisor_productivity"]
 
 
 def _check(spark, name, source_dir):
