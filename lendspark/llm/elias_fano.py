@@ -28,6 +28,13 @@ class EliasFano:
         zeros = np.cumsum(64 - np.bitwise_count(words).astype(np.int64)) - (64 - np.bitwise_count(words))
         return cls(bits, (values & ((1 << bits) - 1)).astype(np.uint16), words, zeros.astype(np.int64))
 
+    @staticmethod
+    def decoded(low_bits: int, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """All numbers of a sequence, from its low bits and its bit string of high parts."""
+        marks = np.unpackbits(high.astype(np.uint64).view(np.uint8), bitorder="little")
+        ones = np.flatnonzero(marks)
+        return (ones - np.arange(len(ones))) << low_bits | low.astype(np.int64)
+
     def _before_zero(self, n: np.ndarray) -> np.ndarray:
         """How many numbers stand before the zero of index n."""
         word = np.searchsorted(self.zeros, n, "right") - 1

@@ -1,37 +1,39 @@
 """An n-gram language model of a corpus, and the scores of its texts.
 
-Word counts are exact and cover the whole training part.  Frequent words are
-broadcast with their counts; the others are looked up by a join.  Pairs and
-triples of the most frequent words form a trie: each level is an Elias-Fano
-sequence of `place of the context * width + word`, with quantised
-probabilities beside it, in one file that all workers of a machine map into
-memory.
-
-P(w | u v) is by interpolated absolute discounting over the kept n-grams, so
-the probabilities of all words after a context add up to one.  Single words
-have P(w) = (c + 1) / (N + V + 1).
+The model counts every word, pair and triple of the training texts.  Texts are
+gathered in blocks.  Each block's n-grams form tries, one for each shard of the
+contexts: a level is an Elias-Fano sequence of `place of the context * width +
+word`.  A shard's task merges the tries that all blocks sent to it and answers
+each block with the counts in the whole corpus, in the order of the block's own
+trie, so no machine ever holds the whole model.
+
+P(w | u v) is by interpolated absolute discounting over all n-grams, so the
+probabilities of all words after a context add up to one.  Single words have
+P(w) = (c + 1) / (N + V + 1).
 """
 
 from __future__ import annotations
 
-import os
-import tempfile
-import uuid
+import io
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, functions as F
 
 from lendspark.llm.elias_fano import EliasFano
 from lendspark.llm.shared import stage
-from lendspark.llm.words import text_slices, word_hashes
+from lendspark.llm.words import mix, text_slices, word_hashes
 
 END = np.uint64(0x0123456789ABCDEF)
 DISCOUNT = 0.75
-STEP = 1 / 4096
+#: Words with at least this share of a block's tokens can have their pairs spread over all shards.
+FREQUENT = 1 / 4096
+#: Spark's setting to delete a query's shuffle files when it ends.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def token_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -40,248 +42,268 @@ def token_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return np.insert(words, first[1:], END), first + np.arange(len(first))
 
 
-def _summed(keys: np.ndarray, hits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    keys, where = np.unique(keys, return_inverse=True)
-    return keys, np.bincount(where, hits, len(keys)).astype(np.int64)
+def _packed(*arrays: np.ndarray) -> bytes:
+    """Arrays of numbers from zero up, each in its narrowest type, compressed with like bytes side by side."""
+    sink = pa.BufferOutputStream()
+    with pa.CompressedOutputStream(sink, "zstd") as out:
+        for a in arrays:
+            narrow = a.astype(np.min_scalar_type(int(a.max())) if len(a) else np.uint8)
+            planes = np.ascontiguousarray(narrow.view(np.uint8).reshape(len(a), narrow.itemsize).T)
+            np.lib.format.write_array(out, planes, allow_pickle=False)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(data: pa.Scalar) -> Iterator[np.ndarray]:
+    with pa.input_stream(data.as_buffer(), compression="zstd") as stream:
+        held = io.BytesIO(stream.read())
+    while held.tell() < len(held.getbuffer()):
+        planes = np.lib.format.read_array(held, allow_pickle=False)
+        yield np.ascontiguousarray(planes.T).view(f"u{len(planes)}").reshape(planes.shape[1])
+
+
+def _blocks(texts: DataFrame, block_tokens: int) -> DataFrame:
+    """Runs of about `block_tokens` tokens: ids of the texts, their words with counts, and each token's word by rank."""
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        made, held, size = 0, [], 0
+
+        def block() -> pa.RecordBatch:
+            words, word = np.unique(np.concatenate([t for _, t, _ in held]), return_inverse=True)
+            hits = np.bincount(word)
+            top = np.flatnonzero(hits >= FREQUENT * len(word))
+            rows = pa.Table.from_batches([r for r, _, _ in held]).combine_chunks()
+            lists = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in (
+                rows["doc_id"].combine_chunks(), rows["held_out"].combine_chunks(),
+                pa.array(words[top].view(np.int64)), pa.array(hits[top]))]
+            rank = np.empty(len(words), np.int64)
+            rank[np.argsort(-hits, kind="stable")] = np.arange(len(words))
+            data = _packed(words, hits, rank[word], np.concatenate([n for _, _, n in held]))
+            return pa.RecordBatch.from_arrays(
+                [pa.array([(TaskContext.get().partitionId() << 32) + made]), pa.array([len(word)]), *lists,
+                 pa.array([data], pa.binary())],
+                ["block", "tokens", "doc_id", "held_out", "frequent", "hits", "data"])
 
+        for batch in batches:
+            for rows, data, offsets in text_slices(batch, "text"):
+                tokens, starts = token_hashes(data, offsets)
+                held.append((rows.select(["doc_id", "held_out"]), tokens, np.diff(starts)))
+                size += len(tokens)
+                if size >= block_tokens:
+                    yield block()
+                    made, held, size = made + 1, [], 0
+        if held:
+            yield block()
+
+    return stage(texts.mapInArrow(gather, "block bigint, tokens bigint, doc_id array<bigint>, held_out array<boolean>, "
+                                          "frequent array<bigint>, hits array<bigint>, data binary"), "text-blocks")
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order and the place of each key among them, in four bytes."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    new = np.ones(len(keys), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=new[1:])
+    distinct = ordered[new]
+    del ordered
+    places = np.empty(len(keys), np.int32)
+    places[order] = np.cumsum(new, dtype=np.int32) - np.int32(1)
+    return distinct, places
+
+
+class Grams:
+    """The distinct words, pairs and triples of a block, and which of them ends at each token.
+
+    Before a text stands an end; its first word ends no triple.
+    """
 
-def _counted(slices: Iterator[np.ndarray], held: int = 1_000_000) -> Iterator[pa.RecordBatch]:
-    """`key` and `hits` of arrays of keys, summed while no more than about `held` keys are kept."""
-    keys, hits = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    waiting, size = [], 0
+    def __init__(self, data: pa.Scalar, held_out: pa.Scalar):
+        self.words, hits, rank, self.lengths = _unpacked(data)
+        self.word, self.width = np.argsort(-hits.astype(np.int64), kind="stable").astype(np.int32)[rank], len(self.words)
+        self.starts = np.cumsum(self.lengths, dtype=np.int64) - self.lengths
+        end = np.searchsorted(self.words, END).astype(np.int32)
+        self.before = np.concatenate([[end], self.word[:-1]])
+        self.pairs, self.pair = _distinct(self.before * np.int64(self.width) + self.word)
+        self.inner = np.ones(len(rank), bool)
+        self.inner[self.starts] = False
+        self.context = self.pair[:-1][self.inner[1:]]
+        self.triples, self.triple = _distinct(self.context * np.int64(self.width) + self.word[self.inner])
+        self.training = np.repeat(~pc.fill_null(held_out.values, True).to_numpy(zero_copy_only=False), self.lengths)
+
+    def training_counts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return (np.bincount(self.word[self.training], minlength=self.width),
+                np.bincount(self.pair[self.training], minlength=len(self.pairs)),
+                np.bincount(self.triple[self.training[self.inner]], minlength=len(self.triples)))
+
+    def shards(self, spread: np.ndarray, shards: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Places of the words, pairs and triples of each shard.
+
+        An n-gram belongs to its first word's shard; those of the words in
+        `spread` are dealt out by their first two words.
+        """
+        home = (self.words % np.uint64(shards)).astype(np.min_scalar_type(shards))
+        first = (self.pairs // self.width).astype(np.int32)
+        pair = home[first]
+        dealt = np.flatnonzero(np.isin(self.words, spread)[first])
+        pair[dealt] = mix(self.words[first[dealt]] ^ mix(self.words[self.pairs[dealt] % self.width])) % np.uint64(shards)
+        parts = []
+        for owner in (home, pair, pair[self.triples // self.width]):
+            order = np.argsort(owner, kind="stable").astype(np.int32)
+            parts.append(np.split(order, np.searchsorted(owner[order], np.arange(1, shards))))
+        return zip(*parts)
+
+
+def _tries(grams: Grams, spread: np.ndarray, shards: int) -> Iterator[bytes]:
+    """For each shard the trie of the block's n-grams with their counts in the training texts."""
+    word_hits, pair_hits, triple_hits = grams.training_counts()
+    place, pair_place = np.zeros(grams.width, np.int64), np.zeros(len(grams.pairs), np.int32)
+    for words, pairs, triples in grams.shards(spread, shards):
+        first, second = np.divmod(grams.pairs[pairs], grams.width)
+        context, last = np.divmod(grams.triples[triples], grams.width)
+        used = np.zeros(grams.width, bool)
+        for x in (words, first, second, last):
+            used[x] = True
+        own = np.flatnonzero(used)
+        place[own] = np.arange(len(own))
+        pair_place[pairs] = np.arange(len(pairs))
+        level2 = EliasFano.of(place[first] * len(own) + place[second], len(own) ** 2)
+        level3 = EliasFano.of(pair_place[context] * np.int64(len(own)) + place[last], len(pairs) * len(own))
+        yield _packed(grams.words[own], word_hits[words], pair_hits[pairs], triple_hits[triples],
+                      np.array([level2.low_bits, level3.low_bits]), level2.low, level2.high, level3.low, level3.high)
 
-    def merged() -> tuple[np.ndarray, np.ndarray]:
-        return _summed(np.concatenate([keys, *(k for k, _ in waiting)]),
-                       np.concatenate([hits, *(h for _, h in waiting)]))
 
-    for part in slices:
-        waiting.append(np.unique(part, return_counts=True))
-        size += len(waiting[-1][0])
-        if size > held:
-            keys, hits = merged()
-            waiting, size = [], 0
-            if len(keys) > held:
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(hits)], ["key", "hits"])
-                keys, hits = keys[:0], hits[:0]
-    keys, hits = merged()
-    yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(hits)], ["key", "hits"])
+@dataclass
+class _Sent:
+    """A block's trie as its shard reads it."""
 
+    words: np.ndarray
+    word_hits: np.ndarray
+    pair_hits: np.ndarray
+    triple_hits: np.ndarray
+    levels: tuple[tuple[int, np.ndarray, np.ndarray], ...]
 
-def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
-    """The rows of the most frequent keys, `limit` at most, by a least count."""
-    steps = counts.groupBy(F.floor(F.log2("hits") * 4).alias("step")).agg(
-        F.min("hits").alias("least"), F.count("*").alias("keys")).orderBy(F.desc("step")).collect()
-    least, total = None, 0
-    for r in steps:
-        total += r["keys"]
-        if total > limit:
-            break
-        least = r["least"]
-    return counts.where(F.col("hits") >= least) if least else counts.limit(0)
+    @classmethod
+    def of(cls, data: pa.Scalar) -> _Sent:
+        words, *hits, bits, low2, high2, low3, high3 = _unpacked(data)
+        return cls(words.astype(np.uint64), *hits, ((int(bits[0]), low2, high2), (int(bits[1]), low3, high3)))
 
+    def keys(self, level: int, context: np.ndarray, word: np.ndarray, width: int) -> np.ndarray:
+        """The keys of a level, with other places for its contexts and words."""
+        first, last = np.divmod(EliasFano.decoded(*self.levels[level]), len(self.words))
+        return context[first] * np.int64(width) + word[last]
 
-@dataclass
-class Vocabulary:
-    """Frequent words by hash with their counts, and a number for each of the most frequent (else -1)."""
-
-    hashes: np.ndarray
-    counts: np.ndarray
-    numbers: np.ndarray
-    tokens: int
-    distinct: int
-
-    def places(self, tokens: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(self.hashes, tokens), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == tokens, at, -1)
-
-    def log_unigram(self, counts: np.ndarray) -> np.ndarray:
-        return np.log10((counts + 1) / (self.tokens + self.distinct + 1))
-
-
-def _contexts(numbers: np.ndarray, starts: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers of the word before each token and of the one before that; before a text stands an end."""
-    before = np.concatenate([[end], numbers[:-1]])
-    second = np.concatenate([[end], before[:-1]])
-    second[starts[:-1]] = -1  # no word stands before the start
-    return before, second
-
-
-class Trie:
-    """Successors of one and of two words with log10 probabilities, and the weight left to shorter contexts."""
-
-    def __init__(self, arrays: dict[str, np.ndarray], width: int, low_bits: dict[str, int]):
-        self.width, self.low_bits, self.arrays = width, low_bits, arrays
-        self.levels = {n: EliasFano(low_bits[n], *(arrays[f"{part}{n}"] for part in ("low", "high", "zeros")))
-                       for n in "23"}
-
-    def score(self, word: np.ndarray, before: np.ndarray, second: np.ndarray,
-              log_unigram: np.ndarray) -> np.ndarray:
-        """log10 probabilities; numbers are -1 for words outside the trie."""
-        pair = np.full(len(word), -1)
-        some = np.flatnonzero((word >= 0) & (before >= 0))
-        pair[some] = self.levels["2"].find(before[some] * self.width + word[some])
-        weight = np.where(before >= 0, self.arrays["rest1"][before] * -STEP, 0.0)
-        score = np.where(pair >= 0, self.arrays["prob2"][pair] * -STEP, weight + log_unigram) if len(
-            self.arrays["prob2"]) else weight + log_unigram
-        context = np.full(len(word), -1)
-        some = np.flatnonzero((before >= 0) & (second >= 0))
-        context[some] = self.levels["2"].find(second[some] * self.width + before[some])
-        known = np.flatnonzero(context >= 0)
-        triple = np.full(len(known), -1)
-        ok = word[known] >= 0
-        triple[ok] = self.levels["3"].find(context[known][ok] * self.width + word[known][ok])
-        score[known] += self.arrays["rest2"][context[known]] * -STEP
-        score[known[triple >= 0]] = self.arrays["prob3"][triple[triple >= 0]] * -STEP
-        return score
-
-
-def _quantised(logs: np.ndarray) -> np.ndarray:
-    return np.clip(np.rint(-logs / STEP), 0, 65535).astype(np.uint16)
-
-
-def _build_trie(grams: np.ndarray, hits: np.ndarray, vocabulary: Vocabulary, width: int) -> Trie:
-    """The trie of n-grams given as numbers base width + 1, each digit one more than the word's number."""
-    base = width + 1
-    counts = np.zeros(width, np.int64)
-    counts[vocabulary.numbers[vocabulary.numbers >= 0]] = vocabulary.counts[vocabulary.numbers >= 0]
-    order = np.argsort(grams)
-    grams, hits = grams[order], hits[order].astype(float)
-    two = grams < base * base
-    pairs, pair_hits, triples, triple_hits = grams[two], hits[two], grams[~two], hits[~two]
-    first, word = pairs // base - 1, pairs % base - 1
-    keys2 = first * width + word
-    share = (pair_hits - DISCOUNT) / np.maximum(counts[first], 1)
-    rest1 = np.clip(1 - np.bincount(first, share, width), 1e-9, 1)
-    prob2 = share + rest1[first] * 10 ** vocabulary.log_unigram(counts[word])
-
-    last, context = triples % base - 1, triples // base
-    at = np.searchsorted(pairs, context) if len(pairs) else np.zeros(len(context), int)
-    kept = at < len(pairs)
-    kept[kept] = pairs[at[kept]] == context[kept]
-    at, last, triple_hits = at[kept], last[kept], triple_hits[kept]
-    share = (triple_hits - DISCOUNT) / pair_hits[at]
-    rest2 = np.clip(1 - np.bincount(at, share, len(pairs)), 1e-9, 1)
-    level2 = EliasFano.of(keys2, width * width)
-    below = level2.find(word[at] * width + last)
-    shorter = np.where(below >= 0, prob2[below] if len(prob2) else 0,
-                       rest1[word[at]] * 10 ** vocabulary.log_unigram(counts[last]))
-    prob3 = share + rest2[at] * shorter
-    level3 = EliasFano.of(at * width + last, max(1, len(pairs)) * width)
-    arrays = {f"{part}{n}": getattr(level, part) for n, level in (("2", level2), ("3", level3))
-              for part in ("low", "high", "zeros")}
-    arrays |= {"rest1": _quantised(np.log10(rest1)), "rest2": _quantised(np.log10(rest2)),
-               "prob2": _quantised(np.log10(prob2)), "prob3": _quantised(np.log10(prob3))}
-    return Trie(arrays, width, {"2": level2.low_bits, "3": level3.low_bits})
-
-
-def _write(trie: Trie, path: str) -> dict[str, tuple[str, int, int]]:
-    """Write the arrays one after another; returns the type, place and length of each."""
-    layout, at = {}, 0
-    with open(path, "wb") as f:
-        for name, array in trie.arrays.items():
-            f.write(b"\0" * (-at % 8))
-            at += -at % 8
-            layout[name] = (array.dtype.str, at, len(array))
-            f.write(array.tobytes())
-            at += array.nbytes
-        f.write(b"\0" * 8)
-    return layout
-
-
-def _map(path: str, layout: dict[str, tuple[str, int, int]]) -> dict[str, np.ndarray]:
-    data = np.memmap(path, np.uint8, "r")
-    return {name: data[at:at + n * np.dtype(kind).itemsize].view(kind) for name, (kind, at, n) in layout.items()}
-
-
-def score_documents(docs: DataFrame, held_out: Column, frequent_words: int = 250_000, trie_words: int = 1024,
-                    trie_grams: int = 250_000) -> DataFrame:
+
+def _merged(keys: list[np.ndarray], hits: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The distinct keys, their summed hits, and the place of each given key among them; empties `keys`."""
+    stops, joined = np.cumsum([len(k) for k in keys]), np.concatenate(keys)
+    keys.clear()
+    distinct, at = _distinct(joined)
+    del joined
+    sums = np.bincount(at, np.concatenate(hits), len(distinct)).astype(np.int64)
+    return distinct, sums, np.split(at, stops[:-1])
+
+
+def _answers(shard: int, tries: list[_Sent], spread: np.ndarray, shards: int) -> tuple[list[bytes], bytes]:
+    """For each trie the counts of its n-grams over all tries, and the shard's sums.
+
+    Words and pairs come with the number of different words seen after them.
+    """
+    own = [t.words % np.uint64(shards) == shard for t in tries]
+    all_hits = [np.zeros(len(t.words), np.int32) for t in tries]
+    for hits, mine, t in zip(all_hits, own, tries):
+        hits[mine] = t.word_hits
+    words, word_hits, word_at = _merged([t.words for t in tries], all_hits)
+    width = len(words)
+    pairs, pair_hits, pair_at = _merged(
+        [t.keys(0, at, at, width) for at, t in zip(word_at, tries)], [t.pair_hits for t in tries])
+    triples, triple_hits, triple_at = _merged(
+        [t.keys(1, two, at, width) for two, at, t in zip(pair_at, word_at, tries)], [t.triple_hits for t in tries])
+    after_word = np.bincount(pairs[pair_hits > 0] // width, minlength=width)
+    after_pair = np.bincount(triples[triple_hits > 0] // width, minlength=len(pairs))
+    at = np.minimum(np.searchsorted(words, spread), width - 1)
+    sums = _packed(np.array([word_hits.sum(), np.count_nonzero(word_hits)]),
+                   np.where(words[at] == spread, after_word[at], 0))
+    return [_packed(word_hits[one[mine]], after_word[one[mine]], pair_hits[two], after_pair[two], triple_hits[three])
+            for one, mine, two, three in zip(word_at, own, pair_at, triple_at)], sums
+
+
+def _discounted(hits: np.ndarray, context: np.ndarray, after: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Probabilities after a context seen `context` times with `after` different words."""
+    share = (np.maximum(hits - DISCOUNT, 0) + DISCOUNT * after * shorter) / np.maximum(context, 1)
+    return np.where(context > 0, share, shorter)
+
+
+def score_documents(docs: DataFrame, held_out: Column, block_tokens: int = 1 << 21,
+                    shard_tokens: int = 3 << 20) -> DataFrame:
     """Train on the rows that are not held out and score all rows.
 
     Columns: doc_id, held_out, n_tokens (words and one end), n_known (tokens
     seen in training), train_tokens, base_score (log10 by single words) and
-    score (log10 by the model).  At most `frequent_words` words and
-    `trie_grams` n-grams of the `trie_words` most frequent words are broadcast;
-    rarer words are joined.  A null or empty text has its end alone.
+    score (log10 by the model).  A null or empty text has its end alone.  A
+    task holds the n-grams of a block of about `block_tokens` tokens, or those
+    of a shard, of which there is one for each `shard_tokens` tokens and two for
+    each core at least; neither changes the result.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long"), "text", held_out.alias("held_out"))
-    training = texts.where(~F.col("held_out")).select("text")
-
-    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _counted(token_hashes(data, offsets)[0].view(np.int64)
-                        for batch in batches for _, data, offsets in text_slices(batch, "text"))
-
-    counts = stage(training.mapInArrow(words, "key bigint, hits bigint").groupBy("key").agg(
-        F.sum("hits").alias("hits")), "word-counts")
-    totals = counts.agg(F.coalesce(F.sum("hits"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
-    top = _most_frequent(counts, frequent_words).toPandas()
-    hashes, hits = top["key"].to_numpy(np.int64).view(np.uint64), top["hits"].to_numpy(np.int64)
-    if END not in hashes:
-        hashes, hits = np.append(hashes, END), np.append(hits, 0)
-    numbers = np.full(len(hashes), -1)
-    ranked = np.lexsort((hashes, -hits, hashes != END))[:trie_words]
-    numbers[ranked] = np.arange(len(ranked))
-    order = np.argsort(hashes)
-    vocabulary = Vocabulary(hashes[order], hits[order], numbers[order], totals["n"], totals["v"])
-    shared = spark.sparkContext.broadcast(vocabulary)
-    width = len(ranked)
-
-    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def found() -> Iterator[np.ndarray]:
-            known = shared.value
-            for batch in batches:
-                for _, data, offsets in text_slices(batch, "text"):
-                    tokens, starts = token_hashes(data, offsets)
-                    place = known.places(tokens)
-                    word = np.where(place >= 0, known.numbers[place], -1)
-                    before, second = _contexts(word, starts, 0)
-                    pair = (before + 1) * (width + 1) + word + 1
-                    both = (word >= 0) & (before >= 0)
-                    # a pair that ends a text begins no triple
-                    triple = both & (second >= 0) & (before > 0)
-                    yield np.concatenate([pair[both], ((second + 1) * (width + 1) ** 2 + pair)[triple]])
-
-        return _counted(found())
-
-    kept = _most_frequent(stage(training.mapInArrow(grams, "key bigint, hits bigint").groupBy("key").agg(
-        F.sum("hits").alias("hits")).where("hits > 1"), "gram-counts"), trie_grams).toPandas()
-    trie = _build_trie(kept["key"].to_numpy(np.int64), kept["hits"].to_numpy(np.int64), vocabulary, width)
-    name = f"trie-{uuid.uuid4().hex}"
-    path = os.path.join(os.path.realpath(tempfile.mkdtemp()), name)
-    layout = _write(trie, path)
-    spark.sparkContext.addFile(path)
-    low_bits = trie.low_bits
-    del trie
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, model = shared.value, Trie(_map(SparkFiles.get(name), layout), width, low_bits)
+    blocks = _blocks(docs.select(F.col("doc_id").cast("long"), "text", held_out.alias("held_out")), block_tokens)
+    shards = max(2 * spark.sparkContext.defaultParallelism,
+                 1 + (blocks.agg(F.sum("tokens")).first()[0] or 0) // shard_tokens)
+    frequent = blocks.select(F.explode(F.arrays_zip("frequent", "hits")).alias("f")).groupBy("f.frequent").agg(
+        F.sum("f.hits").alias("hits")).where(F.col("hits") >= shard_tokens / 4).toPandas()
+    spread = np.sort(frequent["frequent"].to_numpy(np.int64).view(np.uint64))
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, data, offsets in text_slices(batch, "text"):
-                tokens, starts = token_hashes(data, offsets)
-                place = known.places(tokens)
-                rare = place < 0
-                seen = np.where(rare, 0, known.counts[place])
-                log_unigram = np.where(rare, 0.0, known.log_unigram(seen))
-                word = np.where(rare, -1, known.numbers[place])
-                scores = model.score(word, *_contexts(word, starts, 0), log_unigram)
-                ends = np.cumsum(np.concatenate([[0], rare]))[starts]
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id"), rows.column("held_out"), pa.array(np.diff(starts)),
-                     pa.array(np.add.reduceat(seen > 0, starts[:-1], dtype=np.int64)),
-                     pa.array(np.add.reduceat(log_unigram, starts[:-1])), pa.array(np.add.reduceat(scores, starts[:-1])),
-                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(tokens[rare].view(np.int64)))],
-                    ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "rare"])
-
-    scored = stage(texts.mapInArrow(score, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, "
-                                           "base_score double, score double, rare array<bigint>"), "scored")
-    times = scored.select("doc_id", F.explode("rare").alias("key")).groupBy("key", "doc_id").agg(
-        F.count("*").alias("times"))
-    one = F.log10((F.coalesce("hits", F.lit(0)) + 1) / F.lit(float(totals["n"] + totals["v"] + 1)))
-    rare = times.join(counts, "key", "left").groupBy("doc_id").agg(
-        F.sum(F.when(F.col("hits") > 0, F.col("times")).otherwise(0)).alias("rare_known"),
-        F.sum(F.col("times") * one).alias("rare_score"))
-    extra = F.coalesce("rare_score", F.lit(0.0))
-    return scored.drop("rare").join(rare, "doc_id", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        F.lit(totals["n"]).cast("long").alias("train_tokens"), (F.col("base_score") + extra).alias("base_score"),
-        (F.col("score") + extra).alias("score"))
+            for block, held, data in zip(*(batch.column(c) for c in ("block", "held_out", "data"))):
+                for shard, trie in enumerate(_tries(Grams(data, held), spread, shards)):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([block.as_py()]), pa.array([shard]), pa.array([trie], pa.binary())],
+                        ["block", "shard", "data"])
+
+    def answer(key: tuple[pa.Scalar, ...], sent: pa.Table) -> pa.Table:
+        shard = key[0].as_py()
+        answers, sums = _answers(shard, [_Sent.of(x) for x in sent["data"]], spread, shards)
+        return pa.table({"block": pa.array([*sent["block"].to_pylist(), None], pa.int64()),
+                         "shard": pa.array([shard] * (len(answers) + 1)), "data": pa.array([*answers, sums], pa.binary())})
+
+    schema = "block bigint, shard bigint, data binary"
+    kept = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:  # the tries are the bulk of what is written, and nothing reads them again
+        answers = stage(blocks.select("block", "held_out", "data").mapInArrow(send, schema).groupBy("shard")
+                        .applyInArrow(answer, schema), "ngram-counts")
+    finally:
+        spark.conf.set(FREE_SHUFFLES, kept)
+    tokens = distinct = 0
+    after_spread = np.zeros(len(spread), np.int64)
+    for row in answers.where("block is null").select("data").toLocalIterator():
+        (n, v), after = _unpacked(pa.scalar(bytes(row["data"]), pa.binary()))
+        tokens, distinct, after_spread = tokens + int(n), distinct + int(v), after_spread + after
+
+    def score(block: pa.Table, counted: pa.Table) -> pa.Table:
+        grams = Grams(block["data"][0], block["held_out"][0])
+        word_hits, after_word = np.zeros((2, grams.width), np.int64)
+        pair_hits, after_pair = np.zeros((2, len(grams.pairs)), np.int64)
+        triple_hits = np.zeros(len(grams.triples), np.int64)
+        found = dict(zip(counted["shard"].to_pylist(), counted["data"]))
+        for shard, (words, pairs, triples) in enumerate(grams.shards(spread, shards)):
+            (word_hits[words], after_word[words], pair_hits[pairs], after_pair[pairs],
+             triple_hits[triples]) = _unpacked(found[shard])
+        known = np.isin(grams.words, spread)
+        after_word[known] = after_spread[np.searchsorted(spread, grams.words[known])]
+        single = ((word_hits + 1) / (tokens + distinct + 1))[grams.word]
+        chance = _discounted(pair_hits[grams.pair], word_hits[grams.before], after_word[grams.before], single)
+        chance[grams.inner] = _discounted(triple_hits[grams.triple], pair_hits[grams.context], after_pair[grams.context],
+                                          chance[grams.inner])
+        return pa.table({
+            "doc_id": block["doc_id"][0].values, "held_out": block["held_out"][0].values,
+            "n_tokens": pa.array(grams.lengths.astype(np.int64)),
+            "n_known": pa.array(np.add.reduceat(word_hits[grams.word] > 0, grams.starts, dtype=np.int64)),
+            "train_tokens": pa.array(np.full(len(grams.lengths), tokens)),
+            "base_score": pa.array(np.add.reduceat(np.log10(single), grams.starts)),
+            "score": pa.array(np.add.reduceat(np.log10(chance), grams.starts))})
+
+    return blocks.select("block", "doc_id", "held_out", "data").groupBy("block").cogroup(
+        answers.where("block is not null").groupBy("block")).applyInArrow(
+        score, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
+               "base_score double, score double")

@@ -5,6 +5,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -190,11 +191,11 @@ def test_elias_fano_finds_what_is_there():
         assert EliasFano.of(values, universe).find(asked).tolist() == [want.get(v, -1) for v in asked.tolist()]
 
 
-@pytest.mark.parametrize("frequent_words", [2, 1000])
-def test_model_scores(spark, docs, none, frequent_words):
+@pytest.mark.parametrize("block_tokens", [2, 1000])
+def test_model_scores(spark, docs, none, block_tokens):
     from pyspark.sql import functions as F
 
-    got = {r.doc_id: r for r in ngram_model.score_documents(docs, F.col("doc_id") == 9, frequent_words).collect()}
+    got = {r.doc_id: r for r in ngram_model.score_documents(docs, F.col("doc_id") == 9, block_tokens).collect()}
     tokens = {i: [*re.findall(r"[^ \t-\r]+", (t or "").lower()), ""] for i, t in enumerate(TEXTS)}
     known = [w for i, t in tokens.items() if i != 9 for w in t]
     for i, t in tokens.items():
@@ -202,3 +203,30 @@ def test_model_scores(spark, docs, none, frequent_words):
         assert got[i].base_score == pytest.approx(base) and got[i].n_tokens == len(t) and got[i].score <= 0
         assert got[i].n_known == sum(w in known for w in t) and got[i].train_tokens == len(known)
     assert ngram_model.score_documents(none, F.lit(False)).count() == 0
+
+
+@pytest.mark.parametrize("block_tokens, shard_tokens", [(100, 40), (5000, 300), (1 << 22, 1 << 21)])
+def test_model_counts_every_pair_and_triple(spark, block_tokens, shard_tokens):
+    from pyspark.sql import functions as F
+
+    rng = random.Random(5)
+    words = [f"w{k}" for k in range(1500)]
+    texts = [["", *rng.choices(words, [1 / (k + 1) for k in range(1500)], k=rng.randrange(60)), ""] for _ in range(120)]
+    train = [t for i, t in enumerate(texts) if i % 5]
+    ones = Counter(w for t in train for w in t[1:])
+    twos = Counter(x for t in train for x in zip(t, t[1:]))
+    threes = Counter(x for t in train for x in zip(t, t[1:], t[2:]))
+    after = Counter(x[:-1] for x in [*twos, *threes])
+
+    def chance(*gram):
+        if len(gram) == 1:
+            return (ones[gram[0]] + 1) / (ones.total() + len(ones) + 1)
+        before, shorter = gram[:-1], chance(*gram[1:])
+        seen, hits = (ones[before[0]], twos[gram]) if len(gram) == 2 else (twos[before], threes[gram])
+        return (max(hits - 0.75, 0) + 0.75 * after[before] * shorter) / seen if seen else shorter
+
+    rows = spark.createDataFrame([(i, " ".join(t[1:-1])) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.score for r in ngram_model.score_documents(
+        rows, F.col("doc_id") % 5 == 0, block_tokens, shard_tokens).collect()}
+    assert got == {i: pytest.approx(sum(np.log10(chance(*t[max(0, k - 2):k + 1])) for k in range(1, len(t))))
+                   for i, t in enumerate(texts)}
