@@ -78,12 +78,13 @@ class PassageIndex:
         order = np.argsort(all_grams, kind="stable")
         bitmap = np.zeros(1 << BITMAP_BITS, bool)
         bitmap[mix(all_grams) >> np.uint64(64 - BITMAP_BITS)] = True
-        # of the windows that cover a passage, one holds its share of the bound at least
-        windows = -(-(lengths + budgets) // WINDOW)
+        # of the windows that cover a passage's q-grams, one holds its share of the bound at least; windows
+        # start at every half, so the first may begin up to half a window, less one, before the passage
+        windows = -(-(lengths + budgets - Q + 1 + WINDOW // 2 - 1) // WINDOW)
         return cls([i for i, _ in items], texts, budgets, bounds, bitmap, all_grams[order],
                    np.repeat(np.arange(len(items)), [len(g) for g in grams])[order],
                    np.concatenate([np.arange(len(g)) for g in grams])[order],
-                   max(1, int((bounds / windows).min())))
+                   max(1, int((-(-bounds // windows)).min())))
 
     def candidates(self, folded: np.ndarray) -> list[tuple[int, int, int]]:
         """Passage, first and last diagonal of each band that reaches its passage's bound."""

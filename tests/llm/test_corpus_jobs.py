@@ -129,6 +129,17 @@ def test_passages_with_edits_are_found(spark, none):
     assert decontaminate.find_passages(none, bench).count() == 0
 
 
+def test_passages_are_found_wherever_they_start():
+    rng = random.Random(4)
+    passage = np.array(rng.choices(range(97, 110), k=50), np.uint8)
+    edited = passage.copy()
+    edited[[14, 23, 32]] = ord("z")  # leaves just as many common q-grams as the bound asks for
+    index = decontaminate.PassageIndex.of([(1, passage)], 0.06)
+    for start in range(64, 128):
+        text = np.concatenate([np.full(start, ord("y"), np.uint8), edited, np.full(90, ord("y"), np.uint8)])
+        assert [*decontaminate._search(index, text)] == [(1, start, start + 50, 3)]
+
+
 def test_personal_data(spark, none):
     # made-up contacts; the last kind of number is known only by the word before it
     rows = [(i, f"call phone: +1 555 123 {1000 + i} or a{i}@b.example.com") for i in range(20)]
