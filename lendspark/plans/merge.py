@@ -117,17 +117,21 @@ def merge_by_delivery_day(spark: SparkSession, deliveries: DataFrame, target: st
     """Replay `deliveries` as daily batches (by calendar date of `ts`) in date order.
 
     One small job lists every delivery day with the partitions it touches;
-    each day is then one merge job that reads only those partitions.
+    each day is then one merge job that reads only those partitions.  Rows
+    without a date come before the first day.
     """
     part = deliveries.select(business_date(ts).alias("_day"), spec.partition_of().alias("_part"))
     plan: dict[dt.date, list[str]] = {}
     for d, p in part.distinct().collect():
         plan.setdefault(d, []).append(p)
     exists = path_exists(spark, target)
-    for d in sorted(k for k in plan if k is not None):
-        lo = F.lit(f"{d.isoformat()} 00:00:00").cast("timestamp_ntz")
-        hi = F.lit(f"{(d + dt.timedelta(days=1)).isoformat()} 00:00:00").cast("timestamp_ntz")
-        batch = deliveries.where((F.col(ts) >= lo) & (F.col(ts) < hi))
+    for d in sorted(plan, key=lambda k: k or dt.date.min):
+        if d is None:
+            batch = deliveries.where(F.col(ts).isNull())
+        else:
+            lo = F.lit(f"{d.isoformat()} 00:00:00").cast("timestamp_ntz")
+            hi = F.lit(f"{(d + dt.timedelta(days=1)).isoformat()} 00:00:00").cast("timestamp_ntz")
+            batch = deliveries.where((F.col(ts) >= lo) & (F.col(ts) < hi))
         merge_batch(spark, batch, target, spec, touched=plan[d], exists=exists)
         exists = True
     return len(plan)

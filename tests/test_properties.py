@@ -80,6 +80,16 @@ def test_upserting_in_any_batches_equals_dedup(spark, deliveries, n_batches):
     assert oracle.rows_of_spark(got) == oracle.rows_of_spark(canonical.dedup_loans(df))
 
 
+def test_undated_deliveries_are_upserted_first(spark):
+    at = dt.datetime(2026, 7, 1, 9, 0)
+    df = spark.createDataFrame([("A1", at, "N1", None, "old", None, None), ("A1", at, "N1", None, "new", at, None),
+                                ("A2", at, "N1", None, "only", None, None)], LOANS_FULL)
+    target = f"{run_folder(spark, 'undated')}/loans"
+    merge.merge_by_delivery_day(spark, df, target, merge.LOANS_SPEC)
+    got = merge.canonical_loans_view(merge.read_canonical(spark, target, merge.LOANS_SPEC))
+    assert got.count() == 2 and oracle.rows_of_spark(got) == oracle.rows_of_spark(canonical.dedup_loans(df))
+
+
 def test_month_to_date_ends_at_the_monthly_total(spark):
     src = _src(spark)
     mtd = disb.month_to_date_disbursements(src)
