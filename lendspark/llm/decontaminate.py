@@ -122,6 +122,43 @@ class PassageIndex:
                 for w in [2 * int(self.budgets[i]) + 1]]
 
 
+class ShortPassages:
+    """Passages too short for edits, found where they stand between word boundaries."""
+
+    #: By a character's first byte: ASCII letters and digits, and two- and three-byte alphabets up to U+1FFF.
+    _LETTER = np.array([chr(b).isalnum() if b < 0x80 else 0xC3 <= b < 0xE2 for b in range(256)])
+
+    def __init__(self, items: list[tuple[object, np.ndarray]]):
+        self.ids, self.texts = [i for i, _ in items], [t for _, t in items]
+        self.budgets = np.zeros(len(items), int)
+        self.by_head: dict[int, dict[int, list[int]]] = {}
+        for k, text in enumerate(self.texts):
+            head = text[:Q].tobytes()
+            self.by_head.setdefault(len(head), {}).setdefault(int.from_bytes(head, "big"), []).append(k)
+        self.heads = {n: np.array(sorted(heads), np.uint64) for n, heads in self.by_head.items()}
+
+    def candidates(self, folded: np.ndarray) -> list[tuple[int, int, int]]:
+        """Passage and place, twice, of each occurrence."""
+        if not len(folded):
+            return []
+        leads = np.flatnonzero((folded & 0xC0) != 0x80)
+        letter = np.repeat(self._LETTER[folded[leads]], np.diff(leads, append=len(folded)))
+        edge = np.ones(len(folded) + 1, bool)
+        edge[1:-1] = ~(letter[1:] & letter[:-1])
+        starts = np.flatnonzero(edge[:-1])
+        grams = q_grams(np.concatenate([folded, np.zeros(Q - 1, np.uint8)]))[starts]
+        found = []
+        for n, heads in self.heads.items():
+            own = grams >> np.uint64(8 * (Q - n))
+            for k in np.flatnonzero(np.isin(own, heads)).tolist():
+                start = int(starts[k])
+                for item in self.by_head[n][int(own[k])]:
+                    end = start + len(self.texts[item])
+                    if end <= len(folded) and edge[end] and np.array_equal(folded[start:end], self.texts[item]):
+                        found.append((item, start, start))
+        return found
+
+
 def align(passage: np.ndarray, text: np.ndarray, first: int, last: int, budget: int) -> tuple[int, int, int] | None:
     """Fewest edits that turn `passage` into a piece of `text` that begins on the given diagonals.
 
@@ -151,7 +188,7 @@ def align(passage: np.ndarray, text: np.ndarray, first: int, last: int, budget:
     return (int(row[best] & (one - 1)) + low, int(ends[best]), edits) if edits <= budget else None
 
 
-def _search(index: PassageIndex, folded: np.ndarray) -> Iterator[tuple[object, int, int, int]]:
+def _search(index: PassageIndex | ShortPassages, folded: np.ndarray) -> Iterator[tuple[object, int, int, int]]:
     seen = set()
     whole = None
     for item, first, last in index.candidates(folded):
@@ -164,12 +201,18 @@ def _search(index: PassageIndex, folded: np.ndarray) -> Iterator[tuple[object, i
             yield index.ids[item], *found
 
 
-def _blocks(benchmark: DataFrame, least_chars: int, edit_rate: float, block_bytes: int) -> Iterator[PassageIndex]:
-    block, held = [], 0
+def _blocks(benchmark: DataFrame, least_chars: int, edit_rate: float, block_bytes: int) -> Iterator[PassageIndex | ShortPassages]:
+    block, held, short, short_held = [], 0, [], 0
     for item_id, text in benchmark.where(F.col("text").isNotNull()).select("item_id", "text").toLocalIterator():
         data = np.frombuffer(text.strip().encode(), np.uint8)
         folded = fold(data, np.zeros(1, np.int64))[0]
         if len(folded) < max(least_chars, Q):
+            if len(folded):
+                short.append((item_id, folded))
+                short_held += len(folded)
+            if short_held >= block_bytes:
+                yield ShortPassages(short)
+                short, short_held = [], 0
             continue
         block.append((item_id, folded))
         held += len(folded)
@@ -178,6 +221,8 @@ def _blocks(benchmark: DataFrame, least_chars: int, edit_rate: float, block_byte
             block, held = [], 0
     if block:
         yield PassageIndex.of(block, edit_rate)
+    if short:
+        yield ShortPassages(short)
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, edit_rate: float = 0.06, least_chars: int = 32,
@@ -187,7 +232,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, edit_rate: float = 0.06
     Compared are UTF-8 bytes in lower case with white space made even; a
     passage may differ by `edit_rate` of its length.  `start` and `end` are
     places in the text, in characters, end exclusive.  Passages under
-    `least_chars` are left out: they occur by chance.  The benchmark is
+    `least_chars` bytes must agree exactly and stand between word boundaries.  The benchmark is
     searched in blocks of `block_bytes`, each broadcast.  Null and empty texts
     match nothing; a passage that occurs twice gives two rows.
     """

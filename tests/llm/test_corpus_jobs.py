@@ -140,6 +140,14 @@ def test_passages_are_found_wherever_they_start():
         assert [*decontaminate._search(index, text)] == [(1, start, start + 50, 3)]
 
 
+def test_short_passages_are_found_as_whole_words(spark):
+    bench = spark.createDataFrame([(1, "Who is  Ada?"), (2, "caf"), (3, ""), (4, "is")], "item_id long, text string")
+    rows = spark.createDataFrame([(1, "é “who IS ada?” x"), (2, "café cafe"), (3, "a caf"), (4, None), (5, "this is, is")],
+                                 "doc_id long, text string")
+    got = sorted(tuple(r) for r in decontaminate.find_passages(rows, bench).collect())
+    assert got == [(1, 1, 3, 14, 0), (1, 4, 7, 9, 0), (3, 2, 2, 5, 0), (5, 4, 5, 7, 0), (5, 4, 9, 11, 0)]
+
+
 def test_personal_data(spark, none):
     # made-up contacts; the last kind of number is known only by the word before it
     rows = [(i, f"call phone: +1 555 123 {1000 + i} or a{i}@b.example.com") for i in range(20)]
