@@ -14,11 +14,16 @@ from lendspark.llm import byte_bpe, decontaminate, exact_dedup, language_filters
 from lendspark.llm.shared import stage, without
 
 
+#: Whole labelled texts kept from training share 0.28 of their n-grams with their language at least; sentences in
+#: Polish, Finnish, Turkish, Hungarian and Italian share up to 0.13 with English, French, German or Spanish.
+LEAST_KNOWN = 0.15
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those without an n-gram of a labelled language."""
+    """Drop documents without letters and those that share too few n-grams with every labelled language."""
     found = language_filters.predict(docs, language_filters.train(docs))
     return without(docs, found.where((F.col("lang_pred") == language_filters.UNKNOWN) |
-                                     (F.col("score") == 0)))
+                                     (F.col("known") < LEAST_KNOWN)))
 
 
 def keep_one_of_identical(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -108,7 +108,7 @@ def train(labelled: DataFrame, size: int = 4, rows_per_language: int = 20_000, l
                            languages.index(max(languages, key=counts.get)), size, hashes)
 
 
-def _decide(texts: list[str | None], model: LanguageFilters) -> tuple[list[str], list[float]]:
+def _decide(texts: list[str | None], model: LanguageFilters) -> tuple[list[str], list[float], list[float]]:
     grams, starts = _grams([t or "" for t in texts], model.size)
     bits = len(model.masks).bit_length() - 1
     one = model.masks.dtype.type(1)
@@ -126,16 +126,19 @@ def _decide(texts: list[str | None], model: LanguageFilters) -> tuple[list[str],
     scores = np.where(total > 0, hits.max(0) / np.maximum(total, 1e-9), 0.0)
     named = [t is not None and any(map(str.isalpha, t)) for t in texts]
     return ([model.languages[k] if ok else UNKNOWN for k, ok in zip(best, named)],
-            [float(s) if ok else 0.0 for s, ok in zip(scores, named)])
+            [float(s) if ok else 0.0 for s, ok in zip(scores, named)],
+            [float(s) if ok else 0.0 for s, ok in zip(hits.max(0) / np.maximum(lengths, 1), named)])
 
 
 def predict(docs: DataFrame, model: LanguageFilters) -> DataFrame:
-    """`doc_id`, `lang_pred` and `score` for every row; only the text decides.
+    """`doc_id`, `lang_pred`, `score` and `known` for every row; only the text decides.
 
     A null text, a text without a letter, and any text if no language was
     learned get `und` with score 0.  A text without a known n-gram gets the
     language with the most training rows, with score 0.  The score is the
-    language's share of all corrected counts.  Ties go to the first language
+    language's share of all corrected counts; `known` is the share of the
+    text's n-grams that the language holds, which is low for a text of a
+    language that was not learned.  Ties go to the first language
     in order of name.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -144,11 +147,12 @@ def predict(docs: DataFrame, model: LanguageFilters) -> DataFrame:
         for batch in batches:
             for rows, texts in _runs(batch):
                 known = shared.value.languages
-                langs, scores = (_decide(texts, shared.value) if known
-                                 else ([UNKNOWN] * len(texts), [0.0] * len(texts)))
+                langs, scores, shares = (_decide(texts, shared.value) if known
+                                         else ([UNKNOWN] * len(texts), *[[0.0] * len(texts)] * 2))
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id"), pa.array(langs, pa.string()), pa.array(scores, pa.float64())],
-                    ["doc_id", "lang_pred", "score"])
+                    [rows.column("doc_id"), pa.array(langs, pa.string()), pa.array(scores, pa.float64()),
+                     pa.array(shares, pa.float64())],
+                    ["doc_id", "lang_pred", "score", "known"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, lang_pred string, score double")
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, lang_pred string, score double, known double")

@@ -12,6 +12,7 @@ import pytest
 import tiktoken
 from tiktoken.load import load_tiktoken_bpe
 
+import corpus_pipeline
 from lendspark.llm import (
     arc_to_warc, byte_bpe, components, decontaminate, exact_dedup, language_filters, ngram_model,
     personal_data, similar_texts, token_files, url_lists)
@@ -201,6 +202,16 @@ def test_languages_on_held_out_rows(spark, none):
     assert {r.lang_pred for r in language_filters.predict(table, untrained).collect()} == {"und"}
 
 
+def test_texts_of_other_languages_are_dropped(spark):
+    # made-up languages; the last text but one borrows a single word
+    rng = random.Random(6)
+    rows = [(i, " ".join("".join(rng.choices(["ka", "lo", "mi", "ta"], k=3)) for _ in range(20)), "aa") for i in range(40)]
+    rows += [(50, "kalomi " + "bruch zwerg pfund " * 5, None), (51, "kalo mita", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
+    assert kept == {*range(40), 51}
+
+
 def test_elias_fano_finds_what_is_there():
     rng = np.random.default_rng(3)
     for universe, size in ((5, 0), (10, 10), (1 << 20, 3000)):
