@@ -9,7 +9,9 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from lendspark.llm import byte_bpe, decontaminate, exact_dedup, language_filters, ngram_model, personal_data, similar_texts, token_files
+from lendspark.llm import (
+    byte_bpe, centroids, decontaminate, exact_dedup, language_filters, ngram_model, personal_data, similar_texts,
+    source_mix, token_files)
 from lendspark.session import run_folder
 
 
@@ -85,3 +87,13 @@ def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """log10 probability of every document under a model of those outside the held-out fold."""
     return ngram_model.score_documents(_table(spark, source_dir, "documents"), _held_out(7))
+
+
+def mixed_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many words a mix of all sources takes of every document."""
+    return source_mix.mix_sources(_table(spark, source_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cluster of every vector of 64 components, of 40 clusters."""
+    return centroids.cluster_vectors(_table(spark, source_dir, "embeddings"))
