@@ -3,9 +3,10 @@
     python -m lendspark.cli refresh --source DIR [--as-of DAY] --daily T --agency T --advisor T
     python -m lendspark.cli backfill-daily --source DIR --first DAY --last DAY --daily T
     python -m lendspark.cli backfill-portfolio --source DIR --first P --last P --agency T --advisor T
+    python -m lendspark.cli catch-up --source DIR --daily T --audit A [--as-of DAY]
     python -m lendspark.cli resume-daily --source DIR --first DAY --last DAY --daily T --progress F
 
-`refresh` loads today unless told a day.  Every command exits with status 1
+`refresh` and `catch-up` take today unless told a day.  Every command exits with status 1
 when a load fails.
 """
 
@@ -15,7 +16,7 @@ import argparse
 import datetime as dt
 import sys
 
-from lendspark.plans import loads
+from lendspark.plans import catch_up, loads
 from lendspark.session import build_session, checkpoint_root
 from lendspark.sources import Sources
 
@@ -38,24 +39,32 @@ def _parser() -> argparse.ArgumentParser:
             "first", "last", "daily")
     command("backfill-portfolio", "replace every period of a range in both portfolio tables",
             "first", "last", "agency", "advisor")
+    command("catch-up", "load today and every earlier day that failed or received loans since",
+            "as-of", "daily")
     command("resume-daily", "load a day range one day at a time, resumably",
             "first", "last", "daily", "progress")
     return p
 
 
 def main(argv: list[str] | None = None) -> int:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.command == "catch-up" and not args.audit:
+        parser.error("catch-up needs --audit: it shows which days are due")
     spark = build_session()
     checkpoint_root(spark)
     src = Sources.from_parquet(spark, args.source)
+    if args.command == "catch-up":
+        days = catch_up.catch_up_daily_disbursements(
+            spark, src, args.daily, args.audit, args.as_of or dt.date.today()).orderBy("business_date").collect()
+        for d in days:
+            print("\t".join("" if v is None else str(v) for v in d))
+        return 1 if any(d["status"] == "failed" for d in days) else 0
     if args.command == "refresh":
-        steps = loads.refresh_all_facts(
+        results = loads.refresh_results(
             spark, src, {"daily": args.daily, "agency": args.agency, "advisor": args.advisor},
             args.as_of or dt.date.today(), args.period, audit_path=args.audit)
-        for step, status, rows in steps:
-            print(f"{step}\t{status}\t{rows}")
-        return 1 if any(status == "failed" for _, status, _ in steps) else 0
-    if args.command == "backfill-daily":
+    elif args.command == "backfill-daily":
         _, results = loads.backfill_daily_disbursements(spark, src, args.daily, args.first, args.last,
                                                   audit_path=args.audit)
     elif args.command == "backfill-portfolio":

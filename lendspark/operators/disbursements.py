@@ -142,7 +142,7 @@ def keyed_totals(loans: DataFrame, balances: DataFrame, join_keys: list[str],
 
 
 def roster_for(src: Sources, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """The daily roster of `src`, size-checked for broadcast and memoised."""
+    """The daily roster of `src`."""
     return _roster(src, policy)
 
 
@@ -415,3 +415,23 @@ def agency_advisor_productivity(src: Sources, period: str, policy: Policy = DEFA
     ).withColumns({
         "loans_per_advisor": F.col("loan_count") / F.col("advisor_count"),
         "amount_per_advisor": F.col("loan_amount").cast("double") / F.col("advisor_count")})
+
+
+def new_and_returning_borrowers(src: Sources, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Eligible production per grant month and agency, first loans of an account apart from later ones.
+
+    An account's first loans are those of its earliest grant time among all
+    loans, eligible or not.  Production meets them on account and grant time, so
+    the loans of one large account are never gathered in one task.
+    """
+    first = (src.loans.groupBy(trim_key("account_id").alias("account_id"))
+             .agg(F.min("granted_at").alias("granted_at")).withColumn("_new", F.lit(True)))
+    l, b = _history_sides(src, policy)
+    per_analyst = (keyed_totals(l, b, LOAN_KEY + ["period"]).join(first, ["account_id", "granted_at"], "left")
+                   .groupBy("period", "analyst_id", F.coalesce("_new", F.lit(False)).alias("_new"))
+                   .agg(F.sum("_n").alias("_n"), F.sum("_s").alias("_s")))
+    totals = _totals(per_analyst, src, policy, ["period", "agency_id", "_new"])
+    kinds = {"new": F.col("_new"), "returning": ~F.col("_new")}
+    return totals.groupBy("period", "agency_id").agg(*[c for name, kind in kinds.items() for c in (
+        F.coalesce(F.sum(F.when(kind, F.col("loan_count"))), F.lit(0)).cast("bigint").alias(f"{name}_count"),
+        money_sum(F.when(kind, F.col("loan_amount"))).alias(f"{name}_amount"))])

@@ -232,3 +232,18 @@ SELECT {AS_OF_PERIOD} AS period, s.agency_id, advisor_count, coalesce(producing,
        coalesce(a, 0)::DOUBLE / advisor_count AS amount_per_advisor
 FROM staffed s LEFT JOIN produced p ON p.agency_id IS NOT DISTINCT FROM s.agency_id
 """
+
+NEW_AND_RETURNING_BORROWERS_SQL = f"""
+WITH {HISTORY_DETAIL_CTE},
+marked AS (
+  SELECT h.*, EXISTS (SELECT 1 FROM loans e WHERE rtrim(e.account_id) = h.account_id
+                      AND e.granted_at < h.granted_at) AS returning_borrower
+  FROM history h
+)
+SELECT period, agency_id,
+       count(*) FILTER (NOT returning_borrower) AS new_count,
+       coalesce(sum(amount) FILTER (NOT returning_borrower), 0)::DECIMAL(28,2) AS new_amount,
+       count(*) FILTER (returning_borrower) AS returning_count,
+       coalesce(sum(amount) FILTER (returning_borrower), 0)::DECIMAL(28,2) AS returning_amount
+FROM marked GROUP BY period, agency_id
+"""

@@ -21,7 +21,7 @@ from lendspark.operators.disbursements import (
     keyed_loans,
     _reason,
 )
-from lendspark.operators.roster import roster_portfolio
+from lendspark.operators.roster import agencies_per_analyst, roster_portfolio
 from lendspark.policy import DEFAULT_POLICY, Policy
 from lendspark.schemas import MONEY_SUM, RATIO
 from lendspark.sources import Sources, scan_period
@@ -247,3 +247,49 @@ def advisor_portfolio_share(advisor_history: DataFrame, agency_history: DataFram
     share = (F.col("opening_balance").cast("double") / F.col("agency_balance").cast("double"))
     return j.select("period", "agency_id", "advisor_id", "opening_balance", "agency_balance",
                     share.alias("share"))
+
+
+def portfolio_movement_by_agency(src: Sources, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Why each agency's portfolio changed from one month to the next, loan by loan.
+
+    Every month whose previous calendar month is in the snapshots too.  A loan's
+    change at an agency has one cause: both months have a balance
+    (balance_change), only the later one (granted that month, or moved_in), or
+    only the earlier one (moved_out if anybody still has a balance for the loan,
+    else paid_off).  The causes add up to the change of the agency's total.
+
+    A snapshot counts for its own month and, as the balance before, for the next
+    one, so both months of a loan meet in one grouping instead of a join.
+    """
+    following = period_key(F.add_months(F.to_date("period", "yyyyMM"), 1))
+    months = src.loan_balances.select("period").distinct()
+    months = months.join(months.select(following.alias("period")), "period", "left_semi")
+
+    owners = agencies_per_analyst(_roster(src, policy))
+    rows = (keyed_balances(_positive(src.loan_balances, None), "period", "analyst_id", "balance")
+            .join(owners, "analyst_id", "left")
+            .withColumn("share", F.col("balance") * F.col("times")))
+    nothing = F.lit(None).cast(rows.schema["share"].dataType)
+    sides = rows.select(*LOAN_KEY, "agency_id", F.col("times").isNotNull().alias("owned"), F.explode(F.array(
+        F.struct("period", F.lit(True).alias("current"), F.col("share").alias("now"), nothing.alias("before")),
+        F.struct(following.alias("period"), F.lit(False).alias("current"), nothing.alias("now"),
+                 F.col("share").alias("before")))).alias("side")).select("*", "side.*").drop("side")
+    # the months are a handful of rows
+    per_loan = (sides.join(F.broadcast(months), "period", "left_semi")
+                .groupBy(*LOAN_KEY, "period", "agency_id", "owned")
+                .agg(F.sum("now").alias("now"), F.sum("before").alias("before"), F.max("current").alias("current"))
+                .withColumn("held", F.max("current").over(Window.partitionBy(*LOAN_KEY, "period")))
+                .where("owned"))
+    now, before = F.col("now"), F.col("before")
+    arrived, left = before.isNull(), now.isNull()
+    granted = F.col("period") == period_key("granted_at")
+    columns = {
+        "previous_balance": before,
+        "granted": F.when(arrived & granted, now),
+        "moved_in": F.when(arrived & ~granted, now),
+        "balance_change": now - before,
+        "moved_out": F.when(left & F.col("held"), -before),
+        "paid_off": F.when(left & ~F.col("held"), -before),
+        "opening_balance": now,
+    }
+    return per_loan.groupBy("period", "agency_id").agg(*(money_sum(c).alias(n) for n, c in columns.items()))

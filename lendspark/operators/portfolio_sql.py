@@ -213,3 +213,37 @@ s AS (
 )
 SELECT step, status, CASE WHEN status = 'loaded' THEN n ELSE 0 END AS rows_written FROM s
 """
+
+_MOVEMENTS = {
+    "previous_balance": "before",
+    "granted": "CASE WHEN before = 0 AND strftime(granted_at, '%Y%m') = period THEN now END",
+    "moved_in": "CASE WHEN before = 0 AND strftime(granted_at, '%Y%m') <> period THEN now END",
+    "balance_change": "CASE WHEN before > 0 AND now > 0 THEN now - before END",
+    "moved_out": "CASE WHEN now = 0 AND held THEN -before END",
+    "paid_off": "CASE WHEN now = 0 AND NOT held THEN -before END",
+    "opening_balance": "now",
+}
+
+PORTFOLIO_MOVEMENT_BY_AGENCY_SQL = f"""
+WITH {PORTFOLIO_ROWS_CTE},
+months AS (
+  SELECT DISTINCT period, strftime(strptime(period || '01', '%Y%m%d') - INTERVAL 1 MONTH, '%Y%m') AS previous
+  FROM loan_balances
+),
+compared AS (
+  SELECT m.period, r.agency_id, r.account_id, r.note_id, r.granted_at,
+         sum(CASE WHEN r.period = m.period THEN r.balance ELSE 0 END) AS now,
+         sum(CASE WHEN r.period = m.previous THEN r.balance ELSE 0 END) AS before
+  FROM months m JOIN portfolio_rows r ON r.period IN (m.period, m.previous)
+  WHERE m.previous IN (SELECT period FROM months)
+  GROUP BY ALL
+),
+marked AS (
+  SELECT c.*, EXISTS (SELECT 1 FROM loan_balances b
+                      WHERE b.period = c.period AND b.balance > 0 AND rtrim(b.account_id) = c.account_id
+                        AND rtrim(b.note_id) = c.note_id AND b.granted_at = c.granted_at) AS held
+  FROM compared c
+)
+SELECT period, agency_id, {", ".join(f"coalesce(sum({c}), 0)::DECIMAL(28,2) AS {n}" for n, c in _MOVEMENTS.items())}
+FROM marked GROUP BY period, agency_id
+"""

@@ -135,3 +135,16 @@ def duplicate_staff_records(src: Sources) -> DataFrame:
     return (src.staff.groupBy(F.rtrim("national_id").alias("national_id"))
             .agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") >= 2))
+
+
+BROADCAST_ROWS = 1_000_000
+
+
+def agencies_per_analyst(roster: DataFrame) -> DataFrame:
+    """`analyst_id`, `agency_id` and `times`, how often the assignment counts for the agency.
+
+    For joins with rows of single loans.  It is sent to every task if it has at
+    most a million rows, which one small job counts; a larger one is shuffled.
+    """
+    per = roster.groupBy("analyst_id", "agency_id").agg(F.count(F.lit(1)).cast("int").alias("times"))
+    return F.broadcast(per) if per.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else per

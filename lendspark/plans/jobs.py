@@ -88,7 +88,7 @@ def append_load_audit(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
     loads.require_loaded(loads.sync_daily_disbursements(spark, src, f"{run}/daily", as_of, policy, audit_path))
     loads.require_loaded(loads.sync_agency_portfolio(spark, src, f"{run}/agency", period, policy, audit_path))
     loads.require_loaded(loads.sync_advisor_portfolio(spark, src, f"{run}/advisor", period, policy, audit_path))
-    return read_table(spark, audit_path, LOAD_AUDIT)
+    return read_table(spark, audit_path, LOAD_AUDIT).drop("error")
 
 
 def backfill_daily_disbursements(spark: SparkSession, source_dir: str,

@@ -6,13 +6,13 @@ exactly one partition.  Merging a batch reads only the partitions the batch
 touches (a semi join on the batch's partition values, pruned at run time),
 takes the winner per key over old rows plus the batch, and replaces just
 those partitions.  The winner is a maximum under a total order, so merging
-a batch twice, or in any grouping, gives the same table.
+a batch twice, or in any grouping, gives the same table.  A merge that was
+killed while replacing partitions is completed before the next one reads them
+(see `swap`).
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,7 +20,8 @@ from pyspark.sql import types as T
 from lendspark.functions import business_date, period_key
 from lendspark.operators import canonical
 from lendspark.operators.disbursements import LOAN_KEY, keyed_balances, keyed_loans
-from lendspark.plans.sinks import path_exists
+from lendspark.plans.swap import finish_replacements, path_exists, replace_partitions
+from lendspark.session import run_folder
 
 CANONICAL_LOANS = T.StructType([
     T.StructField("account_id", T.StringType()),
@@ -88,6 +89,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, target: str, spec: MergeS
     `touched` (the partition values the batch holds) and `exists` may be
     passed when already known; otherwise they are looked up.
     """
+    finish_replacements(spark, target, spec.partition)
     new = spec.prepare(batch).select(*spec.schema.fieldNames())
     rows = new
     if exists if exists is not None else path_exists(spark, target):
@@ -95,12 +97,13 @@ def merge_batch(spark: SparkSession, batch: DataFrame, target: str, spec: MergeS
         # partition filter so only those partitions of the table are read
         if touched is None:
             touched = [r[0] for r in new.select(spec.partition).distinct().collect()]
-        old = read_canonical(spark, target, spec).where(F.col(spec.partition).isin(touched))
+        held = F.col(spec.partition).isin([v for v in touched if v is not None])
+        if None in touched:
+            held = held | F.col(spec.partition).isNull()
+        old = read_canonical(spark, target, spec).where(held)
         rows = old.unionByName(new)
     winners = canonical.latest_per_key(rows, spec.key, spec.preference(), spec.values)
-    (winners.select(*spec.schema.fieldNames())
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(spec.partition).parquet(target))
+    replace_partitions(winners.select(*spec.schema.fieldNames()), target, spec.partition)
 
 
 def write_canonical(spark: SparkSession, rows: DataFrame, target: str, spec: MergeSpec) -> None:
@@ -116,22 +119,21 @@ def merge_by_delivery_day(spark: SparkSession, deliveries: DataFrame, target: st
                           spec: MergeSpec, ts: str = "loaded_at") -> int:
     """Replay `deliveries` as daily batches (by calendar date of `ts`) in date order.
 
-    One small job lists every delivery day with the partitions it touches;
-    each day is then one merge job that reads only those partitions.  Rows
-    without a date come before the first day.
+    The deliveries are first written once, a folder per day, so that each merge
+    reads only its own day.  One small job lists the partitions that every day
+    touches.  Rows without a date come before the first day.
     """
-    part = deliveries.select(business_date(ts).alias("_day"), spec.partition_of().alias("_part"))
-    plan: dict[dt.date, list[str]] = {}
-    for d, p in part.distinct().collect():
+    landed = f"{run_folder(spark, 'deliveries')}/by_day"
+    deliveries.withColumn("_day", business_date(ts).cast("string")).hint("rebalance", "_day").write.partitionBy(
+        "_day").parquet(landed)
+    by_day = spark.read.schema(T.StructType([*deliveries.schema.fields, T.StructField("_day", T.StringType())])
+                               ).parquet(landed)
+    plan: dict[str | None, list[str]] = {}
+    for d, p in by_day.select("_day", spec.partition_of().alias("_part")).distinct().collect():
         plan.setdefault(d, []).append(p)
     exists = path_exists(spark, target)
-    for d in sorted(plan, key=lambda k: k or dt.date.min):
-        if d is None:
-            batch = deliveries.where(F.col(ts).isNull())
-        else:
-            lo = F.lit(f"{d.isoformat()} 00:00:00").cast("timestamp_ntz")
-            hi = F.lit(f"{(d + dt.timedelta(days=1)).isoformat()} 00:00:00").cast("timestamp_ntz")
-            batch = deliveries.where((F.col(ts) >= lo) & (F.col(ts) < hi))
+    for d in sorted(plan, key=lambda k: k or ""):
+        batch = by_day.where(F.col("_day").eqNullSafe(F.lit(d).cast("string"))).drop("_day")
         merge_batch(spark, batch, target, spec, touched=plan[d], exists=exists)
         exists = True
     return len(plan)

@@ -281,6 +281,14 @@ def agency_advisor_productivity(spark, source_dir, period: str = DEFAULT_PERIOD,
     return disb.agency_advisor_productivity(load(spark, source_dir), period, policy)
 
 
+def new_and_returning_borrowers(spark, source_dir, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    return disb.new_and_returning_borrowers(load(spark, source_dir), policy)
+
+
+def portfolio_movement_by_agency(spark, source_dir, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    return pf.portfolio_movement_by_agency(load(spark, source_dir), policy)
+
+
 # --- arrears --------------------------------------------------------------------
 
 def _arrears(spark, source_dir) -> DataFrame:

@@ -97,6 +97,7 @@ LOAD_AUDIT = T.StructType([
     T.StructField("row_count", T.LongType()),
     T.StructField("amount_total", MONEY_SUM),
     T.StructField("finished_at", T.TimestampType()),
+    T.StructField("error", T.StringType()),
 ])
 
 LOANS_FULL = T.StructType(SOURCE_SCHEMAS["loans"].fields + OPTIONAL_COLUMNS["loans"].fields)

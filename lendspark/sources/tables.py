@@ -128,7 +128,8 @@ class Sources:
         `locations` overrides single tables, e.g. to point `loans` at a
         cleaned or canonical copy.  With `prefetch` the six schemas are read
         concurrently up front (footer reads dominate the cost of a small
-        report); otherwise each table is read on first use.
+        report); otherwise each table is read on first use.  A table that
+        can't be read fails the report or load that uses it, not this call.
         """
         locations = locations or {}
         paths = {name: locations.get(name, f"{base_dir.rstrip('/')}/{name}.parquet")
@@ -140,9 +141,8 @@ class Sources:
         src = cls({name: loader(name) for name in SOURCE_SCHEMAS})
         if prefetch:
             with ThreadPoolExecutor(len(SOURCE_SCHEMAS)) as pool:
-                frames = dict(zip(SOURCE_SCHEMAS, pool.map(lambda n: src._loaders[n](),
-                                                           SOURCE_SCHEMAS)))
-            src._frames.update(frames)
+                reads = {name: pool.submit(src._loaders[name]) for name in SOURCE_SCHEMAS}
+            src._frames.update({name: r.result() for name, r in reads.items() if r.exception() is None})
         return src
 
     @classmethod

@@ -89,6 +89,8 @@ CASES = {
     "arrears_roll_rates": (reports.arrears_roll_rates, asql.ARREARS_ROLL_RATES_SQL),
     "agency_advisor_productivity": (reports.agency_advisor_productivity,
                                     dsql.AGENCY_ADVISOR_PRODUCTIVITY_SQL),
+    "new_and_returning_borrowers": (reports.new_and_returning_borrowers, dsql.NEW_AND_RETURNING_BORROWERS_SQL),
+    "portfolio_movement_by_agency": (reports.portfolio_movement_by_agency, psql.PORTFOLIO_MOVEMENT_BY_AGENCY_SQL),
     "validate_source_schemas": (reports.validate_source_schemas, qsql.VALIDATE_SOURCE_SCHEMAS_SQL),
 }
 
@@ -104,7 +106,7 @@ ODD = ["daily_disbursements", "agency_portfolio", "advisor_portfolio", "disburse
        "approx_distinct_borrowers_by_agency", "month_to_date_disbursements",
        "latest_loans", "latest_loans_per_account", "balances_without_loan", "loans_without_balance",
        "approx_loan_amount_quantiles", "agency_arrears_rates", "arrears_roll_rates",
-       "agency_advisor_productivity"]
+       "agency_advisor_productivity", "new_and_returning_borrowers", "portfolio_movement_by_agency"]
 
 
 def _check(spark, name, source_dir):
