@@ -17,6 +17,7 @@ from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
+from threading import Timer
 
 import numpy as np
 import pyarrow as pa
@@ -151,9 +152,34 @@ class PieceEncoder:
         return out
 
 
-@lru_cache(2)
-def _encoder(tokenizer_json: str) -> PieceEncoder:
-    return PieceEncoder(tokenizer_json)
+class _Kept:
+    """The encoder that the tasks of one worker process share.
+
+    Workers outlive a job.  Some seconds after the last task that used it the
+    encoder is given up with its pieces, so that other jobs find the memory free.
+    """
+
+    idle_seconds = 5.0
+    key = encoder = timer = None
+
+    @classmethod
+    def take(cls, tokenizer_json: str) -> PieceEncoder:
+        if cls.timer:
+            cls.timer.cancel()
+        if cls.key != tokenizer_json or cls.encoder is None:
+            cls.key, cls.encoder = tokenizer_json, PieceEncoder(tokenizer_json)
+        return cls.encoder
+
+    @classmethod
+    def leave(cls, tokenizer_json: str, encoder: PieceEncoder) -> None:
+        cls.key, cls.encoder = tokenizer_json, encoder
+        cls.timer = Timer(cls.idle_seconds, cls.give_up)
+        cls.timer.daemon = True
+        cls.timer.start()
+
+    @classmethod
+    def give_up(cls) -> None:
+        cls.key = cls.encoder = None
 
 
 @lru_cache(2)
@@ -171,15 +197,18 @@ def id_lists(encoded: list[bytes]) -> pa.Array:
 def encode_batches(batches: Iterator[pa.RecordBatch], tokenizer_json: str, text: str = "text",
                    end_id: int | None = None, rows: int = 500) -> Iterator[pa.RecordBatch]:
     """The batches with an `ids` column in place of the text; `end_id` closes each text."""
-    encoder = _encoder(tokenizer_json)
+    encoder = _Kept.take(tokenizer_json)
     end = b"" if end_id is None else array("I", [end_id]).tobytes()
-    for whole in batches:
-        for start in range(0, len(whole), rows):
-            batch = whole.slice(start, rows)
-            encoded = encoder.encode([t or "" for t in batch.column(text).to_pylist()])
-            kept = [c for c in batch.schema.names if c != text]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in kept), id_lists([e + end for e in encoded])], [*kept, "ids"])
+    try:
+        for whole in batches:
+            for start in range(0, len(whole), rows):
+                batch = whole.slice(start, rows)
+                encoded = encoder.encode([t or "" for t in batch.column(text).to_pylist()])
+                kept = [c for c in batch.schema.names if c != text]
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch.column(c) for c in kept), id_lists([e + end for e in encoded])], [*kept, "ids"])
+    finally:
+        _Kept.leave(tokenizer_json, encoder)
 
 
 def id_rows(ids: pa.Array) -> Iterator[np.ndarray]:

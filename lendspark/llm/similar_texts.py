@@ -11,6 +11,10 @@ even two, among the first few of each (their prefixes):
 
 The boundary between small and large is where the estimated rows are fewest.
 
+Before whole sets are compared, a bitmap of each (which of its slots hold an odd
+number of shingles) shows at least how much two sets differ; most pairs that are
+not similar end there.
+
 Texts with equal sets are joined as one.  In a group of near copies not every
 pair is compared: each set is compared with one central set of its lists, and
 after that only with sets that it is not yet linked to.
@@ -55,6 +59,24 @@ def least_overlap(size: int, percent: int) -> int:
     return -(-percent * size // 100)
 
 
+def parity_bitmap(s: np.ndarray) -> bytes:
+    """One bit for each slot that holds an odd number of shingles, with one to two slots for each shingle."""
+    slots = 1 << max(6, (len(s) - 1).bit_length())
+    odd = np.bincount((s & np.uint64(slots - 1)).astype(np.int64), minlength=slots) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
+def least_difference(x: np.ndarray, y: np.ndarray) -> int:
+    """In how many slots two bitmaps differ: a lower bound on the shingles that one set has and the other lacks.
+
+    A slot of a smaller bitmap is made of those of a larger one whose number has the same last bits.
+    """
+    while len(x) != len(y):
+        x, y = (x, y) if len(x) > len(y) else (y, x)
+        x = x[:len(x) // 2] ^ x[len(x) // 2:]
+    return int(np.bitwise_count(x ^ y).sum())
+
+
 def _sketch(docs: DataFrame, width: int) -> np.ndarray:
     """How many texts hold a shingle, by the first bits of its hash: counts over all texts."""
     block = 1 << _BLOCK_BITS
@@ -87,7 +109,7 @@ def _sketch(docs: DataFrame, width: int) -> np.ndarray:
 
 
 def _prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per text: set size, a digest of the set, its prefix and how common the prefix is.
+    """Per text: set size, a digest and a bitmap of the set, its prefix and how common the prefix is.
 
     The prefix has one shingle more than a single common one needs.  Counts in
     the sketch hold strangers of the same slot, so only what lies clearly above
@@ -101,22 +123,25 @@ def _prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in text_slices(batch, "text"):
-                sizes, digests, prefixes, common = [], [], [], []
+                sizes, digests, bitmaps, prefixes, common = [], [], [], [], []
                 for s in shingle_sets(data, offsets, width):
                     counts = shared.value[(s >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)]
                     chosen = np.lexsort((s, counts))[:len(s) - least_overlap(len(s), percent) + 2]
                     sizes.append(len(s))
                     digests.append(np.array([np.bitwise_xor.reduce(mix(s)), np.add.reduce(mix(s + np.uint64(1)))],
                                             np.uint64).tobytes() if len(s) else None)
+                    bitmaps.append(parity_bitmap(s))
                     prefixes.append(s[chosen].view(np.int64))
                     common.append(float(np.log1p(np.maximum(counts[chosen] - usual, 0)).mean()) if len(s) else 0.0)
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                     pa.array(prefixes, pa.list_(pa.int64())), pa.array(common, pa.float64())],
-                    ["doc_id", "n_shingles", "set_digest", "prefix", "common"])
+                     pa.array(bitmaps, pa.binary()), pa.array(prefixes, pa.list_(pa.int64())),
+                     pa.array(common, pa.float64())],
+                    ["doc_id", "n_shingles", "set_digest", "bitmap", "prefix", "common"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id bigint, n_shingles bigint, set_digest binary, prefix array<bigint>, common double")
+        run, "doc_id bigint, n_shingles bigint, set_digest binary, bitmap binary, "
+             "prefix array<bigint>, common double")
 
 
 def _boundary(sets: DataFrame) -> int:
@@ -163,13 +188,36 @@ def _may_match(percent: int, a: str = "", b: str = "other_") -> Column:
     return (100 + percent) * left >= percent * (F.col(f"{a}size") + F.col(f"{b}size"))
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+def _possible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs `a`, `b` that the bitmaps of their sets do not rule out.
+
+    Sets of sizes m and n are similar only if they differ in at most
+    (m + n) * (100 - percent) / (100 + percent) shingles.
+    """
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            maps = zip(batch.column("x"), batch.column("y"))
+            least = np.array([least_difference(*(np.frombuffer(m.as_buffer(), np.uint8) for m in both)) for both in maps],
+                             np.int64)
+            sizes = batch.column("sizes").to_numpy()
+            yield batch.select(["a", "b"]).filter(pa.array((100 + percent) * least <= (100 - percent) * sizes))
+
+    def side(name: str, bitmap: str) -> DataFrame:
+        return nodes.select(F.col("doc_id").alias(name), F.col("n_shingles").alias(f"size_{name}"),
+                            F.col("bitmap").alias(bitmap))
+
+    return (pairs.join(side("a", "x"), "a").join(side("b", "y"), "b")
+            .select("a", "b", (F.col("size_a") + F.col("size_b")).alias("sizes"), "x", "y")
+            .mapInArrow(compare, "a bigint, b bigint"))
+
+
+def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs `a`, `b` of texts that are similar, by their whole sets.
 
     Most texts stand on one side of their pairs only, so each join moves the
     sets of its side alone.
     """
-    pairs = stage(pairs, "pairs")
+    pairs = stage(_possible(pairs, nodes, percent), "pairs")
     sides = (pairs.select(F.col("a").alias("doc_id"), F.lit(True).alias("is_a"), F.lit(False).alias("is_b"))
              .unionByName(pairs.select(F.col("b").alias("doc_id"), F.lit(False).alias("is_a"),
                                        F.lit(True).alias("is_b"))))
@@ -210,11 +258,16 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     reaches by links, itself included.  Words are those of `words.py`.  A text
     with fewer than `width` words has its whole sequence as its one shingle; a
     null or empty text has none and links with nothing.  Repeated rows repeat.
+    `percent` must be above 50: below, similar sets may share fewer shingles
+    than the join looks for.
     """
+    if not 50 < percent <= 100:
+        raise ValueError("percent must be above 50 and at most 100")
     sets = stage(_prefixes(docs, width, percent), "prefixes")
     classes = stage(sets.where("n_shingles > 0").groupBy("set_digest").agg(F.min("doc_id").alias("node")), "classes")
     nodes = sets.join(classes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     keys = _keys(nodes, _boundary(sets), percent)
+    bitmaps = nodes.select("doc_id", "n_shingles", "bitmap")
 
     # a set has each of its keys once
     shared = stage(keys.groupBy("key").agg(F.count("*").alias("sets")).where("sets > 1").select("key"), "shared-keys")
@@ -230,7 +283,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     first = (lists.where(F.col("node") != F.col("other_node")).where(_may_match(percent))
              .groupBy("node").agg(F.max(F.struct("other_common", (-F.col("other_node")).alias("order"))).alias("best"))
              .select(F.col("node").alias("a"), (-F.col("best.order")).alias("b")))
-    linked = _verified(first, docs, width, percent)
+    linked = _verified(first, bitmaps, docs, width, percent)
     # links lead to ever more central sets, so following one twice ends in the same component
     upper = linked.select(F.col("a").alias("b"), F.col("b").alias("c"))
     labels = stage(linked.join(upper, "b", "left").select(F.col("a").alias("node"), F.coalesce("c", "b").alias("label")),
@@ -245,7 +298,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     rest = (named.join(others, (named["key"] == others["key"]) & (F.col("node") < F.col("other_node")) &
                        (F.col("label") != F.col("other_label")) & _may_match(percent))
             .select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct())
-    links = linked.unionByName(_verified(rest, docs, width, percent))
+    links = linked.unionByName(_verified(rest, bitmaps, docs, width, percent))
 
     reached = smallest_reachable(links)
     groups = classes.join(reached, "node", "left").select("set_digest", F.coalesce("component", "node").alias("group"))

@@ -9,6 +9,7 @@ chance of about 3 %.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,19 +36,20 @@ _LOWERED[65:91] += 32
 _BYTE_VALUES = mix((_LOWERED.astype(np.uint64) + np.uint64(1)) * _BASE)
 
 
-class _Powers:
-    """Powers of the hash base and of its inverse, grown to the longest slice seen."""
+def _raised(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first n powers of the hash base and of its inverse."""
+    return tuple(np.multiply.accumulate(np.concatenate([np.ones(1, np.uint64), np.full(n - 1, b)]))
+                 for b in (_BASE, _INVERSE))
 
-    up = down = np.ones(1, np.uint64)
 
-    @classmethod
-    def of(cls, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(cls.up) < n:
-            size = max(n, SLICE_BYTES)
-            cls.up, cls.down = (
-                np.multiply.accumulate(np.concatenate([np.ones(1, np.uint64), np.full(size, b)]))
-                for b in (_BASE, _INVERSE))
-        return cls.up, cls.down
+@lru_cache(1)
+def _usual_powers() -> tuple[np.ndarray, np.ndarray]:
+    return _raised(2 * SLICE_BYTES)
+
+
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least n powers; those for a single very long word are not kept."""
+    return _usual_powers() if n <= 2 * SLICE_BYTES else _raised(n)
 
 
 def text_slices(batch: pa.RecordBatch, column: str,
@@ -70,10 +72,35 @@ def text_slices(batch: pa.RecordBatch, column: str,
         start = stop
 
 
+def _next_space(data: np.ndarray, start: int) -> int:
+    """The place of the first space at or after `start`, or the end."""
+    while start < len(data):
+        spaces = np.flatnonzero(_IS_SPACE[data[start:start + SLICE_BYTES]])
+        if len(spaces):
+            return start + int(spaces[0])
+        start += SLICE_BYTES
+    return len(data)
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and the index of each text's first word (with the end)."""
+    """Hashes of all words in order, and the index of each text's first word (with the end).
+
+    One text longer than a slice is read in parts that end at a space.
+    """
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+    if len(offsets) == 2 and len(data) > 2 * SLICE_BYTES:
+        parts, start = [], 0
+        while start < len(data):
+            stop = _next_space(data, min(start + SLICE_BYTES, len(data)))
+            parts.append(_hashes(data[start:stop], np.array([0, stop - start]))[0])
+            start = stop
+        words = np.concatenate(parts)
+        return words, np.array([0, len(words)])
+    return _hashes(data, offsets)
+
+
+def _hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     inside = ~_IS_SPACE[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
@@ -82,7 +109,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     ends = inside.copy()
     ends[:-1] &= ~inside[1:] | edge[1:-1]
     first, last = np.flatnonzero(begins), np.flatnonzero(ends)
-    up, down = _Powers.of(len(data))
+    up, down = _powers(len(data))
     sums = np.cumsum(_BYTE_VALUES[data] * up[:len(data)])
     before = np.where(first > 0, sums[first - 1], np.uint64(0))
     return mix((sums[last] - before) * down[first]), np.searchsorted(first, offsets)

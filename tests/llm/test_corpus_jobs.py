@@ -82,6 +82,37 @@ def test_similar_groups_equal_brute_force(spark, none, width, percent):
     assert similar_texts.similar_groups(none).count() == 0
 
 
+def test_texts_of_shared_passages_are_not_similar(spark):
+    """Made-up texts put together from a few passages: they share most shingles and only some are near copies."""
+    rng = random.Random(9)
+    passages = [" ".join(str(rng.randrange(900)) for _ in range(60)) for _ in range(6)]
+    texts = {i: " ".join([*rng.sample(passages, 4), *(str(rng.randrange(900)) for _ in range(rng.choice([3, 30])))])
+             for i in range(90)}
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_texts.similar_groups(rows, 5, 80).collect()}
+    assert got == _groups(texts, 5, 80)
+
+
+def test_bitmaps_never_show_too_large_a_difference():
+    rng = np.random.default_rng(4)
+    for a, b in [(1, 1), (3, 70), (64, 65), (500, 900), (1000, 1000)]:
+        x = np.unique(rng.integers(0, 1 << 63, a).astype(np.uint64))
+        y = np.unique(np.concatenate([x[:a // 2], rng.integers(0, 1 << 63, b).astype(np.uint64)]))
+        maps = [np.frombuffer(similar_texts.parity_bitmap(s), np.uint8) for s in (x, y)]
+        assert 0 < similar_texts.least_difference(*maps) <= len(np.setxor1d(x, y))
+        assert similar_texts.least_difference(maps[0], maps[0]) == 0
+
+
+def test_words_of_a_long_text_equal_those_of_its_parts():
+    from lendspark.llm import words
+
+    text = (b"one two  three\n" * 200_000) + b"x" * 1_500_000 + b" end"
+    whole, _ = words.word_hashes(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
+    alone = [words.word_hashes(np.frombuffer(w, np.uint8), np.array([0, len(w)]))[0][0]
+             for w in (b"one", b"two", b"three", b"x" * 1_500_000, b"end")]
+    assert whole.tolist() == alone[:3] * 200_000 + alone[3:]
+
+
 def test_components_of_a_path_and_a_hub(spark):
     links = [(i, i + 1) for i in range(30)] + [(100, i) for i in range(101, 140)] + [(7, 7), (3, 2)]
     got = components.smallest_reachable(spark.createDataFrame(links, "a long, b long")).collect()
