@@ -1,11 +1,16 @@
 """An n-gram language model of a corpus, and the scores of its texts.
 
-The model counts every word, pair and triple of the training texts.  Texts are
-gathered in blocks.  Each block's n-grams form tries, one for each shard of the
-contexts: a level is an Elias-Fano sequence of `place of the context * width +
-word`.  A shard's task merges the tries that all blocks sent to it and answers
-each block with the counts in the whole corpus, in the order of the block's own
-trie, so no machine ever holds the whole model.
+The model counts every word, pair and triple of the training texts and lies in a
+trie, cut into shards by context.  A level of the trie is an Elias-Fano sequence
+of `place of the context * width + word`, so the words after one context stand
+together and a word is found among them by a successor search in the sequence as
+it is stored.  Beside it stand the quantised counts that the smoothed
+probabilities are made of: exact up to 2,047, then cut to eleven binary digits,
+which changes a logarithm by less than 0.0005.
+
+Texts are gathered in blocks.  Each block sends every shard a trie of its own
+n-grams.  The shard's task builds its part of the model from them and looks up
+the n-grams of each block in it, so no machine ever holds the whole model.
 
 P(w | u v) is by interpolated absolute discounting over all n-grams, so the
 probabilities of all words after a context add up to one.  Single words have
@@ -193,6 +198,25 @@ class _Sent:
         return context[first] * np.int64(width) + word[last]
 
 
+def quantised(hits: np.ndarray) -> np.ndarray:
+    """Counts in 16 bits: the first eleven binary digits and how many more there are."""
+    more = np.maximum(np.frexp(hits.astype(np.float64))[1] - 11, 0)
+    return (more << 11 | hits.astype(np.int64) >> more).astype(np.uint16)
+
+
+def restored(codes: np.ndarray) -> np.ndarray:
+    """Quantised counts as numbers, the digits cut off being zero."""
+    codes = codes.astype(np.int64)
+    return (codes & 2047) << (codes >> 11)
+
+
+class Level:
+    """One level of a shard's trie: n-grams in the order of their keys, with quantised counts."""
+
+    def __init__(self, keys: np.ndarray, universe: int, hits: np.ndarray):
+        self.keys, self.hits = EliasFano.of(keys, universe), quantised(hits)
+
+
 def _merged(keys: list[np.ndarray], hits: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """The distinct keys, their summed hits, and the place of each given key among them; empties `keys`."""
     stops, joined = np.cumsum([len(k) for k in keys]), np.concatenate(keys)
@@ -206,7 +230,8 @@ def _merged(keys: list[np.ndarray], hits: list[np.ndarray]) -> tuple[np.ndarray,
 def _answers(shard: int, tries: list[_Sent], spread: np.ndarray, shards: int) -> tuple[list[bytes], bytes]:
     """For each trie the counts of its n-grams over all tries, and the shard's sums.
 
-    Words and pairs come with the number of different words seen after them.
+    Words and pairs come with the number of different words seen after them;
+    pairs and triples are looked up in the shard's levels.
     """
     own = [t.words % np.uint64(shards) == shard for t in tries]
     all_hits = [np.zeros(len(t.words), np.int32) for t in tries]
@@ -214,23 +239,36 @@ def _answers(shard: int, tries: list[_Sent], spread: np.ndarray, shards: int) ->
         hits[mine] = t.word_hits
     words, word_hits, word_at = _merged([t.words for t in tries], all_hits)
     width = len(words)
-    pairs, pair_hits, pair_at = _merged(
-        [t.keys(0, at, at, width) for at, t in zip(word_at, tries)], [t.pair_hits for t in tries])
-    triples, triple_hits, triple_at = _merged(
-        [t.keys(1, two, at, width) for two, at, t in zip(pair_at, word_at, tries)], [t.triple_hits for t in tries])
+
+    def second(k: int) -> np.ndarray:
+        return tries[k].keys(0, word_at[k], word_at[k], width)
+
+    pairs, pair_hits, _ = _merged([second(k) for k in range(len(tries))], [t.pair_hits for t in tries])
+    level2 = Level(pairs, width ** 2, pair_hits)
     after_word = np.bincount(pairs[pair_hits > 0] // width, minlength=width)
-    after_pair = np.bincount(triples[triple_hits > 0] // width, minlength=len(pairs))
+    del pairs, pair_hits
+
+    def third(k: int, pair_at: np.ndarray) -> np.ndarray:
+        return tries[k].keys(1, pair_at, word_at[k], width)
+
+    pair_at = [level2.keys.find(second(k)).astype(np.int32) for k in range(len(tries))]
+    triples, triple_hits, _ = _merged([third(k, at) for k, at in enumerate(pair_at)], [t.triple_hits for t in tries])
+    level3 = Level(triples, len(level2.hits) * width, triple_hits)
+    after_pair = np.bincount(triples[triple_hits > 0] // width, minlength=len(level2.hits))
+    del triples, triple_hits
+
     at = np.minimum(np.searchsorted(words, spread), width - 1)
     sums = _packed(np.array([word_hits.sum(), np.count_nonzero(word_hits)]),
                    np.where(words[at] == spread, after_word[at], 0))
-    return [_packed(word_hits[one[mine]], after_word[one[mine]], pair_hits[two], after_pair[two], triple_hits[three])
-            for one, mine, two, three in zip(word_at, own, pair_at, triple_at)], sums
+    return [_packed(word_hits[one[mine]], after_word[one[mine]], level2.hits[two], after_pair[two],
+                    level3.hits[level3.keys.find(third(k, two))])
+            for k, (one, mine, two) in enumerate(zip(word_at, own, pair_at))], sums
 
 
 def _discounted(hits: np.ndarray, context: np.ndarray, after: np.ndarray, shorter: np.ndarray) -> np.ndarray:
     """Probabilities after a context seen `context` times with `after` different words."""
     share = (np.maximum(hits - DISCOUNT, 0) + DISCOUNT * after * shorter) / np.maximum(context, 1)
-    return np.where(context > 0, share, shorter)
+    return np.where(context > 0, np.minimum(share, 1), shorter)
 
 
 def score_documents(docs: DataFrame, held_out: Column, block_tokens: int = 1 << 21,
@@ -289,6 +327,7 @@ def score_documents(docs: DataFrame, held_out: Column, block_tokens: int = 1 <<
         for shard, (words, pairs, triples) in enumerate(grams.shards(spread, shards)):
             (word_hits[words], after_word[words], pair_hits[pairs], after_pair[pairs],
              triple_hits[triples]) = _unpacked(found[shard])
+        pair_hits, triple_hits = restored(pair_hits), restored(triple_hits)
         known = np.isin(grams.words, spread)
         after_word[known] = after_spread[np.searchsorted(spread, grams.words[known])]
         single = ((word_hits + 1) / (tokens + distinct + 1))[grams.word]

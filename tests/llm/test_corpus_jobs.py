@@ -252,6 +252,12 @@ def test_elias_fano_finds_what_is_there():
         assert EliasFano.of(values, universe).find(asked).tolist() == [want.get(v, -1) for v in asked.tolist()]
 
 
+def test_quantised_counts_are_exact_or_close():
+    counts = np.array([0, 1, 2, 2047, 2048, 2049, 5000, 123_456_789, 1 << 40])
+    back = ngram_model.restored(ngram_model.quantised(counts))
+    assert (back[:5] == counts[:5]).all() and (back <= counts).all() and (back >= counts * (1 - 2 ** -10)).all()
+
+
 @pytest.mark.parametrize("block_tokens", [2, 1000])
 def test_model_scores(spark, docs, none, block_tokens):
     from pyspark.sql import functions as F
