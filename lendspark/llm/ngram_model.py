@@ -37,6 +37,8 @@ END = np.uint64(0x0123456789ABCDEF)
 DISCOUNT = 0.75
 #: Words with at least this share of a block's tokens can have their pairs spread over all shards.
 FREQUENT = 1 / 4096
+#: Tokens of a block whose probabilities are computed at a time.
+SCORED_TOGETHER = 1 << 18
 #: Spark's setting to delete a query's shuffle files when it ends.
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -321,26 +323,32 @@ def score_documents(docs: DataFrame, held_out: Column, block_tokens: int = 1 <<
     def score(block: pa.Table, counted: pa.Table) -> pa.Table:
         grams = Grams(block["data"][0], block["held_out"][0])
         word_hits, after_word = np.zeros((2, grams.width), np.int64)
-        pair_hits, after_pair = np.zeros((2, len(grams.pairs)), np.int64)
-        triple_hits = np.zeros(len(grams.triples), np.int64)
+        pair_hits, after_pair = np.zeros(len(grams.pairs), np.uint16), np.zeros(len(grams.pairs), np.int32)
+        triple_hits = np.zeros(len(grams.triples), np.uint16)
         found = dict(zip(counted["shard"].to_pylist(), counted["data"]))
         for shard, (words, pairs, triples) in enumerate(grams.shards(spread, shards)):
             (word_hits[words], after_word[words], pair_hits[pairs], after_pair[pairs],
              triple_hits[triples]) = _unpacked(found[shard])
-        pair_hits, triple_hits = restored(pair_hits), restored(triple_hits)
         known = np.isin(grams.words, spread)
         after_word[known] = after_spread[np.searchsorted(spread, grams.words[known])]
-        single = ((word_hits + 1) / (tokens + distinct + 1))[grams.word]
-        chance = _discounted(pair_hits[grams.pair], word_hits[grams.before], after_word[grams.before], single)
-        chance[grams.inner] = _discounted(triple_hits[grams.triple], pair_hits[grams.context], after_pair[grams.context],
-                                          chance[grams.inner])
+        single = (word_hits + 1) / (tokens + distinct + 1)
+        chance, inner_before = np.empty(len(grams.word)), 0
+        for start in range(0, len(chance), SCORED_TOGETHER):
+            part = slice(start, start + SCORED_TOGETHER)
+            word, before, inner = grams.word[part], grams.before[part], grams.inner[part]
+            likely = _discounted(restored(pair_hits[grams.pair[part]]), word_hits[before], after_word[before], single[word])
+            triples = slice(inner_before, inner_before + np.count_nonzero(inner))
+            context, inner_before = grams.context[triples], triples.stop
+            likely[inner] = _discounted(restored(triple_hits[grams.triple[triples]]), restored(pair_hits[context]),
+                                       after_pair[context], likely[inner])
+            chance[part] = np.log10(likely)
         return pa.table({
             "doc_id": block["doc_id"][0].values, "held_out": block["held_out"][0].values,
             "n_tokens": pa.array(grams.lengths.astype(np.int64)),
             "n_known": pa.array(np.add.reduceat(word_hits[grams.word] > 0, grams.starts, dtype=np.int64)),
             "train_tokens": pa.array(np.full(len(grams.lengths), tokens)),
-            "base_score": pa.array(np.add.reduceat(np.log10(single), grams.starts)),
-            "score": pa.array(np.add.reduceat(np.log10(chance), grams.starts))})
+            "base_score": pa.array(np.add.reduceat(np.log10(single)[grams.word], grams.starts)),
+            "score": pa.array(np.add.reduceat(chance, grams.starts))})
 
     return blocks.select("block", "doc_id", "held_out", "data").groupBy("block").cogroup(
         answers.where("block is not null").groupBy("block")).applyInArrow(

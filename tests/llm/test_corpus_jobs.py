@@ -273,9 +273,11 @@ def test_model_scores(spark, docs, none, block_tokens):
 
 
 @pytest.mark.parametrize("block_tokens, shard_tokens", [(100, 40), (5000, 300), (1 << 22, 1 << 21)])
-def test_model_counts_every_pair_and_triple(spark, block_tokens, shard_tokens):
+def test_model_counts_every_pair_and_triple(spark, monkeypatch, block_tokens, shard_tokens):
     from pyspark.sql import functions as F
 
+    monkeypatch.setattr(ngram_model, "SCORED_TOGETHER", 70)
+
     rng = random.Random(5)
     words = [f"w{k}" for k in range(1500)]
     texts = [["", *rng.choices(words, [1 / (k + 1) for k in range(1500)], k=rng.randrange(60)), ""] for _ in range(120)]
