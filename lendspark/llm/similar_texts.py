@@ -34,6 +34,8 @@ from lendspark.llm.words import mix, text_slices, word_hashes
 
 SKETCH_BITS = 20
 _BLOCK_BITS = 14
+#: Texts are taken in runs of about this size, so that the arrays made from them stay small.
+TEXT_BYTES = 1 << 18
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> Iterator[np.ndarray]:
@@ -82,11 +84,17 @@ def _sketch(docs: DataFrame, width: int) -> np.ndarray:
     block = 1 << _BLOCK_BITS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << SKETCH_BITS, np.int64)
+        counts, slots, size = np.zeros(1 << SKETCH_BITS, np.int64), [], 0
         for batch in batches:
-            for _, data, offsets in text_slices(batch, "text"):
-                sets = np.concatenate(list(shingle_sets(data, offsets, width)))
-                counts += np.bincount((sets >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), minlength=len(counts))
+            for _, data, offsets in text_slices(batch, "text", TEXT_BYTES):
+                for s in shingle_sets(data, offsets, width):
+                    slots.append((s >> np.uint64(64 - SKETCH_BITS)).astype(np.int32))
+                    size += len(s)
+                if size > len(counts):
+                    counts += np.bincount(np.concatenate(slots), minlength=len(counts))
+                    slots, size = [], 0
+        if slots:
+            counts += np.bincount(np.concatenate(slots), minlength=len(counts))
         parts = counts.reshape(-1, block)
         held = np.flatnonzero(parts.any(1))
         yield pa.RecordBatch.from_arrays(
@@ -122,7 +130,7 @@ def _prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, data, offsets in text_slices(batch, "text"):
+            for rows, data, offsets in text_slices(batch, "text", TEXT_BYTES):
                 sizes, digests, bitmaps, prefixes, common = [], [], [], [], []
                 for s in shingle_sets(data, offsets, width):
                     counts = shared.value[(s >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)]
@@ -225,7 +233,7 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, p
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, data, offsets in text_slices(batch, "text"):
+            for rows, data, offsets in text_slices(batch, "text", TEXT_BYTES):
                 sets = [s.view(np.int64) for s in shingle_sets(data, offsets, width)]
                 yield pa.RecordBatch.from_arrays(
                     [*(rows.column(c) for c in ("doc_id", "is_a", "is_b")), pa.array(sets, pa.list_(pa.int64()))],

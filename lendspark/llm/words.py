@@ -42,14 +42,13 @@ def _raised(n: int) -> tuple[np.ndarray, np.ndarray]:
                  for b in (_BASE, _INVERSE))
 
 
-@lru_cache(1)
-def _usual_powers() -> tuple[np.ndarray, np.ndarray]:
-    return _raised(2 * SLICE_BYTES)
+_kept_powers = lru_cache(1)(_raised)
 
 
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """At least n powers; those for a single very long word are not kept."""
-    return _usual_powers() if n <= 2 * SLICE_BYTES else _raised(n)
+    size = 1 << max(10, (n - 1).bit_length())
+    return _kept_powers(size) if size <= 2 * SLICE_BYTES else _raised(n)
 
 
 def text_slices(batch: pa.RecordBatch, column: str,
@@ -89,10 +88,10 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     """
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    if len(offsets) == 2 and len(data) > 2 * SLICE_BYTES:
+    if len(offsets) == 2 and len(data) > SLICE_BYTES:
         parts, start = [], 0
         while start < len(data):
-            stop = _next_space(data, min(start + SLICE_BYTES, len(data)))
+            stop = _next_space(data, min(start + SLICE_BYTES // 4, len(data)))
             parts.append(_hashes(data[start:stop], np.array([0, stop - start]))[0])
             start = stop
         words = np.concatenate(parts)
