@@ -66,11 +66,11 @@ def overwrite_partitions(rows: DataFrame, target: str, column: str) -> None:
      .partitionBy(column).parquet(target))
 
 
-def _apply(spark: SparkSession, copy: str, target: str, column: str) -> None:
+def _apply(spark: SparkSession, copy: str, target: str, column: str, found: T.StructType | None = None) -> None:
     """Replace the partitions of `target` that `copy` holds; repeating it changes nothing."""
     if not any("=" in name for name in _children(spark, copy)):
         return
-    found = spark.read.parquet(copy).schema
+    found = found or spark.read.parquet(copy).schema
     # partition values go from folder name to folder name, as text
     schema = T.StructType([T.StructField(f.name, T.StringType()) if f.name == column else f for f in found.fields])
     overwrite_partitions(spark.read.schema(schema).parquet(copy), target, column)
@@ -103,5 +103,5 @@ def replace_partitions(rows: DataFrame, target: str, column: str, values: list[s
     copy = f"{copies_folder(target)}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     rows.write.partitionBy(column).parquet(copy)
     _mark(spark, copy, COMPLETE)
-    _apply(spark, copy, target, column)
+    _apply(spark, copy, target, column, rows.schema)
     _remove(spark, copy)
