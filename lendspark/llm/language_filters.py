@@ -2,7 +2,8 @@
 
 Every language has a Bloom filter of its usual n-grams.  The filters are stored
 side by side, one bit per language in each slot, so a few look-ups return all
-languages that contain an n-gram.  A text's n-grams are counted per language;
+languages that contain an n-gram; more than 64 languages take several layers of
+slots.  A text's n-grams are counted per language;
 counts are corrected for the false positives that each filter's fill implies,
 and the highest wins.
 """
@@ -21,8 +22,13 @@ from lendspark.llm.words import mix
 UNKNOWN = "und"
 
 
+LAYER_LANGUAGES = 64
+
+
 @dataclass(frozen=True)
 class LanguageFilters:
+    """`masks` has one row of slots per layer of up to 64 languages."""
+
     languages: tuple[str, ...]
     masks: np.ndarray
     false_rates: np.ndarray
@@ -59,22 +65,26 @@ def _runs(batch: pa.RecordBatch, characters: int = 300_000) -> Iterator[tuple[pa
             start, total = k + 1, 0
 
 
+def _per_language(masks: np.ndarray, languages: int) -> Iterator[np.ndarray]:
+    """For one language after the other, its bit in each mask."""
+    for k in range(languages):
+        layer, bit = divmod(k, LAYER_LANGUAGES)
+        yield masks[layer] >> masks.dtype.type(bit) & masks.dtype.type(1)
+
+
 def train(labelled: DataFrame, size: int = 4, rows_per_language: int = 20_000, least_rate: float = 5e-5,
           bits: int = 20, hashes: int = 3) -> LanguageFilters:
     """Filters from a table of `doc_id`, `text` and `lang`; rows without either are left out.
 
     At most about `rows_per_language` rows of a language, chosen by a hash of
     doc_id, are read.  A language's filter holds the n-grams that make up at
-    least `least_rate` of its own, so no more than 1 / least_rate of them, for
-    up to 64 languages.
+    least `least_rate` of its own, so no more than 1 / least_rate of them.
     """
     labelled = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("doc_id", "lang", "text")
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    if len(counts) > 64:
-        raise ValueError(f"{len(counts)} languages; the filters hold up to 64")
     languages = tuple(sorted(counts))
     if not languages:
-        return LanguageFilters((), np.zeros(1 << bits, np.uint64), np.zeros(0), 0, size, hashes)
+        return LanguageFilters((), np.zeros((0, 1 << bits), np.uint64), np.zeros(0), 0, size, hashes)
     share = F.create_map(*(F.lit(x) for lang in languages
                            for x in (lang, min(1.0, rows_per_language / counts[lang]))))
     sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
@@ -97,27 +107,31 @@ def train(labelled: DataFrame, size: int = 4, rows_per_language: int = 20_000, l
     usual = (grams.join(F.broadcast(totals), "lang_no").where(F.col("hits") >= least_rate * F.col("total"))
              .select("lang_no", "gram").toPandas())
 
-    masks = np.zeros(1 << bits, np.min_scalar_type((1 << len(languages)) - 1))
+    layers = -(-len(languages) // LAYER_LANGUAGES)
+    masks = np.zeros((layers, 1 << bits), np.min_scalar_type((1 << min(len(languages), LAYER_LANGUAGES)) - 1))
     one = masks.dtype.type(1)
     for k in range(len(languages)):
         own = usual["gram"].to_numpy()[usual["lang_no"].to_numpy() == k].view(np.uint64)
+        layer, bit = divmod(k, LAYER_LANGUAGES)
         for slots in _slots(own, hashes, bits):
-            masks[np.unique(slots)] |= one << k
-    fill = np.array([np.count_nonzero(masks >> k & one) for k in range(len(languages))])
+            masks[layer, np.unique(slots)] |= one << masks.dtype.type(bit)
+    fill = np.array([np.count_nonzero(x) for x in _per_language(masks, len(languages))])
     return LanguageFilters(languages, masks, (fill / (1 << bits)) ** hashes,
                            languages.index(max(languages, key=counts.get)), size, hashes)
 
 
 def _decide(texts: list[str | None], model: LanguageFilters) -> tuple[list[str], list[float], list[float]]:
     grams, starts = _grams([t or "" for t in texts], model.size)
-    bits = len(model.masks).bit_length() - 1
-    one = model.masks.dtype.type(1)
-    found = np.full(len(grams), ~(one ^ one))
+    bits = model.masks.shape[1].bit_length() - 1
+    found = np.full((len(model.masks), len(grams)), np.iinfo(model.masks.dtype).max, model.masks.dtype)
     for slots in _slots(grams, model.hashes, bits):
-        found &= model.masks[slots]
-    sums = np.concatenate([np.zeros((len(model.languages), 1), np.int64), np.array(
-        [np.cumsum(found >> k & one, dtype=np.int64) for k in range(len(model.languages))])], 1)
-    hits = np.diff(sums[:, starts])
+        for layer, masks in zip(found, model.masks):
+            layer &= masks[slots]
+    hits = np.empty((len(model.languages), len(texts)), np.int64)
+    sums = np.zeros(len(grams) + 1, np.int32)
+    for own, holds in zip(hits, _per_language(found, len(model.languages))):
+        np.cumsum(holds, out=sums[1:])
+        own[:] = np.diff(sums[starts])
     lengths = np.diff(starts)
     rates = model.false_rates[:, None]
     hits = np.maximum(0, (hits - rates * lengths) / np.maximum(1 - rates, 1e-9))

@@ -233,6 +233,15 @@ def test_languages_on_held_out_rows(spark, none):
     assert {r.lang_pred for r in language_filters.predict(table, untrained).collect()} == {"und"}
 
 
+def test_more_languages_than_one_layer_holds(spark):
+    # made-up languages, each with words of its own two letters
+    pairs = [a + b for a in "abcdefghi" for b in "klmnopqr"][:70]
+    texts = [(k, " ".join([pair * n for n in (2, 3, 4)] * 5), pair) for k, pair in enumerate(pairs)]
+    table = spark.createDataFrame(texts, "doc_id int, text string, lang string")
+    got = {r.doc_id: r.lang_pred for r in language_filters.predict(table, language_filters.train(table)).collect()}
+    assert got == {k: lang for k, _, lang in texts}
+
+
 def test_texts_of_other_languages_are_dropped(spark):
     # made-up languages; the last text but one borrows a single word
     rng = random.Random(6)
