@@ -1,5 +1,6 @@
 """Reference SQL (DuckDB dialect) for the arrears reports, used by the tests."""
 
+from lendspark.operators.grants_sql import ASSIGNED_CTE, GRANTED_CTE
 from lendspark.operators.portfolio_sql import BALANCE_SUM, PORTFOLIO_ROWS_CTE, TARGETS
 
 # Days past due of each loan and month: the latest row, then the most days.
@@ -52,3 +53,33 @@ moved AS (
 SELECT *, balance::DOUBLE / (sum(balance) OVER (PARTITION BY period, agency_id, from_band))::DOUBLE AS share
 FROM moved
 """
+
+ARREARS_BY_GRANT_MONTH_SQL = f"""
+WITH {ASSIGNED_CTE},{GRANTED_CTE},{DAYS_CTE},
+canonical AS (
+  SELECT rtrim(account_id) AS account_id, rtrim(note_id) AS note_id, granted_at, amount,
+         strftime(granted_at, '%Y%m') AS grant_month
+  FROM loans
+  WHERE granted_at < TIMESTAMP '2026-08-01'
+  QUALIFY row_number() OVER (PARTITION BY rtrim(account_id), rtrim(note_id), granted_at
+                             ORDER BY loaded_at DESC, amount DESC NULLS LAST) = 1
+),
+aged AS (
+  SELECT c.*, a.agency_id,
+         unnest(range(0, 1 + date_diff('month', c.granted_at, TIMESTAMP '2026-07-01')))::INT AS age
+  FROM canonical c LEFT JOIN granted g USING (account_id, note_id, granted_at)
+  LEFT JOIN assigned a USING (analyst_id)
+),
+worst AS (
+  SELECT s.grant_month, s.agency_id, s.age, s.amount, coalesce(max(d.days_past_due), 0) AS days
+  FROM aged s LEFT JOIN days d ON d.account_id = s.account_id AND d.note_id = s.note_id
+    AND d.granted_at = s.granted_at AND d.period >= s.grant_month
+    AND d.period <= strftime(s.granted_at + to_months(s.age), '%Y%m')
+  GROUP BY s.account_id, s.note_id, s.granted_at, s.grant_month, s.agency_id, s.age, s.amount
+)
+SELECT grant_month, agency_id, age, count(*) AS loan_count, coalesce(sum(amount), 0)::DECIMAL(28,2) AS loan_amount,
+       count(*) FILTER (days > 9) AS arrears9_count, count(*) FILTER (days > 31) AS arrears31_count,
+       coalesce(sum(amount) FILTER (days > 31), 0)::DECIMAL(28,2) AS arrears31_amount,
+       arrears31_count / loan_count AS arrears31_rate
+FROM worst GROUP BY grant_month, agency_id, age
+"""

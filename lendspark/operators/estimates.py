@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from lendspark.operators import disbursements as disb
 from lendspark.operators import portfolio as pf
+from lendspark.operators.arrears import agency_arrears_rates
 from lendspark.policy import DEFAULT_POLICY, Policy
-from lendspark.schemas import MONEY_SUM
+from lendspark.schemas import MONEY_SUM, RATIO
 from lendspark.sources import Sources
 
 QUARTILES = (0.25, 0.50, 0.75, 0.90)
@@ -178,14 +179,16 @@ def forecast_daily_disbursements(src: Sources, policy: Policy = DEFAULT_POLICY,
     )
 
 
-def suggest_monthly_targets(src: Sources, policy: Policy = DEFAULT_POLICY,
+def suggest_monthly_targets(src: Sources, arrears: DataFrame, policy: Policy = DEFAULT_POLICY,
                             months: int = 3) -> DataFrame:
     """Proposed production and portfolio targets per agency for the month after the data.
 
     Production targets: the mean of the last `months` complete months, scaled
     by the growth of those months over the `months` before.  Portfolio target:
-    the latest opening portfolio scaled by its month-over-month growth.  The
-    arrears targets stay the policy values: the snapshots carry no arrears.
+    the latest opening portfolio scaled by its month-over-month growth.  Arrears
+    targets: the agency's lowest arrears rates of the last `months` months,
+    which it has shown it can reach; the policy's for an agency without a
+    portfolio in them.
     """
     prod = disb.monthly_disbursements_by_agency(src, policy)
     hist = pf.agency_portfolio_history(src, policy)
@@ -223,4 +226,9 @@ def suggest_monthly_targets(src: Sources, policy: Policy = DEFAULT_POLICY,
         F.coalesce("loan_count_target", F.lit(0)).cast("bigint").alias("loan_count_target"),
         F.coalesce("loan_amount_target", F.lit(Decimal("0.00")).cast(MONEY_SUM)).alias("loan_amount_target"),
         "portfolio_target")
-    return pf.with_targets(out, policy)
+    best = (agency_arrears_rates(src, arrears, policy).where(recent)
+            .groupBy(F.col("agency_id").alias("_agency"))
+            .agg(*[F.min(f"arrears{n}_rate").cast(RATIO).alias(f"_best{n}") for n in (9, 31)]))
+    j = pf.with_targets(out, policy).join(best, F.col("agency_id").eqNullSafe(F.col("_agency")), "left")
+    return j.select(*out.columns, *[F.coalesce(f"_best{n}", f"arrears{n}_target").alias(f"arrears{n}_target")
+                                    for n in (9, 31)])

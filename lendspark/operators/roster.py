@@ -140,11 +140,15 @@ def duplicate_staff_records(src: Sources) -> DataFrame:
 BROADCAST_ROWS = 1_000_000
 
 
+def sent_if_small(assignments: DataFrame) -> DataFrame:
+    """The rows, to be sent to every task if there are at most a million, which one small job counts."""
+    small = assignments.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+    return F.broadcast(assignments) if small else assignments
+
+
 def agencies_per_analyst(roster: DataFrame) -> DataFrame:
     """`analyst_id`, `agency_id` and `times`, how often the assignment counts for the agency.
 
-    For joins with rows of single loans.  It is sent to every task if it has at
-    most a million rows, which one small job counts; a larger one is shuffled.
+    For joins with rows of single loans.
     """
-    per = roster.groupBy("analyst_id", "agency_id").agg(F.count(F.lit(1)).cast("int").alias("times"))
-    return F.broadcast(per) if per.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else per
+    return sent_if_small(roster.groupBy("analyst_id", "agency_id").agg(F.count(F.lit(1)).cast("int").alias("times")))

@@ -19,6 +19,7 @@ from lendspark.plans.reports import (
     DEFAULT_BACKFILL_PERIODS,
     DEFAULT_PERIOD,
     load,
+    read_extra,
 )
 from lendspark.plans.sinks import read_table
 from lendspark.policy import DEFAULT_POLICY, Policy
@@ -30,6 +31,7 @@ from lendspark.schemas import (
     LOAD_AUDIT,
     LOANS_FULL,
     SOURCE_SCHEMAS,
+    TARGET_PROGRESS_FACT,
 )
 from lendspark.session import run_folder
 from lendspark.sources import scan_period
@@ -68,6 +70,16 @@ def sync_advisor_portfolio(spark: SparkSession, source_dir: str, period: str = D
     return read_table(spark, target, ADVISOR_PORTFOLIO_FACT)
 
 
+def track_monthly_targets(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, target: str | None = None,
+                          audit_path: str | None = None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    run = run_folder(spark, "track_targets")
+    target = target or f"{run}/targets"
+    loads.require_loaded(loads.sync_target_progress(
+        spark, load(spark, source_dir), lambda: read_extra(spark, source_dir, "agency_targets"), target, as_of,
+        policy, audit_path or f"{run}/audit"))
+    return read_table(spark, target, TARGET_PROGRESS_FACT)
+
+
 def refresh_all_facts(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
                       period: str | None = None, targets: dict[str, str] | None = None,
                       audit_path: str | None = None, policy: Policy = DEFAULT_POLICY) -> DataFrame:

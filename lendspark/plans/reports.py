@@ -16,17 +16,20 @@ from lendspark.operators import (
     canonical,
     disbursements as disb,
     estimates,
+    grants,
     portfolio as pf,
     quality,
+    risk,
     roster,
 )
 from lendspark.policy import DEFAULT_POLICY, Policy
-from lendspark.schemas import LOAN_ARREARS
+from lendspark.schemas import EXTRA_SCHEMAS
 from lendspark.sources import Sources
 from lendspark.sources.tables import conform
 
 DEFAULT_AS_OF = dt.date(2026, 7, 8)
 DEFAULT_PERIOD = "202607"
+DEFAULT_RISK_PERIOD = "202606"
 DEFAULT_BACKFILL_DAYS = (dt.date(2026, 6, 15), dt.date(2026, 7, 31))
 DEFAULT_BACKFILL_PERIODS = ("202601", "202607")
 
@@ -257,7 +260,8 @@ def forecast_daily_disbursements(spark, source_dir, history_end=None,
 
 
 def suggest_monthly_targets(spark, source_dir, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    return estimates.suggest_monthly_targets(load(spark, source_dir), policy)
+    return estimates.suggest_monthly_targets(
+        load(spark, source_dir), read_extra(spark, source_dir, "loan_arrears"), policy)
 
 
 # --- further production and portfolio views -----------------------------------
@@ -289,16 +293,38 @@ def portfolio_movement_by_agency(spark, source_dir, policy: Policy = DEFAULT_POL
     return pf.portfolio_movement_by_agency(load(spark, source_dir), policy)
 
 
-# --- arrears --------------------------------------------------------------------
+# --- arrears, grants and targets --------------------------------------------------
 
-def _arrears(spark, source_dir) -> DataFrame:
-    return conform(spark.read.parquet(f"{source_dir.rstrip('/')}/loan_arrears.parquet"), LOAN_ARREARS,
-                   name="loan_arrears")
+def read_extra(spark, source_dir, name: str) -> DataFrame:
+    """A source table that only some reports need."""
+    return conform(spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet"), EXTRA_SCHEMAS[name], name=name)
 
 
 def agency_arrears_rates(spark, source_dir, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    return arrears.agency_arrears_rates(load(spark, source_dir), _arrears(spark, source_dir), policy)
+    return arrears.agency_arrears_rates(load(spark, source_dir), read_extra(spark, source_dir, "loan_arrears"), policy)
 
 
 def arrears_roll_rates(spark, source_dir, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    return arrears.arrears_roll_rates(load(spark, source_dir), _arrears(spark, source_dir), policy)
+    return arrears.arrears_roll_rates(load(spark, source_dir), read_extra(spark, source_dir, "loan_arrears"), policy)
+
+
+def arrears_by_grant_month(spark, source_dir, last_period: str = DEFAULT_PERIOD,
+                           policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    return arrears.arrears_by_grant_month(
+        load(spark, source_dir), read_extra(spark, source_dir, "loan_grants"),
+        read_extra(spark, source_dir, "loan_arrears"), last_period, policy)
+
+
+def rank_arrears_risk(spark, source_dir, period: str = DEFAULT_RISK_PERIOD) -> DataFrame:
+    return risk.rank_arrears_risk(load(spark, source_dir), read_extra(spark, source_dir, "loan_arrears"), period)
+
+
+def reconcile_granted_production(spark, source_dir, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    return grants.reconcile_granted_production(
+        load(spark, source_dir), read_extra(spark, source_dir, "loan_grants"), policy)
+
+
+def recovery_pool_by_origin(spark, source_dir, policy: Policy = DEFAULT_POLICY,
+                            pool: str = grants.RECOVERY_POOL) -> DataFrame:
+    return grants.recovery_pool_by_origin(
+        load(spark, source_dir), read_extra(spark, source_dir, "loan_grants"), policy, pool)

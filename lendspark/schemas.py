@@ -53,6 +53,26 @@ LOAN_ARREARS = T.StructType([
     T.StructField("loaded_at", T.TimestampNTZType()),
 ])
 
+LOAN_GRANTS = T.StructType([
+    T.StructField("account_id", T.StringType()),
+    T.StructField("granted_at", T.TimestampNTZType()),
+    T.StructField("note_id", T.StringType()),
+    T.StructField("analyst_id", T.LongType()),
+    T.StructField("loaded_at", T.TimestampNTZType()),
+])
+
+AGENCY_TARGETS = T.StructType([
+    T.StructField("agency_code", T.StringType()),
+    T.StructField("period", T.StringType()),
+    T.StructField("loan_count_target", T.IntegerType()),
+    T.StructField("loan_amount_target", MONEY),
+    T.StructField("advisor_count", T.IntegerType()),
+    T.StructField("received_at", T.TimestampNTZType()),
+])
+
+# Tables that only some reports need.
+EXTRA_SCHEMAS = {"loan_arrears": LOAN_ARREARS, "loan_grants": LOAN_GRANTS, "agency_targets": AGENCY_TARGETS}
+
 # Columns read when present but not required by the reports.
 OPTIONAL_COLUMNS: dict[str, T.StructType] = {
     "loans": T.StructType([
@@ -90,6 +110,19 @@ ADVISOR_PORTFOLIO_FACT = T.StructType([
     T.StructField("arrears31_target", RATIO),
 ])
 
+TARGET_PROGRESS_FACT = T.StructType([
+    T.StructField("period", T.StringType()),
+    T.StructField("agency_id", T.StringType()),
+    T.StructField("loan_count_target", T.IntegerType()),
+    T.StructField("loan_amount_target", MONEY),
+    T.StructField("advisor_count", T.IntegerType()),
+    T.StructField("reminder_due", T.BooleanType()),
+    T.StructField("loan_count", T.LongType()),
+    T.StructField("loan_amount", MONEY_SUM),
+    T.StructField("count_rate", T.DoubleType()),
+    T.StructField("amount_rate", T.DoubleType()),
+])
+
 LOAD_AUDIT = T.StructType([
     T.StructField("target", T.StringType()),
     T.StructField("slice_value", T.StringType()),

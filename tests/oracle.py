@@ -9,7 +9,8 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("loans", "loan_balances", "analysts", "users", "user_groups", "staff", "loan_arrears")
+TABLES = ("loans", "loan_balances", "analysts", "users", "user_groups", "staff", "loan_arrears", "loan_grants",
+          "agency_targets")
 
 
 def data_dir(scale: str) -> str:

@@ -1,7 +1,6 @@
 """Sketches against exact answers, sampling rules, and a forecast backtest."""
 
 import datetime as dt
-from decimal import Decimal
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -9,6 +8,8 @@ from pyspark.sql import functions as F
 from lendspark.functions import trim_key
 from lendspark.operators import disbursements as disb
 from lendspark.operators import estimates
+from lendspark.operators.arrears import agency_arrears_rates
+from lendspark.plans import reports
 from lendspark.sources import Sources
 from tests import oracle
 
@@ -17,6 +18,10 @@ def _src(spark, scale="sf0.01"):
     return Sources.from_parquet(spark, oracle.data_dir(scale))
 
 
+def _arrears(spark, scale="sf0.01"):
+    return reports.read_extra(spark, oracle.data_dir(scale), "loan_arrears")
+
+
 def test_approx_distinct_within_five_percent(spark):
     src = _src(spark)
     exact = (disb.eligible_disbursements(src).groupBy("period", "agency_id")
@@ -78,14 +83,16 @@ def test_forecast_backtest_on_held_out_month(spark):
 
 def test_suggested_targets_cover_active_agencies(spark):
     src = _src(spark, "sf0.001")
-    t = estimates.suggest_monthly_targets(src).collect()
+    t = estimates.suggest_monthly_targets(src, _arrears(spark, "sf0.001")).collect()
     assert t and {r.period for r in t} == {"202608"}
     assert all(r.loan_count_target >= 0 and r.loan_amount_target >= 0 for r in t)
 
 
 def test_suggested_targets_follow_their_formula(spark):
     src = _src(spark)
-    got = {r.agency_id: r for r in estimates.suggest_monthly_targets(src).collect()}
+    arrears = _arrears(spark)
+    got = {r.agency_id: r for r in estimates.suggest_monthly_targets(src, arrears).collect()}
+    rates = agency_arrears_rates(src, arrears).collect()
     prod = disb.monthly_disbursements_by_agency(src).collect()
     recent, prior = ("202605", "202606", "202607"), ("202602", "202603", "202604")
     for agency, r in got.items():
@@ -95,7 +102,11 @@ def test_suggested_targets_follow_their_formula(spark):
         growth = rc / pc if pc else 1.0
         expected = rc / 3 * growth
         assert expected <= r.loan_count_target < expected + 1
-        assert (r.arrears9_target, r.arrears31_target) == (Decimal("0.1000"), Decimal("0.0200"))
+        past = [x for x in rates if x.agency_id == agency and x.period in recent]
+        best9 = min((x.arrears9_rate for x in past), default=0.1)
+        best31 = min((x.arrears31_rate for x in past), default=0.02)
+        assert abs(float(r.arrears9_target) - best9) <= 0.00005 + 1e-9
+        assert abs(float(r.arrears31_target) - best31) <= 0.00005 + 1e-9
 
 
 def _brute_quantile(pairs, p):

@@ -4,6 +4,7 @@ import pytest
 
 from lendspark.operators import arrears_sql as asql
 from lendspark.operators import disbursements_sql as dsql
+from lendspark.operators import grants_sql as gsql
 from lendspark.operators import portfolio_sql as psql
 from lendspark.operators import quality_sql as qsql
 from lendspark.operators import roster_sql as rsql
@@ -91,6 +92,10 @@ CASES = {
                                     dsql.AGENCY_ADVISOR_PRODUCTIVITY_SQL),
     "new_and_returning_borrowers": (reports.new_and_returning_borrowers, dsql.NEW_AND_RETURNING_BORROWERS_SQL),
     "portfolio_movement_by_agency": (reports.portfolio_movement_by_agency, psql.PORTFOLIO_MOVEMENT_BY_AGENCY_SQL),
+    "arrears_by_grant_month": (reports.arrears_by_grant_month, asql.ARREARS_BY_GRANT_MONTH_SQL),
+    "reconcile_granted_production": (reports.reconcile_granted_production, gsql.RECONCILE_GRANTED_PRODUCTION_SQL),
+    "recovery_pool_by_origin": (reports.recovery_pool_by_origin, gsql.RECOVERY_POOL_BY_ORIGIN_SQL),
+    "track_monthly_targets": (jobs.track_monthly_targets, gsql.TRACK_MONTHLY_TARGETS_SQL),
     "validate_source_schemas": (reports.validate_source_schemas, qsql.VALIDATE_SOURCE_SCHEMAS_SQL),
 }
 
@@ -106,7 +111,9 @@ ODD = ["daily_disbursements", "agency_portfolio", "advisor_portfolio", "disburse
        "approx_distinct_borrowers_by_agency", "month_to_date_disbursements",
        "latest_loans", "latest_loans_per_account", "balances_without_loan", "loans_without_balance",
        "approx_loan_amount_quantiles", "agency_arrears_rates", "arrears_roll_rates",
-       "agency_advisor_productivity", "new_and_returning_borrowers", "portfolio_movement_by_agency"]
+       "agency_advisor_productivity", "new_and_returning_borrowers", "portfolio_movement_by_agency",
+       "arrears_by_grant_month", "reconcile_granted_production", "recovery_pool_by_origin",
+       "track_monthly_targets"]
 
 
 def _check(spark, name, source_dir):
