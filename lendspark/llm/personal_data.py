@@ -9,6 +9,8 @@ rounds over this graph find identifiers whose form alone says nothing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from lendspark.llm.shared import stage
@@ -25,6 +27,8 @@ FORMS = {
 KINDS = list(FORMS)
 _IP_PART = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 _IDENTIFIER = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
+#: Steps over an array of any length.
+_POWERS = [1 << e for e in range(31)]
 
 
 def _digits(found: Column) -> Column:
@@ -41,24 +45,33 @@ def _valid(kind: str, found: Column) -> Column:
     return F.lit(True)
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body` of a value that is worked out once."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _running_sums(sizes: Column) -> Column:
+    """The sum of each number and all before it, in log(n) passes: each adds the sums that lie twice as far back."""
+    passes = F.filter(F.array(*map(F.lit, _POWERS)), lambda back: back < F.size(sizes))
+    return F.aggregate(passes, sizes, lambda sums, back: F.transform(
+        sums, lambda total, i: total + F.coalesce(F.get(sums, i - back), F.lit(0))))
+
+
 def matches(text: Column, pattern: str) -> Column:
     """All matches of a pattern from left to right: start, end, match and the text before it.
 
     Places count characters, ends are exclusive.  They follow from the lengths
     of the matches and of the pieces between them.
     """
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pairs = F.arrays_zip(found.alias("found"), F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found)).alias("gap"))
-    kind = "array<struct<start:int,end:int,found:string,gap:string>>"
-
-    def add(seen: Column, pair: Column) -> Column:
-        start = seen["at"] + F.length(pair["gap"])
-        end = start + F.length(pair["found"])
-        one = F.struct(start.alias("start"), end.alias("end"), pair["found"].alias("found"), pair["gap"].alias("gap"))
-        return F.struct(end.alias("at"), F.array_append(seen["out"], one).cast(kind).alias("out"))
+    def placed(pairs: Column) -> Column:
+        ends = _running_sums(F.transform(pairs, lambda p: F.length(p["gap"]) + F.length(p["found"])))
+        return F.zip_with(pairs, ends, lambda p, end: F.struct(
+            (end - F.length(p["found"])).alias("start"), end.alias("end"), p["found"].alias("found"),
+            p["gap"].alias("gap")))
 
-    first = F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("out"))
-    return F.aggregate(pairs, first, add, lambda seen: seen["out"])
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    return _let(_let(found, lambda f: F.arrays_zip(
+        f.alias("found"), F.slice(F.split(text, pattern, -1), F.lit(1), F.size(f)).alias("gap"))), placed)
 
 
 def _form_spans(text: Column, kind: str) -> Column:
@@ -70,9 +83,15 @@ def _form_spans(text: Column, kind: str) -> Column:
     return F.when(possible, spans).otherwise(F.array().cast("array<struct<kind_no:int,start:int,end:int,found:string>>"))
 
 
-def _base_spans(text: Column) -> Column:
-    """Spans of all fixed forms, by kind and then by start."""
-    return F.concat(*(_form_spans(text, kind) for kind in KINDS))
+def _overlapping(spans: Column, start: Column, end: Column) -> Column:
+    """The first of `spans` that shares a character with start:end, else null; found by halving.
+
+    `spans` are in order and apart from each other.
+    """
+    before = F.aggregate(F.array(*map(F.lit, reversed(_POWERS))), F.lit(0), lambda n, step: F.when(
+        F.get(spans, n + step - 1)["end"] <= start, n + step).otherwise(n))
+    near = F.when(F.size(spans) > 0, F.get(spans, before))
+    return F.when(near["start"] < end, near)
 
 
 def _count(spans: Column, kind: str) -> Column:
@@ -94,9 +113,8 @@ def _identifiers(text: Column) -> Column:
 
 def _discover(texts: DataFrame, found: DataFrame, rounds: int, least_support: int, least_sure: float) -> DataFrame:
     """`doc_id`, `kind_no`, `start`, `end` of further identifiers."""
-    seen = found.select("doc_id", "base", F.explode("identifiers").alias("i")).select(
-        "doc_id", "i.*", F.get(F.filter("base", lambda b: (b["start"] < F.col("i.end")) & (b["end"] > F.col("i.start"))),
-                               F.lit(0)).alias("known")).where("before <> '' and word <> ''")
+    seen = found.select("doc_id", F.explode("identifiers").alias("i")).select(
+        "doc_id", "i.*").where("before <> '' and word <> ''")
     # within a longer span only its first word tells what comes before an identifier
     seen = seen.where("known is null or known.start >= at")
     seen = seen.withColumn("word", F.coalesce("known.found", "word"))
@@ -142,10 +160,14 @@ def find_personal_data(docs: DataFrame, rounds: int = 3, least_support: int = 3,
     pattern needs `least_support` distinct identifiers and must be followed by
     identifiers at least every other time; an identifier needs a score of
     `least_sure`.  A null text counts as empty; an empty table gives no rows.
+    Rows that share a doc_id each get the identifiers discovered in any of them.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    found = stage(texts.select("doc_id", _base_spans(F.col("text")).alias("base"),
-                               _identifiers(F.col("text")).alias("identifiers")), "personal-data")
+    spans = texts.select("doc_id", _identifiers(F.col("text")).alias("identifiers"),
+                         *(_form_spans(F.col("text"), kind).alias(kind) for kind in KINDS))
+    found = stage(spans.select("doc_id", F.concat(*KINDS).alias("base"), F.transform(
+        "identifiers", lambda i: i.withField("known", F.coalesce(
+            *(_overlapping(F.col(kind), i["start"], i["end"]) for kind in KINDS)))).alias("identifiers")), "personal-data")
     more = _discover(texts, found, rounds, least_support, least_sure).groupBy("doc_id").agg(
         F.collect_set(F.struct("kind_no", "start", "end", F.lit("").alias("found"))).alias("more"))
     counts = [_count(F.col("base"), kind).alias(f"n_{kind}") for kind in KINDS]

@@ -192,6 +192,33 @@ def test_personal_data(spark, none):
     assert personal_data.find_personal_data(none).count() == 0
 
 
+def _plain_spans(text):
+    """The fixed forms by plain regular expressions, as kind:start:end."""
+    def luhn(digits):
+        return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+    forms = {"email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+             "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(n) < 256 for n in m.split("."))),
+             "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 13 <= len(re.sub("[^0-9]", "", m)) <= 19 and luhn(re.sub("[^0-9]", "", m))),
+             "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(re.sub("[^0-9]", "", m)) <= 15)}
+    return ",".join(f"{kind}:{m.start()}:{m.end()}" for kind, (form, valid) in forms.items()
+                    for m in re.finditer(form, text) if valid(m.group()))
+
+
+def test_fixed_forms_equal_plain_expressions(spark):
+    # made-up contacts, whole and broken, in random order
+    parts = ["a@b.c", "@", ".", "x.y@z-1.org", " ", " ", "-", "1.2.3.4", "255.256.1.1", "4111 1111 1111 1111", "+1 (555) 123-4567",
+             "+", "7", "字🎉", "word", "\n", "4111-1111-1111-1112", "001.2.3.4.5"]
+    rng = random.Random(7)
+    texts = ["".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(400)]
+    texts.append(" ".join(f"id {i} mail u{i}@x.org" for i in range(20_000)))
+    got = {r.doc_id: r for r in personal_data.find_personal_data(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    for i, text in enumerate(texts):
+        assert got[i].base == _plain_spans(text), text[:200]
+        assert set(filter(None, got[i].base.split(","))) <= set(got[i].spans.split(","))
+
+
 def test_url_lists_by_date(spark):
     entries = [("l", "example.com", "block", "2025-02-01"), ("l", "example.com", "remove", "2025-03-01"),
                ("l", "example.com/ok", "allow", "2025-01-01"), ("l", None, "block", "2025-01-01")]
