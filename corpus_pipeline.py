@@ -2,6 +2,8 @@
 
 Each stage takes the documents that the one before it kept and returns those
 that it keeps, with the columns of `documents`; the last one returns token ids.
+Documents without a text or without letters go in the first stage, and an empty
+table gives no rows.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lendspark.llm import byte_bpe, decontaminate, exact_dedup, language_filters, similar_texts
-from lendspark.llm.shared import stage, without
+from lendspark.llm.shared import few, stage, without
 
 
 #: Whole labelled texts kept from training share 0.28 of their n-grams with their language at least; sentences in
@@ -27,8 +29,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_identical(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each text."""
-    return without(docs, exact_dedup.duplicate_groups(docs).where(~F.col("kept")))
+    """Keep one document of each text, also where a whole row is repeated, id included."""
+    kept = without(docs, exact_dedup.duplicate_groups(docs).where(~F.col("kept")))
+    repeated = docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    repeated = few(repeated)
+    once = kept.join(repeated, "doc_id", "left_anti")
+    again = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return once.unionByName(again).select(docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
