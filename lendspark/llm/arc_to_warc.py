@@ -9,21 +9,24 @@ are made from the record itself, so a second conversion gives the same archive.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 import uuid
 from collections.abc import Iterator
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from lendspark.llm.shared import few, stage
+from lendspark.llm.shared import BROADCAST_ROWS, stage
 
 # fields of a header line after the URL, the length last
 FIELDS = {"1": ("ip", "date", "mime", "length"),
           "2": ("ip", "date", "mime", "status", "checksum", "location", "offset", "filename", "length")}
 END = b"\r\n\r\n"
+#: Rows of a batch that is read from WARC files.
+READ_TOGETHER = 4096
 
 
 class ArcRecord(NamedTuple):
@@ -115,13 +118,16 @@ def warc_record(archive_no: int, r: ArcRecord, original: tuple[int, int] | None)
     return f"WARC/1.1\r\n{head}Content-Length: {len(block)}\r\n\r\n".encode() + block
 
 
-def convert_archives(archives: DataFrame, path: str, least_bytes: int = 0, records_per_file: int = 2000) -> None:
+def convert_archives(archives: DataFrame, path: str, least_bytes: int = 0, run_bytes: int = 1 << 24,
+                     runs_per_file: int = 4) -> None:
     """Write the records of ARC archives (`archive_no`, `content`) as WARC files to a new folder.
 
     Of records with equal payloads of `least_bytes` or more, the first by
     archive and place is written whole and the others refer to it.  Archive
-    numbers are unique.  Files are gzip-compressed and hold `records_per_file`
-    records at most.  Null and empty archives give no records.
+    numbers are unique.  Records are written in runs that end with the record
+    that brings them to `run_bytes`; a gzip-compressed file holds
+    `runs_per_file` runs at most, so its size is bounded whatever the records
+    are.  Null and empty archives give no records.
     """
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,32 +145,44 @@ def convert_archives(archives: DataFrame, path: str, least_bytes: int = 0, recor
               .where("n > 1").select("digest", "first"))
     repeats = stage(seen.join(firsts, "digest").where(F.struct("archive_no", "place") != F.col("first"))
                     .groupBy("archive_no").agg(F.collect_list(F.struct("place", "first")).alias("repeats")), "repeats")
+    if (repeats.agg(F.sum(F.size("repeats"))).first()[0] or 0) <= BROADCAST_ROWS:
+        repeats = F.broadcast(repeats)
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+
+        def run() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([END.join(held)], pa.binary())], ["run"])
+
         for batch in batches:
             for no, data, known in zip(*(batch.column(c) for c in ("archive_no", "content", "repeats"))):
                 no = no.as_py()
                 first = {x["place"]: (x["first"]["archive_no"], x["first"]["place"]) for x in known.as_py() or ()}
-                out = [warc_record(no, r, first.get(r.offset)) for r in arc_records(data.as_py() or b"")]
-                if out:
-                    yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["record"])
-
-    # every record is followed by two line ends, which the text writer adds
-    (archives.join(few(repeats), "archive_no", "left").select("archive_no", "content", "repeats")
-     .mapInArrow(records, "record binary").select(F.col("record").cast("string"))
+                for r in arc_records(data.as_py() or b""):
+                    held.append(warc_record(no, r, first.get(r.offset)))
+                    size += len(held[-1])
+                    if size >= run_bytes:
+                        yield run()
+                        held, size = [], 0
+        if held:
+            yield run()
+
+    # every record is followed by two line ends; after the last of a run the text writer adds them
+    (archives.join(repeats, "archive_no", "left").select("archive_no", "content", "repeats")
+     .mapInArrow(records, "run binary").select(F.col("run").cast("string"))
      .write.option("lineSep", END.decode()).option("compression", "gzip")
-     .option("maxRecordsPerFile", records_per_file).text(path))
+     .option("maxRecordsPerFile", runs_per_file).text(path))
 
 
-def warc_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Fields and block of every record, by the declared lengths."""
-    at = 0
-    while (stop := data.find(END, at)) >= 0:
-        lines = data[at:stop].decode("utf-8", "replace").split("\r\n")
-        fields = dict(line.split(": ", 1) for line in lines[1:] if ": " in line)
-        length = int(fields["Content-Length"])
-        yield fields, data[stop + 4:stop + 4 + length]
-        at = stop + 8 + length
+def warc_records(archive: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Fields and block of every record, read one at a time by the declared lengths."""
+    while line := archive.readline():
+        if line.strip():  # the version; blank lines stand between records
+            fields = {}
+            while line := archive.readline().strip():
+                name, _, value = line.decode("utf-8", "replace").partition(":")
+                fields[name] = value.strip()
+            yield fields, archive.read(int(fields["Content-Length"]))
 
 
 def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
@@ -179,11 +197,15 @@ def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFram
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = [pa.string(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
+        rows, size = [], 0
+
+        def read() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
+                                              [part.split()[0] for part in schema.split(", ")])
+
         for batch in batches:
             for content in batch.column("content"):
-                data = pa.CompressedInputStream(pa.BufferReader(content.as_buffer()), "gzip").read()
-                rows = []
-                for fields, block in warc_records(data):
+                for fields, block in warc_records(gzip.GzipFile(fileobj=pa.BufferReader(content.as_buffer()))):
                     whole = fields["WARC-Type"] != "revisit"
                     payload = payload_of(block) if whole else None
                     source, first = fields.get("ARC-Source", ":"), fields.get("ARC-Refers-To", ":")
@@ -192,8 +214,11 @@ def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFram
                                  len(payload) if whole else int(fields["ARC-Payload-Length"]),
                                  sha1(payload) if whole else fields["WARC-Payload-Digest"].removeprefix("sha1:"),
                                  payload if payloads else None))
-                if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
-                                                     [part.split()[0] for part in schema.split(", ")])
+                    size += len(payload or b"") if payloads else 0
+                    if len(rows) == READ_TOGETHER or size >= 1 << 24:
+                        yield read()
+                        rows, size = [], 0
+        if rows:
+            yield read()
 
     return spark.read.format("binaryFile").load(path).select("content").mapInArrow(run, schema)

@@ -247,6 +247,34 @@ def test_archives_round_trip(spark):
     assert got[4].payload_digest == got[1].payload_digest == arc_to_warc.sha1(data)
 
 
+@pytest.mark.parametrize("run_bytes", [1, 3000, 1 << 24])
+def test_archives_equal_their_payloads(spark, run_bytes):
+    # made-up pages: repeated, empty, with blank lines at either end, and one of several megabytes
+    rng = random.Random(8)
+    kinds = [b"", b"\r\n\r\n", b"\n\nWARC/1.1\r\n\r\n", b"<p>a</p>\r\n\r\n", rng.randbytes(900), rng.randbytes(5 << 20)]
+    pages = {n: rng.choices(kinds, [4, 4, 4, 4, 4, 1], k=3) for n in range(20)}
+    first = b"filedesc://x 0.0.0.0 2025 text/plain 4\n1 0\n"
+    archives = [(n, first + b"".join(b"http://x/%d 1.2.3.4 2024 text/html %d\n%s\n" % (k, len(p), p) for k, p in enumerate(each)))
+                for n, each in pages.items()]
+    path = run_folder(spark, "t_warc")
+    arc_to_warc.convert_archives(spark.createDataFrame(archives, "archive_no long, content binary"), path, run_bytes=run_bytes)
+    got = {(r.archive_no, r.url): r for r in arc_to_warc.read_warc(spark, path).collect()}
+    seen = {}
+    for n, each in pages.items():
+        for k, payload in enumerate(each):
+            r = got.pop((n, f"http://x/{k}"))
+            assert (r.payload_bytes, r.payload_digest) == (len(payload), arc_to_warc.sha1(payload))
+            assert r.refers_to_no == seen.get(payload) and r.payload == (None if payload in seen else payload)
+            seen.setdefault(payload, n)
+    assert not got
+
+
+def test_no_archives(spark):
+    path = run_folder(spark, "t_warc")
+    arc_to_warc.convert_archives(spark.createDataFrame([], "archive_no long, content binary"), path)
+    assert arc_to_warc.read_warc(spark, path).count() == 0
+
+
 def test_languages_on_held_out_rows(spark, none):
     rng = random.Random(2)
     parts = {"aa": ["ka", "lo", "mi", "ta"], "bb": ["str", "ung", "ech", "ver"]}
