@@ -8,8 +8,6 @@ comparison), which Spark aggregates partially map-side before the shuffle.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,28 +68,21 @@ def _newest_first() -> list[Column]:
 def latest_loans(loans: DataFrame, n: int = 100) -> DataFrame:
     """The `n` newest distinct loans rows, ranked 1..n.
 
-    Rows are read only from a window of the newest grant times: starting one
-    day back from the newest grant, the window doubles until it holds at
-    least n distinct rows (or the whole table).  Every row outside the window
-    is older than n distinct rows inside it, so the answer lies inside.  The
-    distinct counts collapse repeated copies map-side, so neither a huge
-    group of copies nor the table itself ever reaches one task or the driver.
+    A first pass over the grant times alone finds the n newest minutes with a
+    loan.  Each holds one distinct row at least, so only rows from the oldest of
+    them on are read whole; a table with fewer such minutes is read whole.
+    Repeated copies collapse map-side, so neither a huge group of copies nor
+    the table itself ever reaches one task or the driver.
     """
     cols = ["account_id", "granted_at", "note_id", "amount", "product_code", "loaded_at", "remarks"]
-    rows = loans.select(*cols)
-    bounds = rows.agg(F.max("granted_at").alias("hi"), F.min("granted_at").alias("lo")).first()
-    if bounds.hi is None:
-        window = rows
-    else:
-        span = dt.timedelta(days=1)
-        while True:
-            start = bounds.hi - span
-            window = rows.where(F.col("granted_at") >= F.lit(start.isoformat(sep=" ")).cast("timestamp_ntz"))
-            if start <= bounds.lo or window.distinct().count() >= n:
-                break
-            span *= 2
-        if start <= bounds.lo:
-            window = rows
+    window = loans.select(*cols)
+    t = F.col("granted_at")
+    minutes = (loans.where(t.isNotNull()).groupBy(F.to_date(t), F.hour(t), F.minute(t))
+               .agg(F.min(t).alias("start")))
+    newest = (minutes.orderBy(F.col("start").desc()).limit(n)
+              .agg(F.count("*").alias("found"), F.min("start").alias("start")).first())
+    if newest.start is not None and newest.found == n:
+        window = window.where(t >= F.lit(newest.start.isoformat(sep=" ")).cast("timestamp_ntz"))
     w = Window.orderBy(*_newest_first())
     ranked = (window.distinct().orderBy(*_newest_first()).limit(n)
               .withColumn("rank", F.row_number().over(w)))
