@@ -13,16 +13,23 @@ killed while replacing partitions is completed before the next one reads them
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from multiprocessing.pool import ThreadPool
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lendspark.functions import business_date, period_key
 from lendspark.operators import canonical
 from lendspark.operators.disbursements import LOAN_KEY, keyed_balances, keyed_loans
-from lendspark.plans.swap import finish_replacements, path_exists, replace_partitions
+from lendspark.plans.swap import finish_replacements, path_exists, remove_folder, replace_partitions
 from lendspark.session import run_folder
 
+#: How many partitions a replay of deliveries merges at the same time.
+PARTITIONS_AT_ONCE = 16
+#: Up to so many rows, old and new, are merged by one task.
+ROWS_PER_TASK = 500_000
+
 CANONICAL_LOANS = T.StructType([
     T.StructField("account_id", T.StringType()),
     T.StructField("granted_at", T.TimestampNTZType()),
@@ -49,8 +56,7 @@ class MergeSpec:
     """How a delivery is keyed, partitioned and ranked."""
 
     def __init__(self, schema: T.StructType, key: list[str], partition: str,
-                 preference, values: list[str], prepare, partition_of):
-        self.partition_of = partition_of
+                 preference, values: list[str], prepare):
         self.schema = schema
         self.key = key
         self.partition = partition
@@ -69,11 +75,10 @@ def _prepare_snapshots(df: DataFrame) -> DataFrame:
 
 
 LOANS_SPEC = MergeSpec(CANONICAL_LOANS, LOAN_KEY + ["grant_month"], "grant_month",
-                       canonical.loan_preference, canonical.LOAN_VALUES, _prepare_loans,
-                       lambda: period_key("granted_at"))
+                       canonical.loan_preference, canonical.LOAN_VALUES, _prepare_loans)
 SNAPSHOTS_SPEC = MergeSpec(CANONICAL_SNAPSHOTS, LOAN_KEY + ["period"], "period",
                            canonical.snapshot_preference, ["analyst_id", "balance", "loaded_at"],
-                           _prepare_snapshots, lambda: F.col("period"))
+                           _prepare_snapshots)
 
 
 def read_canonical(spark: SparkSession, target: str, spec: MergeSpec) -> DataFrame:
@@ -82,35 +87,31 @@ def read_canonical(spark: SparkSession, target: str, spec: MergeSpec) -> DataFra
     return spark.read.schema(spec.schema).parquet(target).select(*spec.schema.fieldNames())
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, target: str, spec: MergeSpec,
-                touched: list[str] | None = None, exists: bool | None = None) -> None:
-    """Upsert one delivery batch into the canonical table at `target`.
+def _latest(rows: DataFrame, spec: MergeSpec, *also: str) -> DataFrame:
+    """The winner of each key (and of each value of `also`), with the columns of the canonical table."""
+    winners = canonical.latest_per_key(rows, [*spec.key, *also], spec.preference(), spec.values)
+    return winners.select(*spec.schema.fieldNames(), *also)
 
-    `touched` (the partition values the batch holds) and `exists` may be
-    passed when already known; otherwise they are looked up.
-    """
+
+def merge_batch(spark: SparkSession, batch: DataFrame, target: str, spec: MergeSpec) -> None:
+    """Upsert one delivery batch into the canonical table at `target`."""
     finish_replacements(spark, target, spec.partition)
     new = spec.prepare(batch).select(*spec.schema.fieldNames())
     rows = new
-    if exists if exists is not None else path_exists(spark, target):
+    if path_exists(spark, target):
         # the months a delivery touches: a handful of values, used as a static
         # partition filter so only those partitions of the table are read
-        if touched is None:
-            touched = [r[0] for r in new.select(spec.partition).distinct().collect()]
+        touched = [r[0] for r in new.select(spec.partition).distinct().collect()]
         held = F.col(spec.partition).isin([v for v in touched if v is not None])
         if None in touched:
             held = held | F.col(spec.partition).isNull()
-        old = read_canonical(spark, target, spec).where(held)
-        rows = old.unionByName(new)
-    winners = canonical.latest_per_key(rows, spec.key, spec.preference(), spec.values)
-    replace_partitions(winners.select(*spec.schema.fieldNames()), target, spec.partition)
+        rows = read_canonical(spark, target, spec).where(held).unionByName(new)
+    replace_partitions(_latest(rows, spec), target, spec.partition)
 
 
 def write_canonical(spark: SparkSession, rows: DataFrame, target: str, spec: MergeSpec) -> None:
     """Build the canonical table from all deliveries in one pass, in place of the whole old table."""
-    new = spec.prepare(rows)
-    winners = canonical.latest_per_key(new, spec.key, spec.preference(), spec.values)
-    (winners.select(*spec.schema.fieldNames())
+    (_latest(spec.prepare(rows), spec)
      .write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy(spec.partition).parquet(target))
 
@@ -119,24 +120,52 @@ def merge_by_delivery_day(spark: SparkSession, deliveries: DataFrame, target: st
                           spec: MergeSpec, ts: str = "loaded_at") -> int:
     """Replay `deliveries` as daily batches (by calendar date of `ts`) in date order.
 
-    The deliveries are first written once, a folder per day, so that each merge
-    reads only its own day.  One small job lists the partitions that every day
-    touches.  Rows without a date come before the first day.
+    A key lives in one partition, so partitions do not wait for each other: several
+    are replayed at once, each taking its batches one after another.  The deliveries
+    are first written once, by partition and day and with one row per key, so that an
+    upsert reads only its own batch and the partition as the batch before left it, two
+    rows per key at most.  The table changes when all batches are merged.  Rows without
+    a date come before the first day.
     """
-    landed = f"{run_folder(spark, 'deliveries')}/by_day"
-    deliveries.withColumn("_day", business_date(ts).cast("string")).hint("rebalance", "_day").write.partitionBy(
-        "_day").parquet(landed)
-    by_day = spark.read.schema(T.StructType([*deliveries.schema.fields, T.StructField("_day", T.StringType())])
-                               ).parquet(landed)
-    plan: dict[str | None, list[str]] = {}
-    for d, p in by_day.select("_day", spec.partition_of().alias("_part")).distinct().collect():
-        plan.setdefault(d, []).append(p)
-    exists = path_exists(spark, target)
-    for d in sorted(plan, key=lambda k: k or ""):
-        batch = by_day.where(F.col("_day").eqNullSafe(F.lit(d).cast("string"))).drop("_day")
-        merge_batch(spark, batch, target, spec, touched=plan[d], exists=exists)
-        exists = True
-    return len(plan)
+    finish_replacements(spark, target, spec.partition)
+    columns, run = spec.schema.fieldNames(), run_folder(spark, "deliveries")
+    (_latest(spec.prepare(deliveries).withColumn("_day", business_date(ts).cast("string")), spec, "_day")
+     .hint("rebalance", spec.partition, "_day").write.partitionBy(spec.partition, "_day").parquet(f"{run}/by_day"))
+    batches = spark.read.schema(T.StructType([*spec.schema.fields, T.StructField("_day", T.StringType())])
+                                ).parquet(f"{run}/by_day")
+    sizes: dict[str | None, dict[str | None, int]] = {}
+    for part, day, size in batches.groupBy(spec.partition, "_day").count().collect():
+        sizes.setdefault(part, {})[day] = size
+    if not sizes:
+        return 0
+    table = read_canonical(spark, target, spec) if path_exists(spark, target) else None
+
+    def is_value(column: str, value: str | None) -> Column:
+        return F.col(column).eqNullSafe(F.lit(value).cast("string"))
+
+    def replay(numbered: tuple[int, str | None]) -> str:
+        number, part = numbered
+        rows = table.where(is_value(spec.partition, part)) if table is not None else None
+        size, before = rows.count() if rows is not None else 0, None
+        for k, day in enumerate(sorted(sizes[part], key=lambda d: d or "")):
+            batch = batches.where(is_value(spec.partition, part) & is_value("_day", day)).select(*columns)
+            both = batch if rows is None else rows.unionByName(batch)
+            size += sizes[part][day]
+            tasks = -(-size // ROWS_PER_TASK)
+            # most batches are small: one task then merges them without a shuffle
+            both = both.coalesce(1) if tasks == 1 else both.repartition(tasks, *spec.key)
+            merged = f"{run}/merged/{number}-{k}"
+            _latest(both, spec).write.parquet(merged)
+            rows = spark.read.schema(spec.schema).parquet(merged)
+            if before:
+                remove_folder(spark, before)
+            before = merged
+        return before
+
+    with ThreadPool(PARTITIONS_AT_ONCE) as pool:
+        merged = pool.map(replay, enumerate(sizes), chunksize=1)
+    replace_partitions(spark.read.schema(spec.schema).parquet(*merged), target, spec.partition)
+    return len({day for days in sizes.values() for day in days})
 
 
 def canonical_loans_view(df: DataFrame) -> DataFrame:
