@@ -6,7 +6,7 @@ from decimal import Decimal
 
 from lendspark.operators import canonical
 from lendspark.plans import merge
-from lendspark.schemas import BALANCES_FULL
+from lendspark.schemas import BALANCES_FULL, LOANS_FULL
 from lendspark.session import run_folder
 from tests import oracle
 
@@ -56,3 +56,14 @@ def test_replay_onto_a_table_keeps_its_newer_rows(spark, monkeypatch):
         merge.merge_by_delivery_day(spark, older, target, merge.SNAPSHOTS_SPEC)
         want = canonical.canonical_snapshots(newer.where("period = '202607'").unionByName(older))
         assert _table(spark, target) == oracle.rows_of_spark(want)
+
+
+def test_loans_without_a_grant_time_are_replayed_beside_the_months(spark):
+    """Made-up loans: one sent on two days, one without grant time sent on two days, copies included."""
+    rows = [("A1", FIRST, "N1", Decimal(day), "10", FIRST + dt.timedelta(days=day), None) for day in (1, 2, 2)]
+    rows += [("A2", None, "N1", Decimal(day), "10", FIRST + dt.timedelta(days=day), None) for day in (3, 2, 3)]
+    loans = spark.createDataFrame(rows, LOANS_FULL)
+    target = f"{run_folder(spark, 't_loans')}/loans"
+    assert merge.merge_by_delivery_day(spark, loans, target, merge.LOANS_SPEC) == 3
+    got = merge.canonical_loans_view(merge.read_canonical(spark, target, merge.LOANS_SPEC))
+    assert oracle.rows_of_spark(got) == oracle.rows_of_spark(canonical.dedup_loans(loans))
