@@ -65,3 +65,10 @@ def test_copied_newest_row(spark):
     assert [r.rank for r in top] == [1, 2, 3, 4, 5]
     assert [r.note_id for r in top] == ["N", "N1", "N2", "N3", "N4"]
     assert canonical.dedup_loans(df).count() == 40
+
+
+def test_movement_adds_up_snapshots_before_doubling_them(spark):
+    """A snapshot stands for two months; copies must be one row per loan by then."""
+    plan = pf.portfolio_movement_by_agency(_hot_sources(spark), POLICY)._jdf.queryExecution().optimizedPlan().toString()
+    below = plan[plan.index("Generate explode"):]
+    assert any("Aggregate" in line and "AS share#" in line for line in below.splitlines())
