@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from multiprocessing.pool import ThreadPool
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,10 +25,12 @@ from lendspark.operators.disbursements import LOAN_KEY, keyed_balances, keyed_lo
 from lendspark.plans.swap import finish_replacements, path_exists, remove_folder, replace_partitions
 from lendspark.session import run_folder
 
-#: How many partitions a replay of deliveries merges at the same time.
-PARTITIONS_AT_ONCE = 16
-#: Up to so many rows, old and new, are merged by one task.
-ROWS_PER_TASK = 500_000
+#: A replay of deliveries deals the partitions into so many groups and merges the groups side by side.
+GROUPS_AT_ONCE = 4
+#: After so many merges the rows of a group are written, so that a plan stays short.
+MERGES_PER_JOB = 8
+#: Up to so many rows are merged by one task.
+ROWS_PER_TASK = 100_000
 
 CANONICAL_LOANS = T.StructType([
     T.StructField("account_id", T.StringType()),
@@ -120,52 +122,68 @@ def merge_by_delivery_day(spark: SparkSession, deliveries: DataFrame, target: st
                           spec: MergeSpec, ts: str = "loaded_at") -> int:
     """Replay `deliveries` as daily batches (by calendar date of `ts`) in date order.
 
-    A key lives in one partition, so partitions do not wait for each other: several
-    are replayed at once, each taking its batches one after another.  The deliveries
-    are first written once, by partition and day and with one row per key, so that an
-    upsert reads only its own batch and the partition as the batch before left it, two
-    rows per key at most.  The table changes when all batches are merged.  Rows without
-    a date come before the first day.
+    A key lives in one partition, so only the batches of the same partition have to wait for
+    each other.  One merge therefore takes the next batch of every partition in its group, and
+    a replay needs as many merges as the partition with most batches has, however many
+    partitions there are.  Partitions with fewer batches join later, so all end together and
+    none is merged without a new batch.  The deliveries are first written once, by merge and
+    with one row per key, so that an upsert reads only its own batches and the partitions as
+    the batches before left them, two rows per key at most.  The table changes when all
+    batches are merged.  Rows without a date come before the first day.
     """
     finish_replacements(spark, target, spec.partition)
     columns, run = spec.schema.fieldNames(), run_folder(spark, "deliveries")
-    (_latest(spec.prepare(deliveries).withColumn("_day", business_date(ts).cast("string")), spec, "_day")
-     .hint("rebalance", spec.partition, "_day").write.partitionBy(spec.partition, "_day").parquet(f"{run}/by_day"))
-    batches = spark.read.schema(T.StructType([*spec.schema.fields, T.StructField("_day", T.StringType())])
-                                ).parquet(f"{run}/by_day")
-    sizes: dict[str | None, dict[str | None, int]] = {}
-    for part, day, size in batches.groupBy(spec.partition, "_day").count().collect():
-        sizes.setdefault(part, {})[day] = size
-    if not sizes:
+    rows = spec.prepare(deliveries).withColumn("_day", business_date(ts).cast("string"))
+    days: dict[str | None, list[str | None]] = {}
+    for part, day in rows.select(spec.partition, "_day").distinct().collect():
+        days.setdefault(part, []).append(day)
+    if not days:
         return 0
-    table = read_canonical(spark, target, spec) if path_exists(spark, target) else None
-
-    def is_value(column: str, value: str | None) -> Column:
-        return F.col(column).eqNullSafe(F.lit(value).cast("string"))
-
-    def replay(numbered: tuple[int, str | None]) -> str:
-        number, part = numbered
-        rows = table.where(is_value(spec.partition, part)) if table is not None else None
-        size, before = rows.count() if rows is not None else 0, None
-        for k, day in enumerate(sorted(sizes[part], key=lambda d: d or "")):
-            batch = batches.where(is_value(spec.partition, part) & is_value("_day", day)).select(*columns)
-            both = batch if rows is None else rows.unionByName(batch)
-            size += sizes[part][day]
-            tasks = -(-size // ROWS_PER_TASK)
-            # most batches are small: one task then merges them without a shuffle
-            both = both.coalesce(1) if tasks == 1 else both.repartition(tasks, *spec.key)
-            merged = f"{run}/merged/{number}-{k}"
-            _latest(both, spec).write.parquet(merged)
-            rows = spark.read.schema(spec.schema).parquet(merged)
-            if before:
-                remove_folder(spark, before)
-            before = merged
+    # group of a partition; merges of the group that follow a batch
+    places = [(part, day, number % GROUPS_AT_ONCE, later)
+              for number, part in enumerate(sorted(days, key=lambda p: p or ""))
+              for later, day in enumerate(sorted(days[part], key=lambda d: d or "", reverse=True))]
+    place = spark.createDataFrame(places, "_part string, _on string, _group int, _later int")
+    rows = rows.join(F.broadcast(place), F.col(spec.partition).eqNullSafe(F.col("_part")) &
+                     F.col("_day").eqNullSafe(F.col("_on")))
+    (_latest(rows, spec, "_group", "_later").hint("rebalance", "_group", "_later")
+     .write.partitionBy("_group", "_later").parquet(f"{run}/batches"))
+    batches = spark.read.schema(T.StructType([
+        *spec.schema.fields, T.StructField("_group", T.IntegerType()), T.StructField("_later", T.IntegerType())])
+        ).parquet(f"{run}/batches")
+    sizes = {(group, later): size for group, later, size in batches.groupBy("_group", "_later").count().collect()}
+    table, held = None, {}
+    if path_exists(spark, target):
+        table = read_canonical(spark, target, spec)
+        held = dict(table.groupBy(spec.partition).count().collect())
+
+    def replay(group: int) -> str:
+        parts = {part: len(days[part]) for part, _, g, later in places if g == group and later == 0}
+        size = sum(n for (g, _), n in sizes.items() if g == group) + sum(held.get(part, 0) for part in parts)
+        tasks, merged, before = -(-size // ROWS_PER_TASK), None, None
+
+        def dealt(df: DataFrame) -> DataFrame:
+            # most tables are small: one task then merges them without a shuffle
+            return df.coalesce(1) if tasks == 1 else df.repartition(tasks, *spec.key)
+
+        for later in range(max(parts.values()) - 1, -1, -1):
+            batch = batches.where((F.col("_group") == group) & (F.col("_later") == later)).select(*columns)
+            for part in [p for p, n in parts.items() if n == later + 1 and p in held]:
+                batch = batch.unionByName(table.where(F.col(spec.partition).eqNullSafe(F.lit(part).cast("string"))))
+            both = dealt(batch) if merged is None else merged.unionByName(dealt(batch))
+            merged = _latest(both.coalesce(1) if tasks == 1 else both, spec)
+            if later % MERGES_PER_JOB == 0:
+                merged.write.parquet(f"{run}/merged/{group}-{later}")
+                if before:
+                    remove_folder(spark, before)
+                before = f"{run}/merged/{group}-{later}"
+                merged = dealt(spark.read.schema(spec.schema).parquet(before))
         return before
 
-    with ThreadPool(PARTITIONS_AT_ONCE) as pool:
-        merged = pool.map(replay, enumerate(sizes), chunksize=1)
+    with ThreadPool(GROUPS_AT_ONCE) as pool:
+        merged = pool.map(replay, range(min(GROUPS_AT_ONCE, len(days))), chunksize=1)
     replace_partitions(spark.read.schema(spec.schema).parquet(*merged), target, spec.partition)
-    return len({day for days in sizes.values() for day in days})
+    return len({day for found in days.values() for day in found})
 
 
 def canonical_loans_view(df: DataFrame) -> DataFrame:

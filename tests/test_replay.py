@@ -67,3 +67,18 @@ def test_loans_without_a_grant_time_are_replayed_beside_the_months(spark):
     assert merge.merge_by_delivery_day(spark, loans, target, merge.LOANS_SPEC) == 3
     got = merge.canonical_loans_view(merge.read_canonical(spark, target, merge.LOANS_SPEC))
     assert oracle.rows_of_spark(got) == oracle.rows_of_spark(canonical.dedup_loans(loans))
+
+
+def test_months_share_their_merges(spark, monkeypatch):
+    """Made-up loans of twelve months, each sent on three days: the merges do not grow with the months."""
+    calls, real = [], canonical.latest_per_key
+    monkeypatch.setattr(canonical, "latest_per_key", lambda *args: calls.append(1) or real(*args))
+    granted = [dt.datetime(2025, month, 2) for month in range(1, 13)]
+    loans = spark.createDataFrame([("A1", g, "N1", Decimal(day), "10", g + dt.timedelta(days=day), None)
+                                   for g in granted for day in range(3)], LOANS_FULL)
+    target = f"{run_folder(spark, 't_shared')}/loans"
+    merge.merge_by_delivery_day(spark, loans, target, merge.LOANS_SPEC)
+    assert len(calls) == 1 + 3 * merge.GROUPS_AT_ONCE
+    monkeypatch.undo()
+    got = merge.canonical_loans_view(merge.read_canonical(spark, target, merge.LOANS_SPEC))
+    assert oracle.rows_of_spark(got) == oracle.rows_of_spark(canonical.dedup_loans(loans))
