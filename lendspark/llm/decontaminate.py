@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -240,7 +241,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, edit_rate: float = 0.06
     item_kind = benchmark.schema["item_id"].dataType.simpleString()
     schema = f"doc_id {kind}, item_id {item_kind}, start bigint, end bigint, edits int"
     names = ["doc_id", "item_id", "start", "end", "edits"]
-    found = docs.sparkSession.createDataFrame([], schema)
+    found = []
     for index in _blocks(benchmark, least_chars, edit_rate, block_bytes):
         shared = docs.sparkSession.sparkContext.broadcast(index)
 
@@ -265,5 +266,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, edit_rate: float = 0.06
                         [pa.array(columns[0], types), pa.array(columns[1]), pa.array(columns[2], pa.int64()),
                          pa.array(columns[3], pa.int64()), pa.array(columns[4], pa.int32())], names)
 
-        found = found.unionByName(docs.select("doc_id", "text").mapInArrow(run, schema))
-    return found
+        found.append(docs.select("doc_id", "text").mapInArrow(run, schema))
+    if found:
+        return reduce(DataFrame.unionByName, found)
+    return docs.where(F.lit(False)).select("doc_id", *(
+        F.lit(None).cast(t).alias(c) for c, t in zip(names[1:], [item_kind, "bigint", "bigint", "int"])))

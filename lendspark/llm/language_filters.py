@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from lendspark.llm.words import mix
@@ -56,12 +57,12 @@ def _slots(grams: np.ndarray, hashes: int, bits: int) -> Iterator[np.ndarray]:
 
 def _runs(batch: pa.RecordBatch, characters: int = 300_000) -> Iterator[tuple[pa.RecordBatch, list[str | None]]]:
     """Runs of rows of about so many characters."""
-    texts = batch.column("text").to_pylist()
     start = total = 0
-    for k, t in enumerate(texts):
-        total += len(t or "")
-        if total > characters or k + 1 == len(texts):
-            yield batch.slice(start, k + 1 - start), texts[start:k + 1]
+    for k, length in enumerate(pc.utf8_length(batch.column("text")).to_pylist()):
+        total += length or 0
+        if total > characters or k + 1 == len(batch):
+            rows = batch.slice(start, k + 1 - start)
+            yield rows, rows.column("text").to_pylist()
             start, total = k + 1, 0
 
 

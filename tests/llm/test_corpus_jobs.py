@@ -180,6 +180,17 @@ def test_short_passages_are_found_as_whole_words(spark):
     assert got == [(1, 1, 3, 14, 0), (1, 4, 7, 9, 0), (3, 2, 2, 5, 0), (5, 4, 5, 7, 0), (5, 4, 9, 11, 0)]
 
 
+def test_passages_need_one_set_of_workers(spark):
+    """Rows made in Python, even none, would start a second Python worker for every core."""
+    docs = spark.range(3).selectExpr("id AS doc_id", "concat('who is ada ', id) AS text")
+    bench = spark.range(1).selectExpr("id AS item_id", "'who is ada' AS text")
+    found = decontaminate.find_passages(docs, bench)
+    assert "ExistingRDD" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() == 3
+    nothing = decontaminate.find_passages(docs, bench.where("false"))
+    assert nothing.dtypes == found.dtypes and nothing.count() == 0
+
+
 def test_personal_data(spark, none):
     # made-up contacts; the last kind of number is known only by the word before it
     rows = [(i, f"call phone: +1 555 123 {1000 + i} or a{i}@b.example.com") for i in range(20)]
