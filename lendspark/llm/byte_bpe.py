@@ -12,8 +12,6 @@ of special tokens in them are ordinary text.
 from __future__ import annotations
 
 import base64
-import re
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -21,14 +19,21 @@ from threading import Timer
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
+from lendspark.llm.shared import return_free_memory
+from lendspark.llm.words import text_slices
+
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-CACHED_PIECES = 150_000
+CACHED_BYTES = 3 << 20
 
-# a space that ends the text or stands before more white space
-_GLUED = re.compile(r" (?=\s|\Z)")
+_LETTER, _DIGIT, _MARK, _LINE = 1, 2, 3, 4
+_KINDS = np.array([0 if not 0x20 < b < 0x7F or chr(b) == "'" else _LETTER if chr(b).isalpha() else
+                   _DIGIT if chr(b).isdigit() else _MARK for b in range(256)], np.uint8)
+#: The first two bytes of white space from U+1680 on; other characters share them.
+_WIDE_SPACES = np.array([0xE19A, 0xE1A0, 0xE280, 0xE281, 0xE380], np.uint16)
 
 
 def byte_characters() -> list[str]:
@@ -73,9 +78,9 @@ def tokenizer_from_ranks(spark: SparkSession, path: str, pattern: str = SPLIT_PA
 class TokenBytes:
     """The bytes of every token of a vocabulary."""
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer: Tokenizer):
         back = {c: b for b, c in enumerate(byte_characters())}
-        vocabulary = Tokenizer.from_str(tokenizer_json).get_vocab(with_added_tokens=True)
+        vocabulary = tokenizer.get_vocab(with_added_tokens=True)
         tokens = [b""] * (max(vocabulary.values()) + 1)
         for token, n in vocabulary.items():
             tokens[n] = bytes(back[c] for c in token) if all(c in back for c in token) else token.encode()
@@ -97,59 +102,110 @@ class TokenBytes:
         return leads[first_byte] - 1 if len(ids) else first_byte
 
 
+def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where the texts, one after another in UTF-8, may be cut without a change of their ids.
+
+    The split pattern never joins a letter, a digit, a punctuation mark and
+    white space, so most of its matches become a piece of their own.  A space
+    goes with what follows it.  There is no cut where white space meets white
+    space, at an apostrophe, which may begin a match of its own, or beside
+    characters other than ASCII and the letters U+00C0 to U+00FF.
+    """
+    kinds = _KINDS[data]
+    accented = np.flatnonzero(data[:-1] == 0xC3)
+    accented = accented[(data[accented + 1] != 0x97) & (data[accented + 1] != 0xB7)]
+    kinds[accented] = kinds[accented + 1] = _LETTER
+    lines = np.flatnonzero(data[1:-1] == 0x0A) + 1
+    kinds[lines[(kinds[lines - 1] > 0) & (kinds[lines + 1] > 0)]] = _LINE
+    cut = np.zeros(len(data) + 1, bool)
+    cut[1:-1] = (kinds[1:] != kinds[:-1]) & (kinds[1:] > 0) & (kinds[:-1] > 0)
+
+    padded = np.append(data, np.zeros(2, np.uint8))
+    spaces = np.flatnonzero(data == 0x20)
+    after = padded[spaces + 1]
+    seen = (after > 0x20) & (after < 0x7F) | (after > 0xC2)
+    wide = np.flatnonzero((after >= 0xE1) & (after <= 0xE3))
+    seen[wide] = ~np.isin(after[wide].astype(np.uint16) << 8 | padded[spaces[wide] + 2], _WIDE_SPACES)
+    last = np.zeros(len(data) + 1, bool)
+    last[offsets] = True
+    cut[spaces[seen & ~last[spaces + 1]]] = True
+    cut[offsets] = True
+    return np.flatnonzero(cut[:-1])
+
+
+def _runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The places of all runs, one after another."""
+    shift = np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+    return shift + np.arange(len(shift))
+
+
 class PieceEncoder:
-    """Encodes texts piece by piece and remembers pieces.
+    """Encodes each distinct piece of the texts once and remembers those used of late.
 
-    The split pattern never joins a character with white space after it, and a
-    space goes with what follows it.  So a text may be cut before every space
-    that a character other than white space follows: the ids of the parts, one
-    after another, are those of the text.  By the same rule new pieces are
-    encoded together and their ids told apart by the bytes they stand for.
+    Pieces and their ids are kept in flat arrays, the pieces in about `cached` bytes.  New pieces that begin with a
+    space are encoded together, and their ids told apart by the bytes that they
+    stand for.
     """
 
-    def __init__(self, tokenizer_json: str, cached: int = CACHED_PIECES):
+    def __init__(self, tokenizer_json: str, cached: int = CACHED_BYTES):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
-        self.lengths = TokenBytes(tokenizer_json).lengths
+        self.token_lengths = TokenBytes(self.tokenizer).lengths
         self.cached = cached
-        # pieces after a space: those of late, and those used before them
-        self.spaced: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-
-    def _learn(self, pieces: list[str], together: int = 2000) -> None:
-        for start in range(0, len(pieces), together):
-            run = pieces[start:start + together]
-            ids = np.array(self.tokenizer.encode(" " + " ".join(run), add_special_tokens=False).ids, np.uint32)
-            ends = np.cumsum([len(p.encode()) + 1 for p in run])
-            cuts = np.searchsorted(np.cumsum(self.lengths[ids]), ends, "right") * 4
-            data = ids.tobytes()
-            self.spaced.update(zip(run, (data[a:b] for a, b in zip([0, *cuts.tolist()], cuts.tolist()))))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """For each text, its ids as little-endian unsigned 32-bit integers."""
-        parts = [text.split(" ") for text in texts]
-        for k, text in enumerate(texts):
-            if _GLUED.search(text):
-                parts[k] = self._glued(parts[k])
-        firsts = self.tokenizer.encode_batch_fast([p[0] for p in parts], add_special_tokens=False)
-        if len(self.spaced) > self.cached:
-            self.older, self.spaced = self.spaced, {}
-        new = set(chain.from_iterable(p[1:] for p in parts)).difference(self.spaced)
-        again = new.intersection(self.older)
-        self.spaced.update((piece, self.older[piece]) for piece in again)
-        self._learn(list(new - again))
-        known = self.spaced.__getitem__
-        return [array("I", first.ids).tobytes() + b"".join(map(known, p[1:])) for first, p in zip(firsts, parts)]
-
-    @staticmethod
-    def _glued(parts: list[str]) -> list[str]:
-        out = parts[:1]
-        for part in parts[1:]:
-            if not part or part[0].isspace():
-                out[-1] += " " + part
-            else:
-                out.append(part)
-        return out
+        self.pieces = pa.array([], pa.binary())
+        self.counts, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int32)
+        self.used = np.zeros(0, bool)
+
+    def _forget(self) -> None:
+        """Keep the pieces used since the last time."""
+        starts = np.cumsum(self.counts) - self.counts
+        self.ids = self.ids[_runs(starts[self.used], self.counts[self.used])]
+        self.pieces, self.counts = self.pieces.filter(pa.array(self.used)), self.counts[self.used]
+        self.used = np.zeros(len(self.pieces), bool)
+
+    def _learn(self, new: pa.Array, together: int = 300) -> np.ndarray:
+        """Encode new pieces; returns their places among all."""
+        texts = new.cast(pa.string()).to_pylist()
+        spaced = np.array([t[0] == " " and len(t) > 1 and not t[1].isspace() for t in texts], bool)
+        order = np.concatenate([np.flatnonzero(spaced), np.flatnonzero(~spaced)])
+        new, texts = new.take(pa.array(order)), [texts[k] for k in order.tolist()]
+        many = int(spaced.sum())
+        sizes = pc.binary_length(new).to_numpy()
+        counts, ids = [self.counts], [self.ids]
+        for start in range(0, many, together):
+            stop = min(start + together, many)
+            found = self.tokenizer.encode_batch_fast(["".join(texts[start:stop])], add_special_tokens=False)[0].ids
+            ids.append(np.array(found, np.int32))
+            ends = np.searchsorted(np.cumsum(self.token_lengths[ids[-1]]), np.cumsum(sizes[start:stop]), "right")
+            counts.append(np.diff(ends, prepend=0))
+        rest = [x.ids for x in self.tokenizer.encode_batch_fast(texts[many:], add_special_tokens=False)]
+        self.ids = np.concatenate([*ids, np.fromiter(chain.from_iterable(rest), np.int32)])
+        self.counts = np.concatenate([*counts, np.array([len(x) for x in rest], np.int64)])
+        places = np.empty(len(new), np.int64)
+        places[order] = np.arange(len(self.pieces), len(self.pieces) + len(new))
+        self.pieces = pa.concat_arrays([self.pieces, new])
+        self.used = np.append(self.used, np.ones(len(new), bool))
+        return places
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, given as UTF-8 bytes and offsets, and the offsets of each text's ids."""
+        if not len(data):
+            return np.zeros(0, np.int32), np.zeros(len(offsets), np.int64)
+        starts = piece_starts(data, offsets)
+        bounds = pa.py_buffer(np.append(starts, len(data)).astype(np.int32))
+        coded = pa.Array.from_buffers(pa.binary(), len(starts), [None, bounds, pa.py_buffer(data)]).dictionary_encode()
+        if self.pieces.nbytes > self.cached:
+            self._forget()
+        place = pc.index_in(coded.dictionary, value_set=self.pieces).fill_null(-1).to_numpy().astype(np.int64)
+        unknown = place < 0
+        if unknown.any():
+            place[unknown] = self._learn(coded.dictionary.filter(pa.array(unknown)))
+        self.used[place] = True
+        first = (np.cumsum(self.counts) - self.counts)[place]
+        which = coded.indices.to_numpy()
+        counts = self.counts[place][which]
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        return self.ids[_runs(first[which], counts)], ends[np.searchsorted(starts, offsets)]
 
 
 class _Kept:
@@ -163,11 +219,13 @@ class _Kept:
     key = encoder = timer = None
 
     @classmethod
-    def take(cls, tokenizer_json: str) -> PieceEncoder:
+    def take(cls, tokenizer_json: str, cached: int) -> PieceEncoder:
         if cls.timer:
             cls.timer.cancel()
         if cls.key != tokenizer_json or cls.encoder is None:
             cls.key, cls.encoder = tokenizer_json, PieceEncoder(tokenizer_json)
+            return_free_memory()
+        cls.encoder.cached = cached
         return cls.encoder
 
     @classmethod
@@ -180,33 +238,30 @@ class _Kept:
     @classmethod
     def give_up(cls) -> None:
         cls.key = cls.encoder = None
+        return_free_memory()
 
 
 @lru_cache(2)
 def _token_bytes(tokenizer_json: str) -> TokenBytes:
-    return TokenBytes(tokenizer_json)
-
-
-def id_lists(encoded: list[bytes]) -> pa.Array:
-    """Arrow lists of ids from their bytes, without an object for each id."""
-    ends = np.cumsum([0, *map(len, encoded)], dtype=np.int64) // 4
-    values = pa.array(np.frombuffer(b"".join(encoded), np.int32))
-    return pa.LargeListArray.from_arrays(pa.array(ends), values).cast(pa.list_(pa.int32()))
+    return TokenBytes(Tokenizer.from_str(tokenizer_json))
 
 
 def encode_batches(batches: Iterator[pa.RecordBatch], tokenizer_json: str, text: str = "text",
-                   end_id: int | None = None, rows: int = 500) -> Iterator[pa.RecordBatch]:
-    """The batches with an `ids` column in place of the text; `end_id` closes each text."""
-    encoder = _Kept.take(tokenizer_json)
-    end = b"" if end_id is None else array("I", [end_id]).tobytes()
+                   end_id: int | None = None, cached: int = CACHED_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches with an `ids` column in place of the text; `end_id` closes each text.
+
+    A worker remembers about `cached` bytes of pieces: more save time where many words are rare.
+    """
+    encoder = _Kept.take(tokenizer_json, cached)
     try:
         for whole in batches:
-            for start in range(0, len(whole), rows):
-                batch = whole.slice(start, rows)
-                encoded = encoder.encode([t or "" for t in batch.column(text).to_pylist()])
+            for batch, data, offsets in text_slices(whole, text, max(cached // 4, 1)):
+                ids, ends = encoder.encode(data, offsets)
+                if end_id is not None:
+                    ids, ends = np.insert(ids, ends[1:], end_id), ends + np.arange(len(ends))
+                lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids))
                 kept = [c for c in batch.schema.names if c != text]
-                yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(c) for c in kept), id_lists([e + end for e in encoded])], [*kept, "ids"])
+                yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), lists], [*kept, "ids"])
     finally:
         _Kept.leave(tokenizer_json, encoder)
 

@@ -35,8 +35,8 @@ def token_file_index(spark: SparkSession, source_dir: str, tokenizer_dir: str |
         spark, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     path = run_folder(spark, "token-files")
     token_files.write_token_files(_table(spark, source_dir, "documents"), path, tokenizer)
-    checked = token_files.id_checksums(token_files.read_token_files(spark, path))
-    return token_files.document_starts(checked).select("doc_id", "start", "n_tokens", "ids_crc32")
+    tokens = token_files.read_token_files(spark, path)
+    return token_files.document_starts(token_files.id_checksums(tokens), tokens).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
 def byte_bpe_round_trip(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -30,7 +30,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in encode_batches(batches, shared.value, end_id=end_id):
+        for batch in encode_batches(batches, shared.value, end_id=end_id, cached=8 << 20):
             counts = batch.column("ids").value_lengths().cast(pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), counts, batch.column("ids")],
                                              ["doc_id", "n_tokens", "ids"])
@@ -52,13 +52,14 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SCHEMA).parquet(path)
 
 
-def document_starts(tokens: DataFrame) -> DataFrame:
+def document_starts(tokens: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """The given rows with `start`: the number of ids of all documents before each.
 
     Totals per file, one small row each, are summed first; the running sum
-    within a file then needs that file's counts only.
+    within a file then needs that file's counts only.  `counts` may name the
+    stored rows that `tokens` is made from, so that their sizes are read without the ids.
     """
-    totals = tokens.groupBy("file_no").agg(F.sum("n_tokens").alias("in_file"))
+    totals = (tokens if counts is None else counts).groupBy("file_no").agg(F.sum("n_tokens").alias("in_file"))
     before = totals.select("file_no", (F.sum("in_file").over(Window.orderBy("file_no")) - F.col("in_file"))
                            .alias("before"))
     within = Window.partitionBy("file_no").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, -1)

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 import tiktoken
 from tiktoken.load import load_tiktoken_bpe
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from lendspark.llm import (
@@ -132,6 +133,32 @@ def test_bpe_equals_the_rank_library_and_decodes(docs, none, tokenizer):
     assert byte_bpe.encode(none, tokenizer).count() == 0
 
 
+def _encoded(encoder, texts):
+    data = [t.encode() for t in texts]
+    ids, ends = encoder.encode(np.frombuffer(b"".join(data), np.uint8), np.cumsum([0, *map(len, data)]))
+    return [ids[a:b].tolist() for a, b in zip(ends[:-1], ends[1:])]
+
+
+def test_pieces_of_a_text_have_the_ids_of_the_whole(tokenizer):
+    """Made-up mixes of letters, marks, apostrophes and all kinds of white space, with pieces forgotten in between."""
+    whole = Tokenizer.from_str(tokenizer)
+    whole.encode_special_tokens = True
+    encoder = byte_bpe.PieceEncoder(tokenizer, cached=100)
+    rng = random.Random(3)
+    parts = [*"ab'.s ,t\n\t x1é×÷ñ\r_%-—“日жℕ½€", "\u0301", "\xa0", "\u2003", "\u3000", "\x85", "\x1c",
+             " '", "'ll", "<|endoftext|>"]
+    for _ in range(8):
+        texts = ["".join(rng.choices(parts, k=rng.randrange(14))) for _ in range(2000)]
+        expected = whole.encode_batch_fast(texts, add_special_tokens=False)
+        assert _encoded(encoder, texts) == [e.ids for e in expected]
+
+
+def test_a_word_is_encoded_once_whatever_mark_follows(tokenizer):
+    encoder = byte_bpe.PieceEncoder(tokenizer)
+    _encoded(encoder, ["so kalo, kalo. kalo!\nkalo $kalo", " kalo: kalo; (kalo)"])
+    assert len(encoder.pieces) == len({"so", " kalo", ",", ".", "!", "\n", "kalo", " $", ":", ";", " (", ")"})
+
+
 def test_token_files(spark, docs, none, tokenizer):
     path = run_folder(spark, "t_tokens")
     token_files.write_token_files(docs, path, tokenizer)
