@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from lendspark.llm.shared import tidy
 from lendspark.llm.words import mix, text_slices
 
 Q = 8
@@ -266,7 +267,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, edit_rate: float = 0.06
                         [pa.array(columns[0], types), pa.array(columns[1]), pa.array(columns[2], pa.int64()),
                          pa.array(columns[3], pa.int64()), pa.array(columns[4], pa.int32())], names)
 
-        found.append(docs.select("doc_id", "text").mapInArrow(run, schema))
+        found.append(docs.select("doc_id", "text").mapInArrow(tidy(run), schema))
     if found:
         return reduce(DataFrame.unionByName, found)
     return docs.where(F.lit(False)).select("doc_id", *(

@@ -18,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
+from lendspark.llm.shared import tidy
 from lendspark.llm.words import mix
 
 UNKNOWN = "und"
@@ -102,7 +103,7 @@ def train(labelled: DataFrame, size: int = 4, rows_per_language: int = 20_000, l
                         [pa.array(np.full(len(found), k, np.int32)), pa.array(found.view(np.int64)), pa.array(hits)],
                         ["lang_no", "gram", "hits"])
 
-    grams = sample.mapInArrow(count, "lang_no int, gram bigint, hits bigint").groupBy("lang_no", "gram").agg(
+    grams = sample.mapInArrow(tidy(count), "lang_no int, gram bigint, hits bigint").groupBy("lang_no", "gram").agg(
         F.sum("hits").alias("hits"))
     totals = grams.groupBy("lang_no").agg(F.sum("hits").alias("total"))
     usual = (grams.join(F.broadcast(totals), "lang_no").where(F.col("hits") >= least_rate * F.col("total"))
@@ -170,4 +171,4 @@ def predict(docs: DataFrame, model: LanguageFilters) -> DataFrame:
                     ["doc_id", "lang_pred", "score", "known"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, lang_pred string, score double, known double")
+    return docs.select("doc_id", "text").mapInArrow(tidy(run), f"doc_id {kind}, lang_pred string, score double, known double")

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from lendspark.llm.components import smallest_reachable
-from lendspark.llm.shared import few, stage
+from lendspark.llm.shared import few, stage, tidy
 from lendspark.llm.words import mix, text_slices, word_hashes
 
 SKETCH_BITS = 20
@@ -110,7 +110,7 @@ def _sketch(docs: DataFrame, width: int) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([key, pa.array([total.tobytes()], pa.binary())], ["block", "counts"])
 
     sketch = np.zeros((1 << SKETCH_BITS - _BLOCK_BITS, block), np.int64)
-    parts = docs.select("text").mapInArrow(count, "block int, counts binary")
+    parts = docs.select("text").mapInArrow(tidy(count), "block int, counts binary")
     for row in parts.groupBy("block").applyInArrow(add, "block int, counts binary").collect():
         sketch[row["block"]] = np.frombuffer(row["counts"], np.int64)
     return sketch.reshape(-1)
@@ -148,7 +148,7 @@ def _prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
                     ["doc_id", "n_shingles", "set_digest", "bitmap", "prefix", "common"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id bigint, n_shingles bigint, set_digest binary, bitmap binary, "
+        tidy(run), "doc_id bigint, n_shingles bigint, set_digest binary, bitmap binary, "
              "prefix array<bigint>, common double")
 
 
@@ -216,7 +216,7 @@ def _possible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
 
     return (pairs.join(side("a", "x"), "a").join(side("b", "y"), "b")
             .select("a", "b", (F.col("size_a") + F.col("size_b")).alias("sizes"), "x", "y")
-            .mapInArrow(compare, "a bigint, b bigint"))
+            .mapInArrow(tidy(compare), "a bigint, b bigint"))
 
 
 def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -251,11 +251,11 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, p
                 yield part.select(["a", "b"]).filter(pa.array(similar))
 
     sets = stage(docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id")
-                 .mapInArrow(build, "doc_id bigint, is_a boolean, is_b boolean, shingles array<bigint>"),
+                 .mapInArrow(tidy(build), "doc_id bigint, is_a boolean, is_b boolean, shingles array<bigint>"),
                  "shingle-sets")
     return stage(pairs.join(sets.where("is_a").select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
                  .join(sets.where("is_b").select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
-                 .select("a", "b", "x", "y").mapInArrow(compare, "a bigint, b bigint"), "similar-pairs")
+                 .select("a", "b", "x", "y").mapInArrow(tidy(compare), "a bigint, b bigint"), "similar-pairs")
 
 
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

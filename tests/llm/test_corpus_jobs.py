@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from lendspark.llm import (
     arc_to_warc, byte_bpe, components, decontaminate, exact_dedup, language_filters, ngram_model,
-    personal_data, similar_texts, token_files, url_lists)
+    personal_data, shared, similar_texts, token_files, url_lists)
 from lendspark.llm.elias_fano import EliasFano
 from lendspark.session import run_folder
 
@@ -159,6 +159,16 @@ def test_a_word_is_encoded_once_whatever_mark_follows(tokenizer):
     assert len(encoder.pieces) == len({"so", " kalo", ",", ".", "!", "\n", "kalo", " $", ":", ";", " (", ")"})
 
 
+def test_workers_return_their_free_memory(monkeypatch):
+    """A worker gives memory back after a task, and again once its tokenizer has been idle."""
+    returned = []
+    monkeypatch.setattr(shared, "return_free_memory", lambda: returned.append("task"))
+    monkeypatch.setattr(byte_bpe, "return_free_memory", lambda: returned.append("tokenizer"))
+    assert list(shared.tidy(lambda batches: (b + 1 for b in batches))(iter([1, 2]))) == [2, 3]
+    byte_bpe._Kept.give_up()
+    assert returned == ["task", "tokenizer"]
+
+
 def test_token_files(spark, docs, none, tokenizer):
     path = run_folder(spark, "t_tokens")
     token_files.write_token_files(docs, path, tokenizer)
