@@ -26,10 +26,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from lendspark.llm.components import smallest_reachable
-from lendspark.llm.shared import few, stage, tidy
+from lendspark.llm.shared import few, stage, tidy, without
 from lendspark.llm.words import mix, text_slices, word_hashes
 
 SKETCH_BITS = 20
@@ -271,21 +271,24 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     """
     if not 50 < percent <= 100:
         raise ValueError("percent must be above 50 and at most 100")
-    sets = stage(_prefixes(docs, width, percent), "prefixes")
-    classes = stage(sets.where("n_shingles > 0").groupBy("set_digest").agg(F.min("doc_id").alias("node")), "classes")
-    nodes = sets.join(classes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    sets = stage(_prefixes(docs, width, percent).withColumn("row", F.monotonically_increasing_id()), "prefixes")
+    filled = sets.where("n_shingles > 0")
+    classes = stage(filled.groupBy("set_digest").agg(F.min(F.struct("doc_id", "row")).alias("first"))
+                    .select("set_digest", F.col("first.doc_id").alias("node"), "first.row"), "classes")
+    # prefixes are long: they stay where they are unless many sets are copies
+    nodes = without(filled, stage(filled.select("row").join(classes, "row", "left_anti"), "copies"), "row")
     keys = _keys(nodes, _boundary(sets), percent)
     bitmaps = nodes.select("doc_id", "n_shingles", "bitmap")
 
-    # a set has each of its keys once
-    shared = stage(keys.groupBy("key").agg(F.count("*").alias("sets")).where("sets > 1").select("key"), "shared-keys")
-    met = stage(keys.join(few(shared), "key"), "met-keys")
-    central = met.groupBy("key").agg(F.max(F.struct(
-        "common", (-F.col("node")).alias("order"), "size", "seen")).alias("central"))
-    lists = stage(met.join(central, "key").select(
-        "key", "node", "size", "seen", (-F.col("central.order")).alias("other_node"),
-        F.col("central.common").alias("other_common"), F.col("central.size").alias("other_size"),
-        F.col("central.seen").alias("other_seen")), "lists")
+    # most keys belong to one set alone: a single shuffle finds those that do not, and who is central among their sets
+    same = Window.partitionBy("key")
+    lists = stage(keys.repartition("key").select(
+        "key", "node", "size", "seen", F.count("*").over(same).alias("sets"),
+        F.max(F.struct("common", (-F.col("node")).alias("order"), "size", "seen")).over(same).alias("central"))
+        .where("sets > 1").select(
+            "key", "node", "size", "seen", (-F.col("central.order")).alias("other_node"),
+            F.col("central.common").alias("other_common"), F.col("central.size").alias("other_size"),
+            F.col("central.seen").alias("other_seen")), "lists")
 
     # every set with the most central one of its lists
     first = (lists.where(F.col("node") != F.col("other_node")).where(_may_match(percent))

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -94,6 +95,20 @@ def test_texts_of_shared_passages_are_not_similar(spark):
     assert got == _groups(texts, 5, 80)
 
 
+def test_written_steps_leave_no_shuffle_files(spark):
+    def shuffled():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n")
+        return {name for name in files.split("\n") if "shuffle_" in name}
+
+    before = shuffled()
+    rows = shared.stage(spark.range(1000).repartition("id"), "rows")
+    end = time.monotonic() + 20
+    while shuffled() - before and time.monotonic() < end:
+        time.sleep(0.2)
+    assert not shuffled() - before
+    assert rows.count() == 1000
+
+
 def test_bitmaps_never_show_too_large_a_difference():
     rng = np.random.default_rng(4)
     for a, b in [(1, 1), (3, 70), (64, 65), (500, 900), (1000, 1000)]:
